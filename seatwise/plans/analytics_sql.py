@@ -1,0 +1,7 @@
+"""Executable SQL definitions of the analytics queries, for DuckDB (see `lifecycle_sql`)."""
+
+from __future__ import annotations
+
+from seatwise.plans.lifecycle_sql import STAGING_CTES
+
+ANALYTICS_SQL: dict[str, str] = {}
