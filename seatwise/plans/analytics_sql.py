@@ -1,7 +1,561 @@
-"""Executable SQL definitions of the analytics queries, for DuckDB (see `lifecycle_sql`)."""
+"""Executable SQL definitions of the analytics and quality queries, for DuckDB.
+
+Like `lifecycle_sql`, each constant is a self-contained query over the raw extracts that
+states the result in the most direct form (per-company windows, brute-force grids, DuckDB's
+ASOF join). Tests compare the Spark jobs with them. Approximate queries have no entry: their
+results are checked against exact values with the stated error bounds instead.
+"""
 
 from __future__ import annotations
 
-from seatwise.plans.lifecycle_sql import STAGING_CTES
+from seatwise.plans.lifecycle_sql import STAGING_CTES, _title, _trim
+
+
+def _with(*ctes: str) -> str:
+    extra = "".join(f",\n{c}" for c in ctes)
+    return f"WITH {STAGING_CTES}{extra}\n"
+
+
+_KEPT = """kept AS (
+    SELECT usage_id, company_id, usage_at, credit_amount, usage_category, usage_subcategory,
+           user_count_in_event, seat_count_at_time, academic_period, source_system, created_at
+    FROM stg_usage_events WHERE NOT is_probable_duplicate
+)"""
+
+_PANEL = """companies AS (SELECT DISTINCT company_id FROM company_month_state),
+panel AS (
+    SELECT s.month_end, c.company_id, coalesce(st.new_mrr, 0) AS m
+    FROM month_ends s CROSS JOIN companies c
+    LEFT JOIN company_month_state st
+      ON st.month_end = s.month_end AND st.company_id IS NOT DISTINCT FROM c.company_id
+)"""
+
+MRR_MOVEMENTS = _with(_PANEL, """flows AS (
+    SELECT month_end, m,
+           coalesce(lag(m) OVER (PARTITION BY company_id ORDER BY month_end), 0) AS p,
+           coalesce(max(CASE WHEN m > 0 THEN 1 ELSE 0 END) OVER (PARTITION BY company_id ORDER BY month_end
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS had_positive
+    FROM panel
+)""") + """
+SELECT month_end,
+       coalesce(sum(p), 0) AS opening_mrr,
+       coalesce(sum(m) FILTER (WHERE p = 0 AND m > 0 AND had_positive = 0), 0) AS new_mrr,
+       coalesce(sum(m) FILTER (WHERE p = 0 AND m > 0 AND had_positive = 1), 0) AS reactivation_mrr,
+       coalesce(sum(m - p) FILTER (WHERE p > 0 AND p < m), 0) AS expansion_mrr,
+       coalesce(sum(p - m) FILTER (WHERE m > 0 AND m < p), 0) AS contraction_mrr,
+       coalesce(sum(p) FILTER (WHERE p > 0 AND m = 0), 0) AS churned_mrr,
+       coalesce(sum(m), 0) AS closing_mrr
+FROM (SELECT s.month_end, f.m, f.p, f.had_positive FROM month_ends s LEFT JOIN flows f USING (month_end))
+GROUP BY month_end ORDER BY month_end
+"""
+
+COHORT_RETENTION = _with("""cohorts AS (
+    SELECT company_id, CAST(date_trunc('month', first_paid_date) AS DATE) AS cohort_month
+    FROM int_conversions
+    WHERE company_id IS NOT NULL AND first_paid_date IS NOT NULL
+      AND first_paid_date BETWEEN DATE '2023-07-01' AND DATE '2026-06-30'
+)""", """grid AS (
+    SELECT c.company_id, c.cohort_month, CAST(k AS INTEGER) AS months_since,
+           last_day(c.cohort_month + to_months(CAST(k AS INTEGER))) AS month_end
+    FROM cohorts c,
+         range(0, date_diff('month', c.cohort_month, DATE '2026-06-01') + 1) AS r(k)
+)""", """vals AS (
+    SELECT g.cohort_month, g.months_since, coalesce(st.new_mrr, 0) AS v
+    FROM grid g LEFT JOIN company_month_state st
+      ON st.company_id = g.company_id AND st.month_end = g.month_end
+)""", """agg AS (
+    SELECT cohort_month, months_since, count(*) AS companies, count(*) FILTER (WHERE v > 0) AS retained,
+           sum(v) AS mrr
+    FROM vals GROUP BY cohort_month, months_since
+)""") + """
+SELECT a.cohort_month, a.months_since, CAST(a.companies AS BIGINT) AS companies,
+       CAST(a.retained AS BIGINT) AS retained_companies, a.retained / a.companies AS logo_retention,
+       CAST(a.mrr AS DOUBLE) AS mrr,
+       CASE WHEN b.mrr <> 0 THEN a.mrr / b.mrr END AS net_revenue_retention
+FROM agg a JOIN agg b ON b.cohort_month = a.cohort_month AND b.months_since = 0
+ORDER BY a.cohort_month, a.months_since
+"""
+
+MRR_MONTHLY_DATED_FX = _with(f"""rates AS (
+    SELECT cur, rate_date, rate_to_gbp FROM (
+        SELECT upper({_trim('currency')}) AS cur, rate_date, rate_to_gbp,
+               row_number() OVER (PARTITION BY upper({_trim('currency')}), rate_date
+                                  ORDER BY published_at DESC) AS rn
+        FROM fx_rates
+    ) WHERE rn = 1
+)""", """fx_changes AS (
+    SELECT c.company_id, c.effective_date, c.subscription_event_id,
+           CASE WHEN c.event_type IN ('voluntary_churn', 'delinquent_churn') THEN 0.0
+                WHEN c.currency IN (SELECT cur FROM rates) THEN round(c.native * r.rate_to_gbp, 2)
+                ELSE c.native END AS new_mrr
+    FROM (
+        SELECT company_id, subscription_event_id, event_type, currency, monthly_recurring_revenue AS native,
+               CASE WHEN event_type IN ('voluntary_churn', 'delinquent_churn')
+                    THEN coalesce(sub_end_date, CAST(created_at AS DATE))
+                    ELSE coalesce(subscription_start_date, CAST(created_at AS DATE)) END AS effective_date
+        FROM stg_subscription_events
+        WHERE event_type IN ('converted', 'reactivation', 'upgrade', 'downgrade', 'voluntary_churn', 'delinquent_churn')
+    ) c
+    ASOF LEFT JOIN rates r ON r.cur = c.currency AND c.effective_date >= r.rate_date
+)""", """fx_state AS (
+    SELECT month_end, company_id, new_mrr FROM (
+        SELECT s.month_end, c.company_id, c.new_mrr,
+               row_number() OVER (PARTITION BY s.month_end, c.company_id
+                   ORDER BY c.effective_date DESC, (c.new_mrr = 0) DESC NULLS LAST,
+                            c.subscription_event_id DESC NULLS LAST) AS rn
+        FROM month_ends s JOIN fx_changes c ON c.effective_date <= s.month_end
+    ) WHERE rn = 1
+)""") + """
+SELECT month_end, sum(new_mrr) AS mrr,
+       CAST(count(*) FILTER (WHERE new_mrr > 0) AS BIGINT) AS active_customers,
+       round(sum(new_mrr) / nullif(count(*) FILTER (WHERE new_mrr > 0), 0), 0) AS arpa
+FROM fx_state GROUP BY month_end ORDER BY month_end
+"""
+
+CHURN_SURVIVAL_CURVE = _with("""subjects AS (
+    SELECT CASE WHEN ch.churn_date >= c.first_paid_date
+                THEN CAST(floor(date_diff('day', c.first_paid_date, ch.churn_date) / 30.44) AS INTEGER)
+                ELSE greatest(CAST(floor(date_diff('day', c.first_paid_date, DATE '2026-06-30') / 30.44) AS INTEGER), 0)
+           END AS t,
+           coalesce(ch.churn_date >= c.first_paid_date, false) AS event
+    FROM int_conversions c LEFT JOIN int_churns ch ON ch.company_id = c.company_id
+    WHERE c.company_id IS NOT NULL AND c.first_paid_date IS NOT NULL
+)""", """grid AS (
+    SELECT CAST(m AS INTEGER) AS month,
+           (SELECT count(*) FROM subjects WHERE t >= m) AS at_risk,
+           (SELECT count(*) FROM subjects WHERE t = m AND event) AS churned,
+           (SELECT count(*) FROM subjects WHERE t = m AND NOT event) AS censored
+    FROM range(0, (SELECT max(t) FROM subjects) + 1) AS r(m)
+)""") + """
+SELECT g.month, CAST(g.at_risk AS BIGINT) AS at_risk, CAST(g.churned AS BIGINT) AS churned,
+       CAST(g.censored AS BIGINT) AS censored,
+       (SELECT product(CASE WHEN h.at_risk > 0 THEN 1.0 - h.churned / h.at_risk ELSE 1.0 END)
+        FROM grid h WHERE h.month <= g.month) AS survival
+FROM grid g ORDER BY g.month
+"""
+
+PAYMENT_DELAY_DAYS = _with() + """
+SELECT subscription_event_id, company_id, event_type,
+       CAST(date_diff('day', subscription_start_date, payment_date) AS BIGINT) AS payment_delay_days
+FROM stg_subscription_events
+WHERE payment_date IS NOT NULL AND subscription_start_date IS NOT NULL
+"""
+
+PAYMENT_FAILURE_RECOVERY = _with("""f AS (
+    SELECT *, row_number() OVER () AS fid FROM stg_subscription_events WHERE event_type = 'payment_failed'
+)""", """cand AS (
+    SELECT f.fid, o.event_type, o.created_at,
+           row_number() OVER (PARTITION BY f.fid ORDER BY o.created_at, o.subscription_event_id) AS rn
+    FROM f JOIN stg_subscription_events o
+      ON o.company_id = f.company_id AND o.event_type IN ('payment_recovered', 'delinquent_churn')
+     AND o.created_at > f.created_at
+)""") + """
+SELECT f.subscription_event_id, f.company_id, f.created_at AS failed_at,
+       coalesce(c.event_type, 'open') AS outcome, c.created_at AS outcome_at,
+       CAST(date_diff('day', CAST(f.created_at AS DATE), CAST(c.created_at AS DATE)) AS BIGINT) AS days_to_outcome
+FROM f LEFT JOIN cand c ON c.fid = f.fid AND c.rn = 1
+"""
+
+PLAN_TRANSITION_MATRIX = _with() + """
+SELECT event_type, previous_plan_name, plan_name, CAST(count(*) AS BIGINT) AS transitions,
+       CAST(count(DISTINCT company_id) AS BIGINT) AS companies,
+       sum(monthly_recurring_revenue_gbp) AS mrr_gbp
+FROM stg_subscription_events WHERE event_type IN ('upgrade', 'downgrade')
+GROUP BY event_type, previous_plan_name, plan_name
+"""
+
+CURRENT_MRR_BY_SEGMENT = _with() + """
+SELECT segment_type, segment_value, CAST(paying AS BIGINT) AS paying_accounts, mrr,
+       CASE WHEN paying > 0 THEN mrr / paying END AS arpa
+FROM (
+    SELECT 'industry' AS segment_type, industry AS segment_value,
+           count(*) FILTER (WHERE current_mrr > 0) AS paying, coalesce(sum(current_mrr), 0) AS mrr
+    FROM dim_customers GROUP BY industry
+    UNION ALL
+    SELECT 'plan', current_plan_name, count(*) FILTER (WHERE current_mrr > 0), coalesce(sum(current_mrr), 0)
+    FROM dim_customers GROUP BY current_plan_name
+    UNION ALL
+    SELECT 'region', region, count(*) FILTER (WHERE current_mrr > 0), coalesce(sum(current_mrr), 0)
+    FROM dim_customers GROUP BY region
+    UNION ALL
+    SELECT 'all', NULL, count(*) FILTER (WHERE current_mrr > 0), coalesce(sum(current_mrr), 0)
+    FROM dim_customers
+)
+"""
+
+TRIAL_FUNNEL_BY_CHANNEL = _with() + """
+SELECT sales_channel, CAST(count(*) AS BIGINT) AS trials,
+       CAST(count(*) FILTER (WHERE trial_usage_events > 0) AS BIGINT) AS with_usage,
+       CAST(count(*) FILTER (WHERE is_activated) AS BIGINT) AS activated,
+       CAST(count(*) FILTER (WHERE ever_converted) AS BIGINT) AS converted,
+       CAST(count(*) FILTER (WHERE is_activated AND ever_converted) AS BIGINT) AS activated_converted,
+       count(*) FILTER (WHERE is_activated AND ever_converted)
+           / nullif(count(*) FILTER (WHERE is_activated), 0) AS conversion_rate_activated,
+       (count(*) FILTER (WHERE ever_converted) - count(*) FILTER (WHERE is_activated AND ever_converted))
+           / nullif(count(*) - count(*) FILTER (WHERE is_activated), 0) AS conversion_rate_not_activated
+FROM rpt_trial_activation GROUP BY sales_channel
+"""
+
+LIFECYCLE_KPIS = _with() + """
+SELECT (SELECT active_customers FROM fct_mrr_monthly ORDER BY month_end DESC LIMIT 1) AS active_customers,
+       (SELECT mrr FROM fct_mrr_monthly ORDER BY month_end DESC LIMIT 1) AS mrr,
+       (SELECT arpa FROM fct_mrr_monthly ORDER BY month_end DESC LIMIT 1) AS arpa,
+       t.trials, t.converted_trials, t.converted_trials / nullif(t.trials, 0) AS conversion_rate,
+       t.activated_trials, t.activated_trials / nullif(t.trials, 0) AS activation_rate,
+       (SELECT CAST(count(*) FILTER (WHERE is_voluntary_churn) AS BIGINT) FROM rpt_churn_signals)
+           AS voluntary_churners
+FROM (SELECT CAST(count(*) AS BIGINT) AS trials,
+             CAST(count(*) FILTER (WHERE ever_converted) AS BIGINT) AS converted_trials,
+             CAST(count(*) FILTER (WHERE is_activated) AS BIGINT) AS activated_trials
+      FROM rpt_trial_activation) t
+"""
+
+CHECK_UNIQUE = _with() + """
+SELECT 'stg_customers' AS model, 'company_id' AS column_name, company_id AS value, CAST(count(*) AS BIGINT) AS occurrences
+FROM stg_customers WHERE company_id IS NOT NULL GROUP BY company_id HAVING count(*) > 1
+UNION ALL
+SELECT 'stg_subscription_events', 'subscription_event_id', subscription_event_id, count(*)
+FROM stg_subscription_events WHERE subscription_event_id IS NOT NULL GROUP BY subscription_event_id HAVING count(*) > 1
+UNION ALL
+SELECT 'stg_usage_events', 'usage_id', usage_id, count(*)
+FROM stg_usage_events WHERE usage_id IS NOT NULL GROUP BY usage_id HAVING count(*) > 1
+"""
+
+CHECK_NOT_NULL = _with() + """
+SELECT model, column_name, CAST(null_rows AS BIGINT) AS null_rows, null_rows = 0 AS passed FROM (
+    SELECT 'stg_customers' AS model, 'company_id' AS column_name, count(*) FILTER (WHERE company_id IS NULL) AS null_rows FROM stg_customers
+    UNION ALL SELECT 'stg_subscription_events', 'subscription_event_id', count(*) FILTER (WHERE subscription_event_id IS NULL) FROM stg_subscription_events
+    UNION ALL SELECT 'stg_subscription_events', 'company_id', count(*) FILTER (WHERE company_id IS NULL) FROM stg_subscription_events
+    UNION ALL SELECT 'stg_usage_events', 'usage_id', count(*) FILTER (WHERE usage_id IS NULL) FROM stg_usage_events
+    UNION ALL SELECT 'stg_usage_events', 'company_id', count(*) FILTER (WHERE company_id IS NULL) FROM stg_usage_events
+)
+"""
+
+_ACCEPTED = (
+    ("stg_customers", "industry",
+     "'School', 'Private Education', 'Library', 'University', 'Training Provider', 'Further Education', 'Other'"),
+    ("stg_customers", "subscription_status",
+     "'trial', 'active', 'past_due', 'paused', 'voluntary_churn', 'delinquent_churn'"),
+    ("stg_customers", "current_plan_name", "'Small', 'Medium', 'Large', 'Bespoke'"),
+    ("stg_subscription_events", "event_type",
+     "'trial_start', 'converted', 'renewal', 'upgrade', 'downgrade', 'voluntary_churn', 'delinquent_churn', "
+     "'reactivation', 'payment_failed', 'payment_recovered', 'cancellation_scheduled'"),
+    ("stg_usage_events", "usage_category", "'Cognitive', 'Theoretical', 'Technical'"),
+)
+
+CHECK_ACCEPTED_VALUES = _with() + "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, {c} AS value, CAST(count(*) AS BIGINT) AS occurrences "
+    f"FROM {m} WHERE {c} IS NOT NULL AND {c} NOT IN ({vals}) GROUP BY {c}"
+    for m, c, vals in _ACCEPTED
+)
+
+CHECK_RELATIONSHIPS = _with() + """
+SELECT 'stg_subscription_events' AS model, subscription_event_id AS row_id, company_id
+FROM stg_subscription_events e
+WHERE company_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stg_customers c WHERE c.company_id = e.company_id)
+UNION ALL
+SELECT 'stg_usage_events', usage_id, company_id
+FROM stg_usage_events u
+WHERE company_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stg_customers c WHERE c.company_id = u.company_id)
+"""
+
+CHECK_POST_TRIAL_USAGE = _with() + "SELECT * FROM fct_usage_events WHERE is_post_trial_unconverted_usage"
+
+CHECK_SINGLE_CURRENCY = _with() + """
+SELECT company_id, CAST(count(DISTINCT currency) AS BIGINT) AS currencies
+FROM fct_subscription_events WHERE currency IS NOT NULL
+GROUP BY company_id HAVING count(DISTINCT currency) > 1
+"""
+
+
+def _quality_rows() -> str:
+    rows = []
+
+    def add(model, kind, col, failures_sql, sev="error"):
+        rows.append(f"SELECT '{model}' AS model, '{kind}' AS check_type, '{col}' AS column_name, "
+                    f"'{sev}' AS severity, CAST(({failures_sql}) AS BIGINT) AS failures")
+
+    def unique(model, col):
+        add(model, "unique", col, f"SELECT count(*) FROM (SELECT {col} FROM {model} WHERE {col} IS NOT NULL "
+                                  f"GROUP BY {col} HAVING count(*) > 1)")
+
+    def not_null(model, col):
+        add(model, "not_null", col, f"SELECT count(*) FROM {model} WHERE {col} IS NULL")
+
+    def accepted(model, col):
+        vals = next(v for m, c, v in _ACCEPTED if m == model and c == col)
+        add(model, "accepted_values", col,
+            f"SELECT count(DISTINCT {col}) FROM {model} WHERE {col} IS NOT NULL AND {col} NOT IN ({vals})")
+
+    def related(model):
+        add(model, "relationships", "company_id",
+            f"SELECT count(*) FROM {model} x WHERE x.company_id IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM stg_customers c WHERE c.company_id = x.company_id)")
+
+    unique("stg_customers", "company_id")
+    not_null("stg_customers", "company_id")
+    for c in ("industry", "subscription_status", "current_plan_name"):
+        accepted("stg_customers", c)
+    for model, key, cat in (("stg_subscription_events", "subscription_event_id", "event_type"),
+                            ("stg_usage_events", "usage_id", "usage_category")):
+        unique(model, key)
+        not_null(model, key)
+        not_null(model, "company_id")
+        related(model)
+        accepted(model, cat)
+    for model, key in (("dim_customers", "company_id"), ("fct_subscription_events", "subscription_event_id"),
+                       ("fct_usage_events", "usage_id"), ("fct_mrr_monthly", "month_end"),
+                       ("rpt_trial_activation", "company_id"), ("rpt_churn_signals", "company_id"),
+                       ("rpt_expansion_candidates", "company_id"), ("rpt_customer_health", "company_id")):
+        unique(model, key)
+        not_null(model, key)
+    not_null("dim_customers", "current_mrr")
+    not_null("fct_mrr_monthly", "mrr")
+    add("fct_usage_events", "post_trial_usage", "is_post_trial_unconverted_usage",
+        "SELECT count(*) FROM fct_usage_events WHERE is_post_trial_unconverted_usage")
+    add("fct_subscription_events", "single_currency", "currency",
+        "SELECT count(*) FROM (SELECT company_id FROM fct_subscription_events WHERE currency IS NOT NULL "
+        "GROUP BY company_id HAVING count(DISTINCT currency) > 1)", "warn")
+    return "\nUNION ALL\n".join(rows)
+
+
+QUALITY_REPORT = _with() + f"SELECT *, failures = 0 AS passed FROM (\n{_quality_rows()}\n)"
+
+_CLEAN_CUSTOMER_KNOWN = "company_id IN (SELECT company_id FROM customer_data WHERE company_id IS NOT NULL)"
+
+USAGE_QUARANTINE = f"""
+SELECT * EXCLUDE (rn) FROM (
+    SELECT u.*,
+           CASE WHEN company_id IS NULL THEN 'null_company'
+                WHEN NOT ({_CLEAN_CUSTOMER_KNOWN}) THEN 'unknown_company'
+                WHEN usage_datetime IS NULL THEN 'null_time'
+                WHEN lower({_trim('usage_category')}) IS NULL
+                  OR lower({_trim('usage_category')}) NOT IN ('cognitive', 'theoretical', 'technical') THEN 'bad_category'
+                WHEN credit_amount IS NULL OR credit_amount < 0 THEN 'bad_credits'
+                WHEN rn > 1 THEN 'repeated_row' END AS reason
+    FROM (SELECT *, row_number() OVER (PARTITION BY usage_id, company_id, usage_datetime, credit_amount, usage_category, usage_subcategory, user_count_in_event, seat_count_at_time, academic_period, source_system, created_at) AS rn FROM usage_data) u
+) WHERE reason IS NOT NULL
+"""
+
+EVENT_QUARANTINE = f"""
+SELECT * EXCLUDE (rn) FROM (
+    SELECT e.*,
+           CASE WHEN company_id IS NULL THEN 'null_company'
+                WHEN NOT ({_CLEAN_CUSTOMER_KNOWN}) THEN 'unknown_company'
+                WHEN lower({_trim('event_type')}) IS NULL OR lower({_trim('event_type')}) NOT IN (
+                    'trial_start', 'converted', 'renewal', 'upgrade', 'downgrade', 'voluntary_churn',
+                    'delinquent_churn', 'reactivation', 'payment_failed', 'payment_recovered',
+                    'cancellation_scheduled') THEN 'bad_event_type'
+                WHEN upper({_trim('currency')}) IS NOT NULL AND upper({_trim('currency')}) NOT IN ('GBP', 'EUR')
+                    THEN 'bad_currency'
+                WHEN rn > 1 THEN 'repeated_row' END AS reason
+    FROM (SELECT *, row_number() OVER (PARTITION BY subscription_event_id, company_id, event_type, plan_name, previous_plan_name, payment_date, subscription_start_date, sub_end_date, trial_end_date, billing_period, seat_count, monthly_recurring_revenue, invoice_amount, currency, payment_status, created_at) AS rn FROM subscription_events) e
+) WHERE reason IS NOT NULL
+"""
+
+_PROFILED = (
+    ("customer_data", "industry", "title"), ("customer_data", "subscription_status", "lower"),
+    ("customer_data", "current_plan_name", "title"), ("customer_data", "sales_channel", "lower"),
+    ("subscription_events", "event_type", "lower"), ("subscription_events", "plan_name", "title"),
+    ("subscription_events", "previous_plan_name", "title"), ("subscription_events", "billing_period", "lower"),
+    ("subscription_events", "currency", "upper"), ("subscription_events", "payment_status", "lower"),
+    ("usage_data", "usage_category", "title"), ("usage_data", "source_system", "lower"),
+)
+
+
+def _clean(rule: str, col: str) -> str:
+    if rule == "title":
+        return _title(col)
+    return f"{rule}({_trim(col)})"
+
+
+CATEGORY_SPELLING_PROFILE = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {_clean(r, c)} AS cleaned_value, "
+    f"CAST(count(DISTINCT {c}) AS BIGINT) AS raw_spellings, CAST(count(*) AS BIGINT) AS rows "
+    f"FROM {t} GROUP BY {_clean(r, c)}"
+    for t, c, r in _PROFILED
+)
+
+TITLE_CASE = "\nUNION ALL\n".join(
+    f"SELECT DISTINCT '{t}' AS table_name, '{c}' AS column_name, {c} AS raw_value, {_title(c)} AS title_value "
+    f"FROM {t} WHERE {c} IS NOT NULL"
+    for t, c, r in _PROFILED if r == "title"
+)
+
+LATE_ARRIVAL_PROFILE = """
+WITH l AS (
+    SELECT epoch_us(created_at) - epoch_us(usage_datetime) AS us FROM usage_data
+), b AS (
+    SELECT CASE WHEN us IS NULL THEN 'unknown' WHEN us < 0 THEN 'negative'
+                WHEN us < 3600000000 THEN 'under_1h' WHEN us < 86400000000 THEN '1h_to_1d'
+                WHEN us < 604800000000 THEN '1d_to_7d' WHEN us < 2592000000000 THEN '7d_to_30d'
+                ELSE 'over_30d' END AS bucket, us
+    FROM l
+)
+SELECT bucket, CAST(count(*) AS BIGINT) AS rows, count(*) / (SELECT count(*) FROM usage_data) AS share,
+       CAST(floor(max(us) / 1000000) AS BIGINT) AS max_lateness_seconds
+FROM b GROUP BY bucket
+"""
+
+SOURCE_RECONCILIATION = _with("""pairs AS (
+    SELECT 'customers' AS measure, (SELECT count(*) FROM customer_data) AS s, (SELECT count(*) FROM dim_customers) AS m
+    UNION ALL SELECT 'subscription_events', (SELECT count(*) FROM subscription_events),
+                     (SELECT count(*) FROM fct_subscription_events)
+    UNION ALL SELECT 'usage_events', (SELECT count(*) FROM usage_data), (SELECT count(*) FROM fct_usage_events)
+    UNION ALL SELECT 'duplicates_removed', (SELECT count(*) FROM stg_usage_events WHERE is_probable_duplicate),
+                     (SELECT count(*) FROM usage_data)
+                     - (SELECT count(*) FROM stg_usage_events WHERE NOT is_probable_duplicate)
+)""", """cats AS (
+    SELECT measure, coalesce(s, 0) AS s, coalesce(m, 0) AS m
+    FROM (SELECT 'usage_category:' || coalesce(usage_category, 'null') AS measure, count(*) AS s
+          FROM stg_usage_events GROUP BY 1) a
+    FULL JOIN (SELECT 'usage_category:' || coalesce(usage_category, 'null') AS measure, count(*) AS m
+               FROM fct_usage_events GROUP BY 1) b USING (measure)
+)""", """curs AS (
+    SELECT measure, coalesce(s, 0) AS s, coalesce(m, 0) AS m
+    FROM (SELECT 'currency:' || coalesce(currency, 'null') AS measure, count(*) AS s
+          FROM stg_subscription_events GROUP BY 1) a
+    FULL JOIN (SELECT 'currency:' || coalesce(currency, 'null') AS measure, count(*) AS m
+               FROM fct_subscription_events GROUP BY 1) b USING (measure)
+)""") + """
+SELECT measure, CAST(s AS BIGINT) AS source_count, CAST(m AS BIGINT) AS model_count, CAST(s - m AS BIGINT) AS difference
+FROM (SELECT * FROM pairs UNION ALL SELECT * FROM cats UNION ALL SELECT * FROM curs)
+"""
+
+USAGE_DAILY_ROLLUP = _with(_KEPT) + """
+SELECT company_id, CAST(usage_at AS DATE) AS usage_date, usage_category, CAST(count(*) AS BIGINT) AS events,
+       sum(credit_amount) AS credits, max(user_count_in_event) AS peak_users
+FROM kept GROUP BY 1, 2, 3
+"""
+
+MONTHLY_ACTIVE_COMPANIES = _with(_KEPT) + """
+SELECT CAST(date_trunc('month', usage_at) AS DATE) AS usage_month,
+       CAST(count(DISTINCT company_id) AS BIGINT) AS active_companies,
+       CAST(count(*) AS BIGINT) AS events, sum(credit_amount) AS credits
+FROM kept WHERE usage_at IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+USAGE_SESSIONS = _with(_KEPT, """marked AS (
+    SELECT *, CASE WHEN lag(usage_at) OVER w IS NULL
+                     OR usage_at - lag(usage_at) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS is_start
+    FROM kept WHERE company_id IS NOT NULL AND usage_at IS NOT NULL
+    WINDOW w AS (PARTITION BY company_id ORDER BY usage_at)
+)""", """numbered AS (
+    SELECT *, sum(is_start) OVER (PARTITION BY company_id ORDER BY usage_at, is_start DESC
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+    FROM marked
+)""") + """
+SELECT company_id, min(usage_at) AS session_start, max(usage_at) AS session_end, CAST(count(*) AS BIGINT) AS events,
+       sum(credit_amount) AS credits, CAST(count(DISTINCT usage_category) AS BIGINT) AS categories
+FROM numbered GROUP BY company_id, sid
+"""
+
+_DAILY = """daily AS (
+    SELECT company_id, CAST(usage_at AS DATE) AS day, count(*) AS events, sum(credit_amount) AS credits
+    FROM kept WHERE company_id IS NOT NULL AND usage_at IS NOT NULL GROUP BY 1, 2
+)"""
+_DENSE = """dense AS (
+    SELECT s.company_id, CAST(d AS DATE) AS day, s.first_day
+    FROM (SELECT company_id, min(day) AS first_day, max(day) AS last_day FROM daily GROUP BY 1) s,
+         generate_series(s.first_day, s.last_day, INTERVAL 1 DAY) AS g(d)
+)"""
+
+ROLLING_ACTIVITY_DAILY = _with(_KEPT, _DAILY, _DENSE) + """
+SELECT x.company_id, x.day,
+       CAST(coalesce(sum(d.events) FILTER (WHERE d.day >= x.day - 6), 0) AS BIGINT) AS events_7d,
+       CAST(coalesce(sum(d.events), 0) AS BIGINT) AS events_30d,
+       CAST(count(d.day) AS BIGINT) AS active_days_30d,
+       coalesce(sum(d.credits), 0) AS credits_30d
+FROM dense x LEFT JOIN daily d ON d.company_id = x.company_id AND d.day BETWEEN x.day - 29 AND x.day
+GROUP BY x.company_id, x.day
+"""
+
+USAGE_ANOMALY_DAYS = _with(_KEPT, _DAILY, _DENSE, """series AS (
+    SELECT x.company_id, x.day, x.first_day, coalesce(d.events, 0) AS events
+    FROM dense x LEFT JOIN daily d USING (company_id, day)
+)""", """stats AS (
+    SELECT s.company_id, s.day, s.events, s.first_day, avg(b.events) AS baseline_mean,
+           stddev_samp(b.events) AS baseline_sd
+    FROM series s JOIN series b ON b.company_id = s.company_id AND b.day BETWEEN s.day - 28 AND s.day - 1
+    WHERE s.events > 0 AND s.day >= s.first_day + 28
+    GROUP BY s.company_id, s.day, s.events, s.first_day
+)""") + """
+SELECT company_id, day AS usage_date, CAST(events AS BIGINT) AS events, baseline_mean, baseline_sd
+FROM stats WHERE events >= 10 AND events > baseline_mean + 3 * baseline_sd
+"""
+
+SEAT_UTILISATION_MONTHLY = _with(_KEPT) + """
+SELECT company_id, CAST(date_trunc('month', usage_at) AS DATE) AS usage_month, max(user_count_in_event) AS peak_users,
+       max(seat_count_at_time) AS seats,
+       round(max(user_count_in_event) / nullif(max(seat_count_at_time), 0), 3) AS utilisation
+FROM kept WHERE company_id IS NOT NULL AND usage_at IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_COMPANIES_BY_CREDITS = _with(_KEPT) + """
+SELECT usage_month, CAST(rnk AS INTEGER) AS rank, company_id, credits FROM (
+    SELECT usage_month, company_id, credits, rank() OVER (PARTITION BY usage_month ORDER BY credits DESC) AS rnk
+    FROM (SELECT CAST(date_trunc('month', usage_at) AS DATE) AS usage_month, company_id, sum(credit_amount) AS credits
+          FROM kept WHERE company_id IS NOT NULL AND usage_at IS NOT NULL GROUP BY 1, 2)
+    WHERE credits IS NOT NULL
+) WHERE rnk <= 10
+"""
+
+USAGE_CATEGORY_MIX = _with(_KEPT) + """
+SELECT usage_month, usage_category, events, credits,
+       CASE WHEN sum(credits) OVER (PARTITION BY usage_month) <> 0
+            THEN credits / sum(credits) OVER (PARTITION BY usage_month) END AS credit_share
+FROM (SELECT CAST(date_trunc('month', usage_at) AS DATE) AS usage_month, usage_category,
+             CAST(count(*) AS BIGINT) AS events, coalesce(sum(credit_amount), 0) AS credits
+      FROM kept WHERE usage_at IS NOT NULL GROUP BY 1, 2)
+"""
+
+ACADEMIC_TERM_USAGE = _with(_KEPT, f"""terms AS (
+    SELECT *, lower({_trim('academic_period')}) AS p FROM kept
+)""") + """
+SELECT CASE
+         WHEN regexp_full_match(p, '\\d{4}/\\d{2} (autumn|spring|summer)')
+           THEN substr(p, 1, 8) || upper(substr(p, 9, 1)) || substr(p, 10)
+         WHEN regexp_full_match(p, 'ay\\d{4}-\\d{2} (au|sp|su)')
+           THEN substr(p, 3, 4) || '/' || substr(p, 8, 2) || ' '
+                || CASE substr(p, 11, 2) WHEN 'au' THEN 'Autumn' WHEN 'sp' THEN 'Spring' ELSE 'Summer' END
+       END AS academic_term,
+       CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT company_id) AS BIGINT) AS companies,
+       sum(credit_amount) AS credits
+FROM terms GROUP BY 1
+"""
+
 
-ANALYTICS_SQL: dict[str, str] = {}
+ANALYTICS_SQL: dict[str, str] = {
+    "mrr_movements": MRR_MOVEMENTS,
+    "cohort_retention": COHORT_RETENTION,
+    "mrr_monthly_dated_fx": MRR_MONTHLY_DATED_FX,
+    "churn_survival_curve": CHURN_SURVIVAL_CURVE,
+    "payment_delay_days": PAYMENT_DELAY_DAYS,
+    "payment_failure_recovery": PAYMENT_FAILURE_RECOVERY,
+    "plan_transition_matrix": PLAN_TRANSITION_MATRIX,
+    "current_mrr_by_segment": CURRENT_MRR_BY_SEGMENT,
+    "trial_funnel_by_channel": TRIAL_FUNNEL_BY_CHANNEL,
+    "lifecycle_kpis": LIFECYCLE_KPIS,
+    "check_unique": CHECK_UNIQUE,
+    "check_not_null": CHECK_NOT_NULL,
+    "check_accepted_values": CHECK_ACCEPTED_VALUES,
+    "check_relationships": CHECK_RELATIONSHIPS,
+    "check_post_trial_usage": CHECK_POST_TRIAL_USAGE,
+    "check_single_currency": CHECK_SINGLE_CURRENCY,
+    "quality_report": QUALITY_REPORT,
+    "usage_quarantine": USAGE_QUARANTINE,
+    "event_quarantine": EVENT_QUARANTINE,
+    "category_spelling_profile": CATEGORY_SPELLING_PROFILE,
+    "title_case": TITLE_CASE,
+    "late_arrival_profile": LATE_ARRIVAL_PROFILE,
+    "source_reconciliation": SOURCE_RECONCILIATION,
+    "usage_daily_rollup": USAGE_DAILY_ROLLUP,
+    "monthly_active_companies": MONTHLY_ACTIVE_COMPANIES,
+    "usage_sessions": USAGE_SESSIONS,
+    "rolling_activity_daily": ROLLING_ACTIVITY_DAILY,
+    "usage_anomaly_days": USAGE_ANOMALY_DAYS,
+    "seat_utilisation_monthly": SEAT_UTILISATION_MONTHLY,
+    "top_companies_by_credits": TOP_COMPANIES_BY_CREDITS,
+    "usage_category_mix": USAGE_CATEGORY_MIX,
+    "academic_term_usage": ACADEMIC_TERM_USAGE,
+}

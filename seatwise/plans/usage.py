@@ -140,7 +140,7 @@ def usage_category_mix(lc: Lifecycle) -> DataFrame:
     total = F.sum("credits").over(Window.partitionBy("usage_month"))
     return g.select(
         "usage_month", "usage_category", "events", F.col("credits").cast("double").alias("credits"),
-        F.when(total != 0, (F.col("credits") / total).cast("double")).alias("credit_share"),
+        F.when(total != 0, F.col("credits").cast("double") / total.cast("double")).alias("credit_share"),
     )
 
 
