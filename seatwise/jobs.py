@@ -246,3 +246,54 @@ def approx_daily_active_companies(spark, source_dir):
 
 def approx_credit_quantiles(spark, source_dir):
     return usage.approx_credit_quantiles(_lc(spark, source_dir))
+
+
+# -------------------------------------------------------- build and history
+
+def _store(spark, target: str | None = None):
+    from seatwise.plans.build import MartStore
+
+    return MartStore(spark, target)
+
+
+def publish_views(spark, source_dir):
+    from seatwise.plans.build import publish_views as publish
+
+    return publish(_lc(spark, source_dir))
+
+
+def write_marts(spark, source_dir, target=None):
+    from seatwise.plans.build import write_marts as write
+
+    return write(_lc(spark, source_dir), _store(spark, target))
+
+
+def lifecycle_full_build(spark, source_dir, target=None):
+    from seatwise.plans.build import run_build
+
+    return run_build(_lc(spark, source_dir), _store(spark, target))
+
+
+def lifecycle_build_restart(spark, source_dir, target=None):
+    """Rerun of the full build that keeps marts already finished from the same input."""
+    from seatwise.plans.build import run_build
+
+    return run_build(_lc(spark, source_dir), _store(spark, target), resume=True)
+
+
+def customer_snapshot_upsert(spark, source_dir, target=None):
+    from seatwise.plans.history import SnapshotStore
+
+    return SnapshotStore(_store(spark, target)).merge(readers.scan_customers(spark, source_dir))
+
+
+def customer_history_scd2(spark, source_dir):
+    from seatwise.plans.history import customer_history_scd2 as history
+
+    return history(readers.scan_customers(spark, source_dir))
+
+
+def customer_health_backfill(spark, source_dir):
+    from seatwise.plans.history import customer_health_backfill as backfill
+
+    return backfill(_lc(spark, source_dir))

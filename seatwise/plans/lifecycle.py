@@ -478,18 +478,29 @@ class Lifecycle:
             F.col("_converted").isNotNull().alias("ever_converted"),
         )
 
-    def churn_signals_as_of(self, as_of) -> DataFrame:
-        """`rpt_churn_signals` with the open end of the subscribed period at `as_of`
-        (a date literal or a date column named `as_of_date` already on the inputs)."""
-        return self._churn_signals(F.lit(as_of) if not hasattr(as_of, "alias") else as_of)
-
-    def _churn_signals(self, as_of_col) -> DataFrame:
-        conv = self.dim_customers.where(F.col("ever_converted")).select(
-            "company_id", "first_paid_date", "has_churned", "churn_type", "churn_date"
+    # The three reports below are computed for a list of reporting dates at once: every
+    # company-grain input carries an `as_of_date` column (a bounded explode of the configured
+    # dates, never a join against data), and each usage pre-aggregate row is expanded only
+    # over the reporting dates whose window contains it. The regular reports are the
+    # one-date case; the month-end backfill passes the whole spine.
+
+    @staticmethod
+    def _dates_array(dates) -> F.Column:
+        return F.array(*[F.lit(d) for d in dates])
+
+    def _with_dates(self, df: DataFrame, dates) -> DataFrame:
+        return df.select(F.explode(self._dates_array(dates)).alias("as_of_date"), "*")
+
+    def _churn_signals(self, dates) -> DataFrame:
+        conv = self._with_dates(
+            self.dim_customers.where(F.col("ever_converted")).select(
+                "company_id", "first_paid_date", "has_churned", "churn_type", "churn_date"
+            ),
+            dates,
         )
-        end = F.coalesce(F.col("churn_date"), as_of_col)
+        end = F.coalesce(F.col("churn_date"), F.col("as_of_date"))
         tenure = conv.select(
-            "company_id",
+            "as_of_date", "company_id",
             F.greatest(F.lit(1), month_boundaries_between("first_paid_date", end) + 1).cast("long").alias(
                 "months_subscribed"
             ),
@@ -497,11 +508,17 @@ class Lifecycle:
         d = self.fct_usage_day_category.where(F.col("company_id").isNotNull()).groupBy("company_id", "usage_date").agg(
             F.sum("rows").alias("rows")
         )
-        in_period = (F.col("usage_date") >= F.col("first_paid_date")) & (F.col("usage_date") <= end)
+        periods = self.dim_customers.where(F.col("ever_converted")).select("company_id", "first_paid_date", "churn_date")
+        # Each usage day counts towards the reporting dates whose subscribed period holds it.
+        in_period = F.filter(
+            self._dates_array(dates),
+            lambda m: (F.col("usage_date") >= F.col("first_paid_date"))
+            & (F.col("usage_date") <= F.coalesce(F.col("churn_date"), m)),
+        )
         post = (
-            d.join(conv.select("company_id", "first_paid_date", "churn_date"), "company_id")
-            .where(in_period)
-            .groupBy("company_id")
+            d.join(periods, "company_id")
+            .select("company_id", "usage_date", "rows", F.explode(in_period).alias("as_of_date"))
+            .groupBy("as_of_date", "company_id")
             .agg(
                 F.sum("rows").cast("long").alias("events_post_conversion"),
                 F.count_distinct("usage_date").cast("long").alias("active_days_post_conversion"),
@@ -511,18 +528,22 @@ class Lifecycle:
             "company_id", F.to_date("created_at").alias("cancel_day")
         )
         notice = (
-            conv.select("company_id", "churn_date")
+            self.dim_customers.where(F.col("ever_converted")).select("company_id", "churn_date")
             .join(cancels, "company_id")
             .where(F.col("churn_date").isNull() | (F.col("cancel_day") <= F.col("churn_date")))
             .groupBy("company_id")
             .agg(F.max("cancel_day").alias("cancellation_scheduled_date"))
         )
-        r = conv.join(tenure, "company_id").join(post, "company_id", "left").join(notice, "company_id", "left")
+        r = (
+            conv.join(tenure, ["as_of_date", "company_id"])
+            .join(post, ["as_of_date", "company_id"], "left")
+            .join(notice, "company_id", "left")
+        )
         events = F.coalesce(F.col("events_post_conversion"), F.lit(0))
         rate = events / F.col("months_subscribed")
         voluntary = F.col("churn_type") == "voluntary_churn"
         return r.select(
-            "company_id", "first_paid_date", "months_subscribed",
+            "as_of_date", "company_id", "first_paid_date", "months_subscribed",
             events.cast("long").alias("events_post_conversion"),
             F.coalesce(F.col("active_days_post_conversion"), F.lit(0)).cast("long").alias(
                 "active_days_post_conversion"
@@ -540,7 +561,7 @@ class Lifecycle:
 
     @cached_property
     def rpt_churn_signals(self) -> DataFrame:
-        return self._churn_signals(F.lit(self.config.as_of_date))
+        return self._churn_signals([self.config.as_of_date]).drop("as_of_date")
 
     @cached_property
     def plan_seat_caps(self) -> DataFrame:
@@ -548,7 +569,7 @@ class Lifecycle:
         rows = [(name, int(cap)) for name, cap in self.config.plan_seat_caps]
         return self.spark.createDataFrame(rows, "current_plan_name string, plan_seat_cap bigint")
 
-    def _expansion_candidates(self, window_start, window_end) -> DataFrame:
+    def _expansion_candidates(self, dates) -> DataFrame:
         cfg = self.config
         c = self.dim_customers.where(
             F.col("subscription_status").isin(*cfg.live_statuses) & F.col("ever_converted")
@@ -556,11 +577,17 @@ class Lifecycle:
             "company_id", "company_name", "industry", "sales_channel", "current_plan_name", "current_seat_count",
             "current_mrr", "current_billing_period", "subscription_status",
         )
-        caps = c.join(F.broadcast(self.plan_seat_caps), "current_plan_name", "left")
-        d = self.fct_usage_day_category.where(
-            (F.col("usage_date") >= window_start) & (F.col("usage_date") <= window_end)
+        caps = self._with_dates(c.join(F.broadcast(self.plan_seat_caps), "current_plan_name", "left"), dates)
+        # Usage dates m - (window - 1) .. m count towards reporting date m.
+        span = cfg.expansion_window_days - 1
+        in_window = F.filter(
+            self._dates_array(dates),
+            lambda m: (F.col("usage_date") >= F.date_sub(m, span)) & (F.col("usage_date") <= m),
         )
-        usage = d.groupBy("company_id").agg(
+        d = self.fct_usage_day_category.select(
+            "company_id", "usage_date", "rows", "credits", "peak_users", F.explode(in_window).alias("as_of_date")
+        )
+        usage = d.groupBy("as_of_date", "company_id").agg(
             F.sum("rows").cast("long").alias("events_30d"),
             F.count_distinct("usage_date").cast("long").alias("active_days_30d"),
             F.sum("credits").alias("credits_30d"),
@@ -569,13 +596,14 @@ class Lifecycle:
         upgrades = self.fct_subscription_events.groupBy("company_id").agg(
             F.count(F.when(F.col("event_type") == "upgrade", 1)).alias("previous_upgrades")
         )
-        r = caps.join(usage, "company_id", "left").join(upgrades, "company_id", "left")
+        r = caps.join(usage, ["as_of_date", "company_id"], "left").join(upgrades, "company_id", "left")
         capacity = safe_divide(F.col("current_seat_count"), F.col("plan_seat_cap"))
         peak = F.coalesce(F.col("max_concurrent_users_30d"), F.lit(0))
         events = F.coalesce(F.col("events_30d"), F.lit(0)).cast("long")
         days = F.coalesce(F.col("active_days_30d"), F.lit(0)).cast("long")
         ups = F.coalesce(F.col("previous_upgrades"), F.lit(0)).cast("long")
         return r.select(
+            "as_of_date",
             "company_id", "company_name", "industry", "sales_channel", "current_plan_name", "current_billing_period",
             "current_seat_count",
             F.col("plan_seat_cap").cast("long").alias("plan_seat_cap"),
@@ -597,40 +625,45 @@ class Lifecycle:
             ).alias("flag_expansion_ready"),
         )
 
-    def expansion_candidates_as_of(self, as_of) -> DataFrame:
-        start = F.date_sub(F.lit(as_of), self.config.expansion_window_days - 1)
-        return self._expansion_candidates(start, F.lit(as_of))
-
     @cached_property
     def rpt_expansion_candidates(self) -> DataFrame:
-        return self.expansion_candidates_as_of(self.config.as_of_date)
+        return self._expansion_candidates([self.config.as_of_date]).drop("as_of_date")
 
-    def customer_health_as_of(self, as_of) -> DataFrame:
+    def customer_health_over(self, dates) -> DataFrame:
+        """`rpt_customer_health` for each reporting date in `dates`, with an `as_of_date` column."""
         cfg = self.config
-        as_of_lit = F.lit(as_of)
-        c = self.dim_customers.where(F.col("subscription_status").isin(*cfg.live_statuses)).select(
-            "company_id", "company_name", "industry", "sales_channel", "subscription_status", "current_plan_name",
-            "current_seat_count", "current_mrr", "current_billing_period", "customer_success_owner",
+        c = self._with_dates(
+            self.dim_customers.where(F.col("subscription_status").isin(*cfg.live_statuses)).select(
+                "company_id", "company_name", "industry", "sales_channel", "subscription_status",
+                "current_plan_name", "current_seat_count", "current_mrr", "current_billing_period",
+                "customer_success_owner",
+            ),
+            dates,
         )
         # The window opens at midnight `health_window_days` before the reporting date and has
         # no upper bound, so usage recorded after the reporting date is counted too.
-        d = self.fct_usage_day_category.where(
-            F.col("usage_date") >= F.date_sub(as_of_lit, cfg.health_window_days)
+        in_window = F.filter(
+            self._dates_array(dates), lambda m: F.col("usage_date") >= F.date_sub(m, cfg.health_window_days)
+        )
+        d = self.fct_usage_day_category.select(
+            "company_id", "rows", "credits", "last_usage_at", "peak_users", F.explode(in_window).alias("as_of_date")
         )
-        usage = d.groupBy("company_id").agg(
+        usage = d.groupBy("as_of_date", "company_id").agg(
             F.sum("rows").cast("long").alias("events_180d"),
             F.sum("credits").alias("credits_180d"),
             F.max("last_usage_at").alias("last_usage_at"),
             F.max("peak_users").alias("max_users_180d"),
         )
-        churn = self.churn_signals_as_of(as_of).select("company_id", "events_per_month", "engagement_band")
-        exp = self.expansion_candidates_as_of(as_of).select(
-            "company_id", "seat_utilisation_30d", "events_30d", "active_days_30d", "flag_expansion_ready"
+        churn = self._churn_signals(dates).select("as_of_date", "company_id", "events_per_month", "engagement_band")
+        exp = self._expansion_candidates(dates).select(
+            "as_of_date", "company_id", "seat_utilisation_30d", "events_30d", "active_days_30d", "flag_expansion_ready"
         )
-        r = c.join(usage, "company_id", "left").join(churn, "company_id", "left").join(exp, "company_id", "left")
+        keys = ["as_of_date", "company_id"]
+        r = c.join(usage, keys, "left").join(churn, keys, "left").join(exp, keys, "left")
         events = F.coalesce(F.col("events_180d"), F.lit(0)).cast("long")
-        since = F.datediff(as_of_lit, F.to_date("last_usage_at")).cast("long")
+        since = F.datediff(F.col("as_of_date"), F.to_date("last_usage_at")).cast("long")
         return r.select(
+            "as_of_date",
             "company_id", "company_name", "industry", "sales_channel", "subscription_status", "current_plan_name",
             "current_seat_count", "current_mrr", "current_billing_period", "customer_success_owner",
             events.alias("events_180d"),
@@ -654,7 +687,7 @@ class Lifecycle:
 
     @cached_property
     def rpt_customer_health(self) -> DataFrame:
-        return self.customer_health_as_of(self.config.as_of_date)
+        return self.customer_health_over([self.config.as_of_date]).drop("as_of_date")
 
     # ---------------------------------------------------------------- catalogue
 
