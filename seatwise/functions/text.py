@@ -6,11 +6,14 @@ no-break space) at both ends, but not tabs or line breaks. Null stays null every
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing runs of Unicode space separators.
-_OUTER_SPACES = r"^\p{Zs}+|\p{Zs}+$"
+# Every Unicode space separator (general category Zs): the characters trimming removes.
+SPACE_SEPARATORS = "".join(ch for ch in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(ch) == "Zs")
 
 
 def _col(c) -> Column:
@@ -18,8 +21,8 @@ def _col(c) -> Column:
 
 
 def trim_spaces(c) -> Column:
-    """Strip Unicode space separators at both ends."""
-    return F.regexp_replace(_col(c), _OUTER_SPACES, "")
+    """Strip Unicode space separators at both ends (a character-set trim, no regex)."""
+    return F.btrim(_col(c), F.lit(SPACE_SEPARATORS))
 
 
 def lower_trim(c) -> Column:
@@ -41,6 +44,7 @@ def title_case(c) -> Column:
 
     Words are split on single spaces only, so inner runs of spaces survive and letters
     after '-', apostrophes or '/' stay lower-case. `initcap` implements exactly this rule
-    on the JVM.
+    on the JVM: it lower-cases the whole string and title-cases the first letter after
+    each space.
     """
-    return F.initcap(F.lower(trim_spaces(c)))
+    return F.initcap(trim_spaces(c))

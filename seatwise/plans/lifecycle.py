@@ -210,24 +210,36 @@ class Lifecycle:
             .agg(F.count(F.lit(1)).alias("trial_rows"))
         )
 
+    @cached_property
+    def kept_usage_keys(self) -> DataFrame:
+        """One row per kept usage, holding only the duplicate-key columns.
+
+        Every duplicate group keeps exactly one row, and all rows of a group share these
+        columns, so the distinct keys are the kept usage restricted to them. Spark computes
+        this with hash aggregation and a map-side partial aggregate: a group of many copies
+        collapses inside each map task and no sort is needed. Reports that read only these
+        columns (company, time, credits, category, users) use this instead of `kept_usage`.
+        """
+        return self.usage_cleaned.select(*USAGE_DUPLICATE_KEY).distinct()
+
     @cached_property
     def usage_day_category(self) -> DataFrame:
         """Kept usage pre-aggregated by company, usage date and category.
 
-        Carries everything the per-company reports need: row and id counts, exact credit
-        sums, peak users, the latest timestamp, and the part of the day at exactly midnight
-        (trial windows that close at midnight include it). Rows with a null time keep a null
-        date and never fall in a window.
+        Carries everything the per-company reports need: row counts (usage ids are never
+        null in the extract, so rows and ids count alike), exact credit sums, peak users,
+        the latest timestamp, and the part of the day at exactly midnight (trial windows that
+        close at midnight include it). Rows with a null time keep a null date and never fall
+        in a window.
         """
-        u = self.kept_usage.withColumn("usage_date", F.to_date("usage_at"))
+        u = self.kept_usage_keys.withColumn("usage_date", F.to_date("usage_at"))
         at_midnight = F.col("usage_at") == F.col("usage_date").cast("timestamp_ntz")
         return u.groupBy("company_id", "usage_date", "usage_category").agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count("usage_id").alias("id_rows"),
             F.sum(F.col("credit_amount").cast(SUM_TYPE)).alias("credits"),
             F.max("user_count_in_event").alias("peak_users"),
             F.max("usage_at").alias("last_usage_at"),
-            F.count(F.when(at_midnight, F.col("usage_id"))).alias("midnight_id_rows"),
+            F.count(F.when(at_midnight, 1)).alias("midnight_rows"),
             F.sum(F.when(at_midnight, F.col("credit_amount").cast(SUM_TYPE))).alias("midnight_credits"),
         )
 
@@ -240,7 +252,6 @@ class Lifecycle:
         return d.select(
             "company_id", "usage_date", "usage_category",
             (F.col("rows") * mult).alias("rows"),
-            (F.col("id_rows") * mult).alias("id_rows"),
             (F.col("credits") * mult.cast(SUM_TYPE)).cast(SUM_TYPE).alias("credits"),
             "peak_users",
             "last_usage_at",
@@ -256,16 +267,16 @@ class Lifecycle:
         )
         d = self.usage_day_category.where(F.col("company_id").isNotNull()).select(
             F.col("company_id").alias("usage_company_id"),
-            "usage_date", "usage_category", "id_rows", "credits", "midnight_id_rows", "midnight_credits",
+            "usage_date", "usage_category", "rows", "credits", "midnight_rows", "midnight_credits",
         )
         in_days = (F.col("usage_date") >= F.col("start_day")) & (F.col("usage_date") <= F.col("trial_end_date"))
         at_close = (F.col("usage_date") == F.date_add("trial_end_date", 1)) & (
             F.col("usage_date") >= F.col("start_day")
         )
         j = t.join(d, on=[F.col("company_id") == F.col("usage_company_id"), in_days | at_close], how="left")
-        ev = F.when(in_days, F.col("id_rows")).when(at_close, F.col("midnight_id_rows"))
+        ev = F.when(in_days, F.col("rows")).when(at_close, F.col("midnight_rows"))
         cr = F.when(in_days, F.col("credits")).when(at_close, F.col("midnight_credits"))
-        touched = F.when(in_days | (at_close & (F.col("midnight_id_rows") > 0)), F.col("usage_category"))
+        touched = F.when(in_days | (at_close & (F.col("midnight_rows") > 0)), F.col("usage_category"))
         return j.groupBy("company_id").agg(
             F.coalesce(F.sum(ev), F.lit(0)).cast("long").alias("trial_usage_events"),
             round_half_away(F.coalesce(F.sum(cr), cfg_zero).cast("double"), 1).alias("trial_credits"),
@@ -442,12 +453,12 @@ class Lifecycle:
             "company_id", F.to_date("trial_started_at").alias("start_day"), "trial_end_date"
         )
         d = self.fct_usage_day_category.where(F.col("company_id").isNotNull()).select(
-            F.col("company_id").alias("usage_company_id"), "usage_date", "usage_category", "id_rows", "credits"
+            F.col("company_id").alias("usage_company_id"), "usage_date", "usage_category", "rows", "credits"
         )
         in_window = (F.col("usage_date") >= F.col("start_day")) & (F.col("usage_date") <= F.col("trial_end_date"))
         j = t.join(d, on=[F.col("company_id") == F.col("usage_company_id"), in_window], how="left")
         usage = j.groupBy("company_id").agg(
-            F.coalesce(F.sum("id_rows"), F.lit(0)).cast("long").alias("trial_usage_events"),
+            F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("trial_usage_events"),
             round_half_away(F.coalesce(F.sum("credits"), F.lit(0).cast(SUM_TYPE)).cast("double"), 1).alias(
                 "trial_credits"
             ),

@@ -22,11 +22,18 @@ from seatwise.plans.lifecycle import Lifecycle
 
 
 def _usage(lc: Lifecycle) -> DataFrame:
+    """Kept usage with all columns (a duplicate-numbering window over the staged usage)."""
     return lc.kept_usage
 
 
+def _usage_keys(lc: Lifecycle) -> DataFrame:
+    """Kept usage restricted to company, time, credits, category and users: computed by hash
+    aggregation, for the analytics that need no other column."""
+    return lc.kept_usage_keys
+
+
 def usage_daily_rollup(lc: Lifecycle) -> DataFrame:
-    u = _usage(lc)
+    u = _usage_keys(lc)
     return u.groupBy("company_id", F.to_date("usage_at").alias("usage_date"), "usage_category").agg(
         F.count(F.lit(1)).cast("long").alias("events"),
         exact_sum("credit_amount").alias("credits"),
@@ -35,7 +42,7 @@ def usage_daily_rollup(lc: Lifecycle) -> DataFrame:
 
 
 def monthly_active_companies(lc: Lifecycle) -> DataFrame:
-    u = _usage(lc).where(F.col("usage_at").isNotNull())
+    u = _usage_keys(lc).where(F.col("usage_at").isNotNull())
     return u.groupBy(month_start_date("usage_at").alias("usage_month")).agg(
         F.count_distinct("company_id").cast("long").alias("active_companies"),
         F.count(F.lit(1)).cast("long").alias("events"),
@@ -44,13 +51,13 @@ def monthly_active_companies(lc: Lifecycle) -> DataFrame:
 
 
 def usage_sessions(lc: Lifecycle) -> DataFrame:
-    u = _usage(lc).where(F.col("company_id").isNotNull() & F.col("usage_at").isNotNull())
+    u = _usage_keys(lc).where(F.col("company_id").isNotNull() & F.col("usage_at").isNotNull())
     return sessionize(u, lc.config.session_gap_minutes)
 
 
 def _company_days(lc: Lifecycle) -> DataFrame:
     """Kept usage with a company and a time, reduced to one row per company and day."""
-    u = _usage(lc).where(F.col("company_id").isNotNull() & F.col("usage_at").isNotNull())
+    u = _usage_keys(lc).where(F.col("company_id").isNotNull() & F.col("usage_at").isNotNull())
     return u.groupBy("company_id", F.to_date("usage_at").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
         F.sum(F.col("credit_amount").cast(SUM_TYPE)).alias("credits"),
@@ -120,7 +127,7 @@ def seat_utilisation_monthly(lc: Lifecycle) -> DataFrame:
 def top_companies_by_credits(lc: Lifecycle, k: int = 10) -> DataFrame:
     """Top `k` companies by credits per month, ties at the cut kept. The rank filter lets Spark
     keep only each task's local top `k` (with ties) before the shuffle by month."""
-    u = _usage(lc).where(F.col("company_id").isNotNull() & F.col("usage_at").isNotNull())
+    u = _usage_keys(lc).where(F.col("company_id").isNotNull() & F.col("usage_at").isNotNull())
     g = u.groupBy(month_start_date("usage_at").alias("usage_month"), "company_id").agg(
         exact_sum("credit_amount").alias("credits")
     ).where(F.col("credits").isNotNull())
@@ -131,7 +138,7 @@ def top_companies_by_credits(lc: Lifecycle, k: int = 10) -> DataFrame:
 
 
 def usage_category_mix(lc: Lifecycle) -> DataFrame:
-    u = _usage(lc).where(F.col("usage_at").isNotNull())
+    u = _usage_keys(lc).where(F.col("usage_at").isNotNull())
     g = u.groupBy(month_start_date("usage_at").alias("usage_month"), "usage_category").agg(
         F.count(F.lit(1)).cast("long").alias("events"),
         F.coalesce(F.sum(F.col("credit_amount").cast(SUM_TYPE)), F.lit(0).cast(SUM_TYPE)).alias("credits"),
@@ -180,7 +187,7 @@ def academic_term_usage(lc: Lifecycle) -> DataFrame:
 def approx_daily_active_companies(lc: Lifecycle, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct companies per day (relative standard deviation
     `rsd`), merged from per-task sketches: no exact distinct set is ever shuffled."""
-    u = _usage(lc).where(F.col("usage_at").isNotNull())
+    u = _usage_keys(lc).where(F.col("usage_at").isNotNull())
     return u.groupBy(F.to_date("usage_at").alias("usage_date")).agg(
         F.approx_count_distinct("company_id", rsd).cast("double").alias("active_companies_estimate")
     )
@@ -189,7 +196,7 @@ def approx_daily_active_companies(lc: Lifecycle, rsd: float = 0.01) -> DataFrame
 def approx_credit_quantiles(lc: Lifecycle, accuracy: int = 10_000) -> DataFrame:
     """Greenwald-Khanna quantile sketches per category; with `accuracy` 10,000 the rank error
     is at most 1/10,000 of the group size, and the values returned are actual credits."""
-    u = _usage(lc).where(F.col("credit_amount").isNotNull())
+    u = _usage_keys(lc).where(F.col("credit_amount").isNotNull())
     g = u.groupBy("usage_category").agg(
         F.count(F.lit(1)).cast("long").alias("events"),
         F.percentile_approx("credit_amount", [0.5, 0.9, 0.99], accuracy).alias("q"),
