@@ -297,3 +297,29 @@ def customer_health_backfill(spark, source_dir):
     from seatwise.plans.history import customer_health_backfill as backfill
 
     return backfill(_lc(spark, source_dir))
+
+
+# ------------------------------------------------------------------- models
+
+def churn_propensity_model(spark, source_dir):
+    from seatwise.plans import models
+
+    return models.churn_propensity_model(_lc(spark, source_dir))
+
+
+def expansion_propensity_model(spark, source_dir):
+    from seatwise.plans import models
+
+    return models.expansion_propensity_model(_lc(spark, source_dir))
+
+
+def account_segmentation(spark, source_dir):
+    from seatwise.plans import models
+
+    return models.account_segmentation(_lc(spark, source_dir))
+
+
+def usage_forecast(spark, source_dir):
+    from seatwise.plans import models
+
+    return models.usage_forecast(_lc(spark, source_dir))

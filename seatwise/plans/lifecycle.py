@@ -640,11 +640,13 @@ class Lifecycle:
     def rpt_expansion_candidates(self) -> DataFrame:
         return self._expansion_candidates([self.config.as_of_date]).drop("as_of_date")
 
-    def customer_health_over(self, dates) -> DataFrame:
-        """`rpt_customer_health` for each reporting date in `dates`, with an `as_of_date` column."""
+    def customer_health_over(self, dates, statuses=None) -> DataFrame:
+        """`rpt_customer_health` for each reporting date in `dates`, with an `as_of_date` column.
+
+        `statuses` widens the accounts covered (default: the live statuses)."""
         cfg = self.config
         c = self._with_dates(
-            self.dim_customers.where(F.col("subscription_status").isin(*cfg.live_statuses)).select(
+            self.dim_customers.where(F.col("subscription_status").isin(*(statuses or cfg.live_statuses))).select(
                 "company_id", "company_name", "industry", "sales_channel", "subscription_status",
                 "current_plan_name", "current_seat_count", "current_mrr", "current_billing_period",
                 "customer_success_owner",
