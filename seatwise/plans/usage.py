@@ -193,15 +193,36 @@ def approx_daily_active_companies(lc: Lifecycle, rsd: float = 0.01) -> DataFrame
     )
 
 
-def approx_credit_quantiles(lc: Lifecycle, accuracy: int = 10_000) -> DataFrame:
-    """Greenwald-Khanna quantile sketches per category; with `accuracy` 10,000 the rank error
-    is at most 1/10,000 of the group size, and the values returned are actual credits."""
+QUANTILES = (0.5, 0.9, 0.99)
+
+
+def approx_credit_quantiles(lc: Lifecycle, accuracy: int = 10_000, small_group: int = 200) -> DataFrame:
+    """Median, 90th and 99th percentile of credits per category within 1% of rank.
+
+    Groups of at least `small_group` rows use Greenwald-Khanna sketches (`percentile_approx`,
+    rank error at most 1/`accuracy` of the group plus one position, so under 1%); the
+    values returned are actual credits. Smaller groups, where one position is already more
+    than half a percent, take the exact nearest-rank value from a window over their rows,
+    which holds fewer than `small_group` rows per group.
+    """
     u = _usage_keys(lc).where(F.col("credit_amount").isNotNull())
-    g = u.groupBy("usage_category").agg(
+    sketches = u.groupBy("usage_category").agg(
         F.count(F.lit(1)).cast("long").alias("events"),
-        F.percentile_approx("credit_amount", [0.5, 0.9, 0.99], accuracy).alias("q"),
+        F.percentile_approx("credit_amount", list(QUANTILES), accuracy).alias("q"),
     )
-    return g.select(
+    small = sketches.where(F.col("events") < small_group).select(
+        F.col("usage_category").alias("cat"), F.col("events").alias("n")
+    )
+    ranked = u.join(small, u.usage_category.eqNullSafe(small.cat)).select(
+        "cat", "n", "credit_amount",
+        F.row_number().over(Window.partitionBy("cat").orderBy("credit_amount")).alias("pos"),
+    )
+    nearest = ranked.groupBy("cat").agg(*[
+        F.max(F.when(F.col("pos") == F.greatest(F.lit(1), F.round(F.col("n") * q, 0)), F.col("credit_amount")))
+        .alias(f"e{i}") for i, q in enumerate(QUANTILES)
+    ])
+    r = sketches.join(nearest, sketches.usage_category.eqNullSafe(nearest.cat), "left")
+    return r.select(
         "usage_category", "events",
-        F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"),
+        *[F.coalesce(F.col(f"e{i}"), F.col("q")[i]).alias(name) for i, name in enumerate(("p50", "p90", "p99"))],
     )
