@@ -250,10 +250,21 @@ def approx_credit_quantiles(spark, source_dir):
 
 # -------------------------------------------------------- build and history
 
-def _store(spark, target: str | None = None):
+def _store(spark, target: str | None = None, namespace: str | None = None):
+    """The table store under `target` (default: the session's warehouse directory); a
+    `namespace` keeps separate state, for example per extract folder."""
     from seatwise.plans.build import MartStore
 
-    return MartStore(spark, target)
+    if namespace is None:
+        return MartStore(spark, target)
+    base = target or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/seatwise_marts"
+    return MartStore(spark, f"{base}/{namespace}", database=f"seatwise_{namespace}")
+
+
+def _namespace(source_dir: str) -> str:
+    import hashlib
+
+    return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:10]
 
 
 def publish_views(spark, source_dir):
@@ -284,7 +295,8 @@ def lifecycle_build_restart(spark, source_dir, target=None):
 def customer_snapshot_upsert(spark, source_dir, target=None):
     from seatwise.plans.history import SnapshotStore
 
-    return SnapshotStore(_store(spark, target)).merge(readers.scan_customers(spark, source_dir))
+    store = _store(spark, target, "snapshot_" + _namespace(source_dir))
+    return SnapshotStore(store).merge(readers.scan_customers(spark, source_dir))
 
 
 def customer_history_scd2(spark, source_dir):

@@ -132,8 +132,26 @@ class MartStore:
         log.write.mode("append").parquet(self.log_path)
         return row_count
 
+    def _latest_logged(self, mart: str) -> str | None:
+        try:
+            log = self.spark.read.schema(self.LOG_SCHEMA).parquet(self.log_path)
+        except Exception:
+            return None
+        row = log.where(F.col("mart_name") == mart).agg(F.max_by("version_path", "built_at").alias("p")).first()
+        return None if row is None else row["p"]
+
+    def exists(self, mart: str) -> bool:
+        """Whether a version of `mart` exists (in this session's catalog or in the log)."""
+        return self.spark.catalog.tableExists(self.table_name(mart)) or self._latest_logged(mart) is not None
+
     def read(self, mart: str) -> DataFrame:
-        return self.spark.table(self.table_name(mart))
+        """The current version of `mart`; a new session re-registers it from the log."""
+        name = self.table_name(mart)
+        if not self.spark.catalog.tableExists(name):
+            path = self._latest_logged(mart)
+            if path is not None:
+                self._point_table(mart, path)
+        return self.spark.table(name)
 
     def finished(self, fingerprint: str) -> dict[str, tuple[str, int]]:
         """Marts whose latest logged version was built from input `fingerprint`."""

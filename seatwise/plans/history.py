@@ -43,8 +43,7 @@ class SnapshotStore:
         self.store = store
 
     def current_raw(self) -> DataFrame | None:
-        name = self.store.table_name(self.TABLE)
-        if self.store.spark.catalog.tableExists(name):
+        if self.store.exists(self.TABLE):
             return self.store.read(self.TABLE)
         return None
 

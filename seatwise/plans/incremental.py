@@ -46,7 +46,7 @@ class IncrementalUsageLoad:
         return -1 if row[0] is None else int(row[0])
 
     def _firsts(self) -> DataFrame:
-        if self.spark.catalog.tableExists(self.store.table_name(self.FIRSTS)):
+        if self.store.exists(self.FIRSTS):
             return self.store.read(self.FIRSTS)
         return self.spark.createDataFrame([], USAGE_DATA)
 
