@@ -39,7 +39,7 @@ from seatwise.functions.bands import band_metric
 from seatwise.functions.dates import midnight_after, month_boundaries_between
 from seatwise.functions.numeric import SUM_TYPE, round_half_away, safe_divide
 from seatwise.functions.text import blank_to_null, lower_trim, title_case, upper_trim
-from seatwise.operators.keyed import first_per_key, latest_per_key, number_within_groups
+from seatwise.operators.keyed import number_within_groups
 from seatwise.operators.monthly_state import (
     company_month_panel, monthly_mrr_report, monthly_winners,
 )
@@ -284,47 +284,78 @@ class Lifecycle:
         )
 
     @cached_property
-    def int_conversions(self) -> DataFrame:
-        c = first_per_key(
-            self._events_of("converted"),
-            ["company_id"],
-            [F.col("subscription_start_date").asc_nulls_last(), F.col("subscription_event_id").asc_nulls_last()],
+    def company_event_facts(self) -> DataFrame:
+        """First conversion, latest churn and latest billed event of every company, from one
+        aggregation over the event log (one scan and one shuffle instead of three).
+
+        Each fact is a conditional `min_by`/`max_by`: rows of other types carry a null
+        ordering and are ignored. Orderings put a null date or id last, as the definitions
+        require, by leading with a "has value" flag. Partial aggregation runs map-side, so a
+        company with many events is reduced before the shuffle.
+        """
+        cfg = self.config
+        e = self.stg_subscription_events
+        et = F.col("event_type")
+
+        def when_type(types, col):
+            return F.when(et.isin(*types), col)
+
+        # Earliest subscription_start_date, then the smaller event id, nulls last.
+        first_order = F.struct(
+            F.col("subscription_start_date").isNull(), F.col("subscription_start_date"),
+            F.col("subscription_event_id").isNull(), F.col("subscription_event_id"),
         )
-        return c.select(
-            "company_id",
+        # Latest created_at, then the larger event id, nulls last.
+        latest_order = F.struct(
+            F.col("created_at").isNotNull(), F.col("created_at"),
+            F.col("subscription_event_id").isNotNull(), F.col("subscription_event_id"),
+        )
+        conversion = F.struct(
+            F.lit(True).alias("found"),
             F.col("subscription_start_date").alias("first_paid_date"),
             F.col("plan_name").alias("first_paid_plan"),
             F.col("billing_period").alias("first_billing_period"),
             F.col("monthly_recurring_revenue_gbp").alias("first_mrr"),
             F.col("seat_count").alias("first_paid_seats"),
         )
-
-    def _latest_by_creation(self, df: DataFrame) -> DataFrame:
-        return latest_per_key(
-            df, ["company_id"],
-            [F.col("created_at").desc_nulls_last(), F.col("subscription_event_id").desc_nulls_last()],
-        )
-
-    @cached_property
-    def int_churns(self) -> DataFrame:
-        c = self._latest_by_creation(self._events_of(*self.config.churn_event_types))
-        return c.select(
-            "company_id",
+        churn = F.struct(
+            F.lit(True).alias("found"),
             F.col("event_type").alias("churn_type"),
             F.coalesce(F.col("sub_end_date"), F.to_date("created_at")).alias("churn_date"),
             F.col("monthly_recurring_revenue_gbp").alias("mrr_at_churn"),
         )
-
-    @cached_property
-    def int_latest_mrr(self) -> DataFrame:
-        m = self._latest_by_creation(self._events_of(*self.config.billed_event_types))
-        return m.select(
-            "company_id",
+        billed = F.struct(
+            F.lit(True).alias("found"),
             F.col("monthly_recurring_revenue_gbp").alias("current_mrr"),
             F.col("billing_period").alias("current_billing_period"),
             F.col("plan_name").alias("latest_billed_plan"),
             F.to_date("created_at").alias("mrr_as_of_date"),
         )
+        return e.groupBy("company_id").agg(
+            F.min_by(when_type(["converted"], conversion), when_type(["converted"], first_order)).alias("conv"),
+            F.max_by(when_type(cfg.churn_event_types, churn), when_type(cfg.churn_event_types, latest_order))
+            .alias("churn"),
+            F.max_by(when_type(cfg.billed_event_types, billed), when_type(cfg.billed_event_types, latest_order))
+            .alias("billed"),
+        )
+
+    def _fact(self, name: str, columns) -> DataFrame:
+        f = self.company_event_facts.where(F.col(f"{name}.found"))
+        return f.select("company_id", *[F.col(f"{name}.{c}").alias(c) for c in columns])
+
+    @cached_property
+    def int_conversions(self) -> DataFrame:
+        return self._fact(
+            "conv", ["first_paid_date", "first_paid_plan", "first_billing_period", "first_mrr", "first_paid_seats"]
+        )
+
+    @cached_property
+    def int_churns(self) -> DataFrame:
+        return self._fact("churn", ["churn_type", "churn_date", "mrr_at_churn"])
+
+    @cached_property
+    def int_latest_mrr(self) -> DataFrame:
+        return self._fact("billed", ["current_mrr", "current_billing_period", "latest_billed_plan", "mrr_as_of_date"])
 
     @cached_property
     def mrr_changes(self) -> DataFrame:
@@ -356,17 +387,23 @@ class Lifecycle:
         cfg = self.config
         c = self.stg_customers
         trials = self.int_trial_periods.select("company_id", "trial_end_date")
-        conv = self.int_conversions.select(
-            "company_id", "first_paid_date", "first_paid_plan", "first_billing_period", F.lit(True).alias("_converted")
-        )
-        churn = self.int_churns.select("company_id", "churn_type", "churn_date")
-        latest = self.int_latest_mrr.select("company_id", "current_mrr", "current_billing_period")
+        facts = self.company_event_facts.where(F.col("company_id").isNotNull()).select(
+            "company_id",
+            F.when(F.col("conv.found"), F.lit(True)).alias("_converted"),
+            F.col("conv.first_paid_date").alias("first_paid_date"),
+            F.col("conv.first_paid_plan").alias("first_paid_plan"),
+            F.col("conv.first_billing_period").alias("first_billing_period"),
+            F.col("churn.churn_type").alias("churn_type"),
+            F.col("churn.churn_date").alias("churn_date"),
+            F.col("billed.current_mrr").alias("current_mrr"),
+            F.col("billed.current_billing_period").alias("current_billing_period"),
+        )
+        # The event facts hold one row per company, so joining them once is the same as
+        # joining the conversion, churn and latest-MRR models one after another.
         j = (
             c.join(trials, "company_id", "left")
-            .join(conv, "company_id", "left")
-            .join(churn, "company_id", "left")
+            .join(facts, "company_id", "left")
             .join(self.int_trial_usage, "company_id", "left")
-            .join(latest, "company_id", "left")
         )
         churned = F.col("subscription_status").isin(*cfg.churn_event_types)
         converted = F.col("_converted").isNotNull()
