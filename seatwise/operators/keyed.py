@@ -30,3 +30,55 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Latest row per key; `order` lists the descending sort, most significant first."""
     return _top1(df, keys, order)
+
+
+def number_within_groups_bounded(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    max_task_rows: int = 1_000_000,
+) -> DataFrame:
+    """`number_within_groups` ordered by `order` (ascending, nulls last) that never puts more
+    than about `max_task_rows` rows of one group into a single window partition.
+
+    Rows equal on `keys` and `order` form a tie block and may be numbered in any order inside
+    it. The numbering is built in three bounded steps:
+
+    1. tie blocks are counted with a map-side partial aggregation (copies collapse early);
+    2. each block's offset in its group is a running sum over the group's blocks, one row
+       per distinct `order` value, not per row;
+    3. a block larger than `max_task_rows` is split into salted sub-blocks by a row id taken
+       at the scan (deterministic, so a recomputed partition numbers its rows the same
+       way); sub-block offsets are a running sum over at most ceil(size / max_task_rows)
+       rows, and rows are numbered inside sub-blocks of bounded size.
+    """
+    rid, rows, salts, salt = "__rid", "__block_rows", "__salts", "__salt"
+    block = [*keys, *order]
+    base = df.withColumn(rid, F.monotonically_increasing_id())
+    by_group = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    blocks = (
+        base.groupBy(*block).agg(F.count(F.lit(1)).alias(rows))
+        .withColumn("__block_offset", F.coalesce(
+            F.sum(rows).over(by_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ))
+        .withColumn(salts, F.greatest(F.lit(1), F.ceil(F.col(rows) / F.lit(max_task_rows))).cast("long"))
+    )
+    joined = base.join(blocks, [base[c].eqNullSafe(blocks[c]) for c in block]).select(
+        base["*"], "__block_offset", salts
+    ).withColumn(salt, F.pmod(F.col(rid), F.col(salts)))
+    by_block = Window.partitionBy(*block).orderBy(salt)
+    subs = (
+        joined.groupBy(*block, salt).agg(F.count(F.lit(1)).alias("__sub_rows"))
+        .withColumn("__sub_offset", F.coalesce(
+            F.sum("__sub_rows").over(by_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ))
+        .drop("__sub_rows")
+    )
+    numbered = joined.join(subs, [joined[c].eqNullSafe(subs[c]) for c in block] + [joined[salt] == subs[salt]]).select(
+        joined["*"], "__sub_offset"
+    )
+    within = F.row_number().over(Window.partitionBy(*block, salt).orderBy(rid))
+    return numbered.withColumn(
+        name, (F.col("__block_offset") + F.col("__sub_offset") + within).cast("long")
+    ).drop(rid, "__block_offset", salts, salt, "__sub_offset")

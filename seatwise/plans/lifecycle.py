@@ -39,7 +39,7 @@ from seatwise.functions.bands import band_metric
 from seatwise.functions.dates import midnight_after, month_boundaries_between
 from seatwise.functions.numeric import SUM_TYPE, round_half_away, safe_divide
 from seatwise.functions.text import blank_to_null, lower_trim, title_case, upper_trim
-from seatwise.operators.keyed import number_within_groups
+from seatwise.operators.keyed import first_per_key, number_within_groups_bounded
 from seatwise.operators.monthly_state import (
     company_month_panel, monthly_mrr_report, monthly_winners,
 )
@@ -169,13 +169,14 @@ class Lifecycle:
 
     @cached_property
     def stg_usage_events(self) -> DataFrame:
-        numbered = number_within_groups(
-            self.usage_cleaned,
-            USAGE_DUPLICATE_KEY,
-            [F.col("created_at").asc_nulls_last(), F.col("usage_id").asc_nulls_last()],
-            "event_instance_number",
+        """Every usage row with its number inside its duplicate group (by created_at, then
+        usage_id, nulls last). A group of many identical copies is numbered in bounded
+        pieces, so no task holds a whole hot group (see `number_within_groups_bounded`)."""
+        numbered = number_within_groups_bounded(
+            self.usage_cleaned, USAGE_DUPLICATE_KEY, ["created_at", "usage_id"], "event_instance_number"
         )
-        return numbered.withColumn("is_probable_duplicate", F.col("event_instance_number") > 1)
+        cols = [*self.usage_cleaned.columns, "event_instance_number"]
+        return numbered.select(*cols).withColumn("is_probable_duplicate", F.col("event_instance_number") > 1)
 
     @cached_property
     def kept_usage(self) -> DataFrame:
@@ -184,8 +185,9 @@ class Lifecycle:
         Written as a top-1 per group so that Spark plans a partial WindowGroupLimit before
         the shuffle: a group of many copies is cut down inside each map task.
         """
-        return self.stg_usage_events.where(F.col("event_instance_number") == 1).drop(
-            "event_instance_number", "is_probable_duplicate"
+        return first_per_key(
+            self.usage_cleaned, USAGE_DUPLICATE_KEY,
+            [F.col("created_at").asc_nulls_last(), F.col("usage_id").asc_nulls_last()],
         )
 
     # ------------------------------------------------------------- intermediate

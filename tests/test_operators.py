@@ -118,3 +118,32 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small):
     shuffled = Lifecycle(spark, lc.raw_customers.repartition(7), lc.raw_events.repartition(5, F.rand(1)),
                          lc.raw_usage.repartition(3))
     assert sorted(shuffled.fct_mrr_monthly.collect()) == base
+
+
+def test_bounded_numbering_matches_ordering(spark):
+    """Numbers within groups form 1..n in (created_at, id) order, nulls last, also when tie
+    blocks are split into salted sub-blocks (tiny `max_task_rows`)."""
+    from seatwise.operators.keyed import number_within_groups_bounded
+
+    rnd = random.Random(5)
+    rows = []
+    for i in range(600):
+        key = rnd.choice([None, "a", "b"])
+        created = rnd.choice([None, 1, 2, 2, 3])
+        ident = rnd.choice([None, 7, 7, 8, i])
+        rows.append((key, created, ident, i))
+    rows += [("hot", 5, 5, 10_000 + i) for i in range(50)]
+    df = spark.createDataFrame(rows, "k string, created int, ident int, tag int")
+    out = number_within_groups_bounded(df, ["k"], ["created", "ident"], "n", max_task_rows=3).collect()
+    assert len(out) == len(rows)
+
+    def sort_key(r):
+        return (r.created is None, r.created or 0, r.ident is None, r.ident or 0)
+
+    groups = {}
+    for r in out:
+        groups.setdefault(r.k, []).append(r)
+    for members in groups.values():
+        assert sorted(r.n for r in members) == list(range(1, len(members) + 1))
+        ordered = sorted(members, key=lambda r: r.n)
+        assert [sort_key(r) for r in ordered] == sorted(sort_key(r) for r in members)
