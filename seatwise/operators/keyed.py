@@ -66,19 +66,25 @@ def number_within_groups_bounded(
     )
     joined = base.join(blocks, [base[c].eqNullSafe(blocks[c]) for c in block]).select(
         base["*"], "__block_offset", salts
-    ).withColumn(salt, F.pmod(F.col(rid), F.col(salts)))
+    )
+    # Blocks that fit in one task (the usual case): number the rows inside the block.
+    small = joined.where(F.col(salts) == 1).withColumn(
+        name, (F.col("__block_offset") + F.row_number().over(Window.partitionBy(*block).orderBy(rid))).cast("long")
+    )
+    # Larger blocks: salted sub-blocks with their own offsets.
+    big = joined.where(F.col(salts) > 1).withColumn(salt, F.pmod(F.col(rid), F.col(salts)))
     by_block = Window.partitionBy(*block).orderBy(salt)
     subs = (
-        joined.groupBy(*block, salt).agg(F.count(F.lit(1)).alias("__sub_rows"))
+        big.groupBy(*block, salt).agg(F.count(F.lit(1)).alias("__sub_rows"))
         .withColumn("__sub_offset", F.coalesce(
             F.sum("__sub_rows").over(by_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ))
         .drop("__sub_rows")
     )
-    numbered = joined.join(subs, [joined[c].eqNullSafe(subs[c]) for c in block] + [joined[salt] == subs[salt]]).select(
-        joined["*"], "__sub_offset"
+    big = big.join(subs, [big[c].eqNullSafe(subs[c]) for c in block] + [big[salt] == subs[salt]]).select(
+        big["*"], "__sub_offset"
     )
     within = F.row_number().over(Window.partitionBy(*block, salt).orderBy(rid))
-    return numbered.withColumn(
-        name, (F.col("__block_offset") + F.col("__sub_offset") + within).cast("long")
-    ).drop(rid, "__block_offset", salts, salt, "__sub_offset")
+    big = big.withColumn(name, (F.col("__block_offset") + F.col("__sub_offset") + within).cast("long"))
+    cols = [*df.columns, name]
+    return small.select(*cols).unionByName(big.select(*cols))

@@ -26,6 +26,12 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _checked(lc: Lifecycle, model: str) -> DataFrame:
+    """The rows a staging check reads. Usage checks need only ids, companies and categories,
+    which the cleaned usage rows carry without the duplicate numbering."""
+    return lc.usage_cleaned if model == "stg_usage_events" else lc.model(model)
+
+
 # ------------------------------------------------------------------ single checks
 
 
@@ -77,7 +83,7 @@ NOT_NULL_KEYS = (
 
 def check_unique(lc: Lifecycle) -> DataFrame:
     return _union([
-        duplicate_values(lc.model(model), col).select(
+        duplicate_values(_checked(lc, model), col).select(
             F.lit(model).alias("model"), F.lit(col).alias("column_name"),
             F.col(col).cast("long").alias("value"), F.col("occurrences").cast("long").alias("occurrences"),
         )
@@ -89,7 +95,7 @@ def check_not_null(lc: Lifecycle) -> DataFrame:
     frames = []
     for model in ("stg_customers", "stg_subscription_events", "stg_usage_events"):
         cols = [c for m, c in NOT_NULL_KEYS if m == model]
-        counts = lc.model(model).agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in cols])
+        counts = _checked(lc, model).agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in cols])
         stacked = counts.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("null_rows")) for c in cols
         ])).alias("s"))
@@ -99,7 +105,7 @@ def check_not_null(lc: Lifecycle) -> DataFrame:
 
 def check_accepted_values(lc: Lifecycle) -> DataFrame:
     return _union([
-        unexpected_values(lc.model(model), col, allowed).select(
+        unexpected_values(_checked(lc, model), col, allowed).select(
             F.lit(model).alias("model"), F.lit(col).alias("column_name"),
             F.col(col).alias("value"), F.col("occurrences").cast("long").alias("occurrences"),
         )
@@ -110,7 +116,7 @@ def check_accepted_values(lc: Lifecycle) -> DataFrame:
 def check_relationships(lc: Lifecycle) -> DataFrame:
     customers = lc.stg_customers
     ev = orphans(lc.stg_subscription_events.select("subscription_event_id", "company_id"), customers, "company_id")
-    us = orphans(lc.stg_usage_events.select("usage_id", "company_id"), customers, "company_id")
+    us = orphans(lc.usage_cleaned.select("usage_id", "company_id"), customers, "company_id")
     return ev.select(
         F.lit("stg_subscription_events").alias("model"), F.col("subscription_event_id").alias("row_id"), "company_id"
     ).unionByName(us.select(F.lit("stg_usage_events").alias("model"), F.col("usage_id").alias("row_id"), "company_id"))
@@ -177,7 +183,7 @@ def check_failures(lc: Lifecycle, model: str, check_type: str, column: str, tabl
     `tables` maps model names to DataFrames to check instead of the lazy models (for example
     marts read back from storage)."""
     tables = tables or {}
-    df = tables[model] if model in tables else lc.model(model)
+    df = tables[model] if model in tables else _checked(lc, model)
     if check_type == "unique":
         return duplicate_values(df, column).agg(F.count(F.lit(1)).alias("failures"))
     if check_type == "not_null":
@@ -349,21 +355,21 @@ def source_reconciliation(lc: Lifecycle) -> DataFrame:
             count_of(mdl).select(F.lit(measure).alias("measure"), F.col("n").alias("model_count")), "measure"
         )
 
-    stg = lc.stg_usage_events
-    kept = stg.where(~F.col("is_probable_duplicate"))
+    stg = lc.usage_cleaned
     totals = [
         pair("customers", lc.raw_customers, lc.dim_customers),
         pair("subscription_events", lc.raw_events, lc.fct_subscription_events),
         pair("usage_events", lc.raw_usage, lc.fct_usage_events),
     ]
-    dup_flagged = stg.where(F.col("is_probable_duplicate")).agg(F.count(F.lit(1)).alias("source_count"))
-    raw_n = lc.raw_usage.agg(F.count(F.lit(1)).alias("raw"))
-    kept_n = kept.agg(F.count(F.lit(1)).alias("kept"))
+    # Each duplicate group keeps exactly one row, so flagged rows = staged rows - groups, and
+    # raw rows - unflagged rows is the same count taken from the raw side.
+    raw_n = lc.raw_usage.agg(F.count(F.lit(1)).alias("raw")).withColumn("measure", F.lit("duplicates_removed"))
+    staged_n = stg.agg(F.count(F.lit(1)).alias("staged")).withColumn("measure", F.lit("duplicates_removed"))
+    groups_n = lc.kept_usage_keys.agg(F.count(F.lit(1)).alias("kept")).withColumn("measure", F.lit("duplicates_removed"))
     dups = (
-        dup_flagged.withColumn("measure", F.lit("duplicates_removed"))
-        .join(raw_n.withColumn("measure", F.lit("duplicates_removed")), "measure")
-        .join(kept_n.withColumn("measure", F.lit("duplicates_removed")), "measure")
-        .select("measure", "source_count", (F.col("raw") - F.col("kept")).alias("model_count"))
+        staged_n.join(raw_n, "measure").join(groups_n, "measure")
+        .select("measure", (F.col("staged") - F.col("kept")).alias("source_count"),
+                (F.col("raw") - F.col("kept")).alias("model_count"))
     )
 
     def by_value(prefix: str, col: str, src: DataFrame, mdl: DataFrame) -> DataFrame:
