@@ -62,3 +62,22 @@ def test_analytics_match_sql(spark, request, folder, name):
         pytest.skip("the academic period of tied duplicate rows is not determined")
     lc = Lifecycle.from_dir(spark, source)
     _compare(ANALYTICS[name](lc), ANALYTICS_SQL[name], source, name)
+
+
+@pytest.mark.parametrize("month_end", ["2025-12-31", "2024-02-29"])
+def test_health_backfill_month_matches_sql(spark, odd_dir, month_end):
+    """One month of the backfill equals the health report's SQL with that reporting date."""
+    import datetime as dt
+
+    from seatwise.plans.history import customer_health_backfill
+
+    m = dt.date.fromisoformat(month_end)
+    sql = (
+        MODEL_SQL["rpt_customer_health"]
+        .replace("DATE '2026-06-30'", f"DATE '{m}'")
+        .replace("DATE '2026-06-01'", f"DATE '{m - dt.timedelta(days=29)}'")
+        .replace("TIMESTAMP '2026-01-01 00:00:00'", f"TIMESTAMP '{m - dt.timedelta(days=180)} 00:00:00'")
+    )
+    lc = Lifecycle.from_dir(spark, odd_dir)
+    got = customer_health_backfill(lc, [m]).drop("as_of_date")
+    compare_with_sql(got, sql, odd_dir, f"backfill {m}")
