@@ -49,6 +49,12 @@ from seatwise.sources.readers import (
 
 # Key of probable duplicate usage rows: same company, time, credits, cleaned category and users.
 USAGE_DUPLICATE_KEY = ("company_id", "usage_at", "credit_amount", "usage_category", "user_count_in_event")
+# Order of the rows inside a duplicate group: created_at, then usage_id (both ascending, nulls
+# last). Rows still tied are ordered by their remaining cleaned columns, so the kept row is
+# the same on every run and engine.
+USAGE_INSTANCE_ORDER = (
+    "created_at", "usage_id", "usage_subcategory", "seat_count_at_time", "academic_period", "source_system",
+)
 
 MART_NAMES = (
     "dim_customers", "fct_subscription_events", "fct_usage_events", "fct_mrr_monthly",
@@ -173,7 +179,7 @@ class Lifecycle:
         usage_id, nulls last). A group of many identical copies is numbered in bounded
         pieces, so no task holds a whole hot group (see `number_within_groups_bounded`)."""
         numbered = number_within_groups_bounded(
-            self.usage_cleaned, USAGE_DUPLICATE_KEY, ["created_at", "usage_id"], "event_instance_number"
+            self.usage_cleaned, USAGE_DUPLICATE_KEY, list(USAGE_INSTANCE_ORDER), "event_instance_number"
         )
         cols = [*self.usage_cleaned.columns, "event_instance_number"]
         return numbered.select(*cols).withColumn("is_probable_duplicate", F.col("event_instance_number") > 1)
@@ -186,8 +192,7 @@ class Lifecycle:
         the shuffle: a group of many copies is cut down inside each map task.
         """
         return first_per_key(
-            self.usage_cleaned, USAGE_DUPLICATE_KEY,
-            [F.col("created_at").asc_nulls_last(), F.col("usage_id").asc_nulls_last()],
+            self.usage_cleaned, USAGE_DUPLICATE_KEY, [F.col(c).asc_nulls_last() for c in USAGE_INSTANCE_ORDER]
         )
 
     # ------------------------------------------------------------- intermediate

@@ -8,16 +8,7 @@ from seatwise import Lifecycle
 from seatwise.plans import quality, revenue, usage
 from seatwise.plans.analytics_sql import ANALYTICS_SQL
 from seatwise.plans.lifecycle_sql import MODEL_SQL
-from tests.compare import assert_same_rows, compare_with_sql, duck_connection
-
-# Rows tied on (created_at, usage_id) inside a duplicate group may be numbered either way;
-# these columns of the chosen row can then differ, so they are left out of the comparison.
-TIE_FREE = {
-    "stg_usage_events": ["usage_id", "company_id", "usage_at", "credit_amount", "usage_category",
-                         "user_count_in_event", "created_at", "event_instance_number", "is_probable_duplicate"],
-    "fct_usage_events": ["usage_id", "company_id", "usage_at", "usage_date", "usage_month", "credit_amount",
-                         "usage_category", "user_count_in_event", "is_post_trial_unconverted_usage"],
-}
+from tests.compare import compare_with_sql
 
 ANALYTICS = {
     **{n: getattr(revenue, n) for n in (
@@ -37,13 +28,7 @@ ANALYTICS = {
 
 
 def _compare(df, sql, source_dir, name):
-    if name in TIE_FREE:
-        cols = TIE_FREE[name]
-        con = duck_connection(source_dir)
-        expected = con.execute(f"SELECT {', '.join(cols)} FROM ({sql})").fetchall()
-        assert_same_rows([tuple(r) for r in df.select(*cols).collect()], expected, cols, name)
-    else:
-        compare_with_sql(df, sql, source_dir, name)
+    compare_with_sql(df, sql, source_dir, name)
 
 
 @pytest.mark.parametrize("name", list(MODEL_SQL))
@@ -58,8 +43,6 @@ def test_models_match_sql(spark, request, folder, name):
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
 def test_analytics_match_sql(spark, request, folder, name):
     source = request.getfixturevalue(folder)
-    if folder == "odd_dir" and name == "academic_term_usage":
-        pytest.skip("the academic period of tied duplicate rows is not determined")
     lc = Lifecycle.from_dir(spark, source)
     _compare(ANALYTICS[name](lc), ANALYTICS_SQL[name], source, name)
 
