@@ -48,3 +48,19 @@ def title_case(c) -> Column:
     each space.
     """
     return F.initcap(trim_spaces(c))
+
+
+# Cleaning rules by name, as used by `normalise_categoricals`.
+RULES = {
+    "title": title_case,
+    "lower": lower_trim,
+    "upper": upper_trim,
+    "blank_to_null": blank_to_null,
+    "trim": trim_spaces,
+}
+
+
+def normalise_categoricals(df, rules: dict):
+    """`df` with each column in `rules` cleaned by its rule ('title', 'lower', 'upper',
+    'blank_to_null' or 'trim'), in place and in one projection."""
+    return df.withColumns({c: RULES[rule](c) for c, rule in rules.items()})

@@ -88,3 +88,12 @@ def number_within_groups_bounded(
     big = big.withColumn(name, (F.col("__block_offset") + F.col("__sub_offset") + within).cast("long"))
     cols = [*df.columns, name]
     return small.select(*cols).unionByName(big.select(*cols))
+
+
+def flag_duplicates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                    number: str = "event_instance_number", flag: str = "is_probable_duplicate") -> DataFrame:
+    """Number rows within groups of equal `keys` by `order` (ascending, nulls last) and flag
+    every row after the first as a probable duplicate. Nothing is dropped; hot groups are
+    numbered in bounded pieces."""
+    numbered = number_within_groups_bounded(df, keys, order, number)
+    return numbered.select(*df.columns, number).withColumn(flag, F.col(number) > 1)

@@ -119,3 +119,11 @@ def company_month_panel(spark: SparkSession, winners: DataFrame, spine_start: dt
     )
     spine = month_spine(spark, spine_start, spine_end)
     return expanded.join(F.broadcast(spine), "month_index").select("month_index", "month_end", "company_id", "value")
+
+
+def state_as_of(spark: SparkSession, changes: DataFrame, spine_start: dt.date, spine_end: dt.date) -> DataFrame:
+    """The state of every company at every month end of the spine from its first change on:
+    month_end, company_id, value. `changes` holds company_id, effective_date, new_mrr and
+    subscription_event_id (the tie-breaker); see `monthly_winners` for the rules."""
+    winners = monthly_winners(changes, spine_start, spine_end)
+    return company_month_panel(spark, winners, spine_start, spine_end).drop("month_index")

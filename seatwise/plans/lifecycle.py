@@ -39,7 +39,9 @@ from seatwise.functions.bands import band_metric
 from seatwise.functions.dates import midnight_after, month_boundaries_between
 from seatwise.functions.numeric import SUM_TYPE, round_half_away, safe_divide
 from seatwise.functions.text import blank_to_null, lower_trim, title_case, upper_trim
-from seatwise.operators.keyed import first_per_key, number_within_groups_bounded
+from seatwise.functions.money import normalise_currency
+from seatwise.operators.intervals import last_event_before
+from seatwise.operators.keyed import first_per_key, flag_duplicates
 from seatwise.operators.monthly_state import (
     company_month_panel, monthly_mrr_report, monthly_winners,
 )
@@ -127,14 +129,7 @@ class Lifecycle:
 
     @cached_property
     def stg_subscription_events(self) -> DataFrame:
-        e = self.raw_events
-        currency = upper_trim("currency")
-        rate = F.lit(self.config.eur_gbp_rate)
-
-        def to_gbp(amount: str):
-            return F.when(currency == "EUR", round_half_away(F.col(amount) * rate, 2)).otherwise(F.col(amount))
-
-        return e.select(
+        e = self.raw_events.select(
             "subscription_event_id",
             "company_id",
             lower_trim("event_type").alias("event_type"),
@@ -148,12 +143,11 @@ class Lifecycle:
             "seat_count",
             "monthly_recurring_revenue",
             "invoice_amount",
-            currency.alias("currency"),
+            upper_trim("currency").alias("currency"),
             lower_trim("payment_status").alias("payment_status"),
             F.col("created_at").cast("timestamp_ntz").alias("created_at"),
-            to_gbp("monthly_recurring_revenue").alias("monthly_recurring_revenue_gbp"),
-            to_gbp("invoice_amount").alias("invoice_amount_gbp"),
         )
+        return normalise_currency(e, ["monthly_recurring_revenue", "invoice_amount"], self.config.eur_gbp_rate)
 
     @cached_property
     def usage_cleaned(self) -> DataFrame:
@@ -178,11 +172,7 @@ class Lifecycle:
         """Every usage row with its number inside its duplicate group (by created_at, then
         usage_id, nulls last). A group of many identical copies is numbered in bounded
         pieces, so no task holds a whole hot group (see `number_within_groups_bounded`)."""
-        numbered = number_within_groups_bounded(
-            self.usage_cleaned, USAGE_DUPLICATE_KEY, list(USAGE_INSTANCE_ORDER), "event_instance_number"
-        )
-        cols = [*self.usage_cleaned.columns, "event_instance_number"]
-        return numbered.select(*cols).withColumn("is_probable_duplicate", F.col("event_instance_number") > 1)
+        return flag_duplicates(self.usage_cleaned, USAGE_DUPLICATE_KEY, list(USAGE_INSTANCE_ORDER))
 
     @cached_property
     def kept_usage(self) -> DataFrame:
@@ -582,13 +572,10 @@ class Lifecycle:
         cancels = self.fct_subscription_events.where(F.col("event_type") == "cancellation_scheduled").select(
             "company_id", F.to_date("created_at").alias("cancel_day")
         )
-        notice = (
-            self.dim_customers.where(F.col("ever_converted")).select("company_id", "churn_date")
-            .join(cancels, "company_id")
-            .where(F.col("churn_date").isNull() | (F.col("cancel_day") <= F.col("churn_date")))
-            .groupBy("company_id")
-            .agg(F.max("cancel_day").alias("cancellation_scheduled_date"))
-        )
+        anchors = self.dim_customers.where(F.col("ever_converted")).select("company_id", "churn_date")
+        notice = last_event_before(
+            anchors, cancels, "company_id", "churn_date", "cancel_day", "cancellation_scheduled_date"
+        ).groupBy("company_id").agg(F.max("cancellation_scheduled_date").alias("cancellation_scheduled_date"))
         r = (
             conv.join(tenure, ["as_of_date", "company_id"])
             .join(post, ["as_of_date", "company_id"], "left")

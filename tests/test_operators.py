@@ -147,3 +147,40 @@ def test_bounded_numbering_matches_ordering(spark):
         assert sorted(r.n for r in members) == list(range(1, len(members) + 1))
         ordered = sorted(members, key=lambda r: r.n)
         assert [sort_key(r) for r in ordered] == sorted(sort_key(r) for r in members)
+
+
+def test_named_operators(spark):
+    from seatwise.functions.money import normalise_currency
+    from seatwise.functions.text import normalise_categoricals
+    from seatwise.operators.intervals import interval_join, last_event_before, trailing_activity
+    from seatwise.operators.keyed import flag_duplicates
+    from seatwise.operators.monthly_state import state_as_of
+
+    df = spark.createDataFrame([(" eur ", 100.0, " SCHOOL ", "  "), ("GBP", 10.0, "further  education", "x")],
+                               "currency string, amt double, industry string, owner string")
+    out = normalise_currency(normalise_categoricals(df, {"industry": "title", "owner": "blank_to_null"}), ["amt"], 0.86)
+    assert [(r.industry, r.owner, r.amt_gbp) for r in out.collect()] == [
+        ("School", None, 86.0), ("Further  Education", "x", 10.0)]
+
+    periods = spark.createDataFrame([(1, 1, 5), (2, 1, 5), (None, 1, 5), (3, None, 5)], "k int, s int, e int")
+    events = spark.createDataFrame([(1, 1), (1, 5), (1, 6), (2, 0), (None, 3), (3, 2)], "k int, t int")
+    got = sorted((r.k, r.t) for r in interval_join(periods, events, "k", "s", "e", "t", "left").collect())
+    assert got == sorted([(1, 1), (2, None), (None, None), (3, None)])
+
+    anchors = spark.createDataFrame([(1, 10), (2, None)], "k int, a int")
+    ev = spark.createDataFrame([(1, 9), (1, 11), (2, 50)], "k int, t int")
+    assert sorted((r.k, r.last) for r in last_event_before(anchors, ev, "k", "a", "t", "last").collect()) == [
+        (1, 9), (2, 50)]
+
+    daily = spark.createDataFrame([(1, 1, 2), (1, 5, 3), (2, 9, 1)], "k int, d int, n int")
+    ta = trailing_activity(daily, "k", "d", F.lit(2), F.lit(9), {"events": F.sum("n")})
+    assert sorted((r.k, r.events) for r in ta.collect()) == [(1, 3), (2, 1)]
+
+    dup = spark.createDataFrame([(1, 2, 10), (1, 1, 11), (2, None, 12)], "k int, c int, id int")
+    flags = {r.id: (r.event_instance_number, r.is_probable_duplicate) for r in flag_duplicates(dup, ["k"], ["c"]).collect()}
+    assert flags == {11: (1, False), 10: (2, True), 12: (1, False)}
+
+    ch = spark.createDataFrame([(1, dt.date(2024, 2, 10), 5.0, 1)],
+                               "company_id int, effective_date date, new_mrr double, subscription_event_id int")
+    st = state_as_of(spark, ch, START, END).collect()
+    assert len(st) == 11 and all(r.value == 5.0 for r in st)
