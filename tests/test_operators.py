@@ -164,8 +164,12 @@ def test_named_operators(spark):
 
     periods = spark.createDataFrame([(1, 1, 5), (2, 1, 5), (None, 1, 5), (3, None, 5)], "k int, s int, e int")
     events = spark.createDataFrame([(1, 1), (1, 5), (1, 6), (2, 0), (None, 3), (3, 2)], "k int, t int")
-    got = sorted((r.k, r.t) for r in interval_join(periods, events, "k", "s", "e", "t", "left").collect())
-    assert got == sorted([(1, 1), (2, None), (None, None), (3, None)])
+    def nulls_last(row):
+        return tuple((v is None, v or 0) for v in row)
+
+    got = sorted(((r.k, r.t) for r in interval_join(periods, events, "k", "s", "e", "t", "left").collect()),
+                 key=nulls_last)
+    assert got == sorted([(1, 1), (2, None), (None, None), (3, None)], key=nulls_last)
 
     anchors = spark.createDataFrame([(1, 10), (2, None)], "k int, a int")
     ev = spark.createDataFrame([(1, 9), (1, 11), (2, 50)], "k int, t int")
