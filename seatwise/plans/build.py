@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.plans.lifecycle import MART_NAMES, VIEW_NAMES, Lifecycle
-from seatwise.plans.quality import ERROR, check_failures, declared_checks
+from seatwise.plans.quality import ERROR, declared_checks, model_checks_frame
 
 # Models each model reads directly; the raw extracts are the roots.
 MODEL_INPUTS: dict[str, tuple[str, ...]] = {
@@ -182,13 +182,12 @@ def write_marts(lc: Lifecycle, store: MartStore) -> DataFrame:
 
 
 def _run_checks(lc: Lifecycle, model: str, tables: dict[str, DataFrame]) -> list[tuple]:
-    out = []
-    for m, kind, col, sev in declared_checks():
-        if m != model:
-            continue
-        failures = check_failures(lc, m, kind, col, tables).first()["failures"]
-        out.append((m, kind, col, sev, int(failures), int(failures) == 0))
-    return out
+    """Run the declared checks of `model` (one small job) and return their result rows."""
+    model_checks = [c for c in declared_checks() if c[0] == model]
+    if not model_checks:
+        return []
+    rows = model_checks_frame(lc, model, model_checks, tables).collect()
+    return [(r.model, r.check_type, r.column_name, r.severity, int(r.failures), int(r.failures) == 0) for r in rows]
 
 
 def run_build(

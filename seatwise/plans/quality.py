@@ -205,14 +205,64 @@ def check_failures(lc: Lifecycle, model: str, check_type: str, column: str, tabl
     raise ValueError(f"unknown check type {check_type}")
 
 
-def quality_report(lc: Lifecycle, tables=None) -> DataFrame:
-    frames = [
-        check_failures(lc, model, kind, col, tables).select(
-            F.lit(model).alias("model"), F.lit(kind).alias("check_type"), F.lit(col).alias("column_name"),
+def _key_checks(df: DataFrame, key: str, extra_not_null: list[str], flag: str | None) -> DataFrame:
+    """One pass over a model for its key checks: unique and not-null on `key`, not-null on
+    `extra_not_null`, and the count of rows where `flag` is true. Rows are first reduced to
+    one per key value (map-side), then to a single row."""
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"nn_{c}") for c in extra_not_null],
+        *([F.count(F.when(F.col(flag), 1)).alias("flagged")] if flag else []),
+    )
+    return per_key.agg(
+        F.count(F.when(F.col(key).isNotNull() & (F.col("n") > 1), 1)).alias("unique"),
+        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0)).alias(f"nn_{key}"),
+        *[F.coalesce(F.sum(f"nn_{c}"), F.lit(0)).alias(f"nn_{c}") for c in extra_not_null],
+        *([F.coalesce(F.sum("flagged"), F.lit(0)).alias("flagged")] if flag else []),
+    )
+
+
+def model_checks_frame(lc: Lifecycle, model: str, model_checks: list, tables=None) -> DataFrame:
+    """Failure counts of the declared checks of one model (model, check_type, column_name,
+    severity, failures), with the key checks in one aggregation pass."""
+    tables = tables or {}
+    df = tables[model] if model in tables else _checked(lc, model)
+    key = next((col for _, kind, col, _ in model_checks if kind == "unique"), None)
+    others_nn = [col for _, kind, col, _ in model_checks if kind == "not_null" and col != key]
+    flag = next((col for _, kind, col, _ in model_checks if kind == "post_trial_usage"), None)
+    one_pass = [c for c in model_checks if key is not None and c[1] in ("unique", "not_null", "post_trial_usage")]
+    frames = []
+    if one_pass:
+        agg = _key_checks(df, key, others_nn, flag)
+        rows = []
+        for _, kind, col, sev in one_pass:
+            v = {"unique": F.col("unique"), "post_trial_usage": F.col("flagged")}.get(kind, F.col(f"nn_{col}"))
+            rows.append(F.struct(F.lit(kind).alias("check_type"), F.lit(col).alias("column_name"),
+                                 F.lit(sev).alias("severity"), v.cast("long").alias("failures")))
+        frames.append(agg.select(F.explode(F.array(*rows)).alias("c")).select(
+            F.lit(model).alias("model"), "c.check_type", "c.column_name", "c.severity", "c.failures"
+        ))
+    for m, kind, col, sev in model_checks:
+        if (m, kind, col, sev) in one_pass:
+            continue
+        frames.append(check_failures(lc, m, kind, col, tables).select(
+            F.lit(m).alias("model"), F.lit(kind).alias("check_type"), F.lit(col).alias("column_name"),
             F.lit(sev).alias("severity"), F.col("failures").cast("long").alias("failures"),
-        )
-        for model, kind, col, sev in declared_checks()
-    ]
+        ))
+    return _union(frames)
+
+
+def quality_report(lc: Lifecycle, tables=None) -> DataFrame:
+    """All declared checks with severity, failure count and pass flag.
+
+    Uniqueness, not-null and flag checks of one model share a single aggregation pass, so
+    each model is computed once for them; accepted values, relationships and the currency
+    rule run as their own aggregates."""
+    tables = tables or {}
+    by_model: dict[str, list] = {}
+    for c in declared_checks():
+        by_model.setdefault(c[0], []).append(c)
+    frames = [model_checks_frame(lc, model, model_checks, tables) for model, model_checks in by_model.items()]
     return _union(frames).withColumn("passed", F.col("failures") == 0)
 
 
