@@ -1,6 +1,6 @@
 """As-of lookup against a daily table.
 
-Spark has no as-of join. For reference data keyed by a calendar date (exchange rates) the
+Spark has no as-of join. For lookup data keyed by a calendar date (exchange rates) the
 lookup "latest row on or before day d" is turned into an equi-join: each row is expanded
 over the days it stays current, up to a fixed horizon. The expanded table holds at most one
 row per key and calendar day, so its size is bounded by the calendar span, not by the
