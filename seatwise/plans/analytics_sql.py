@@ -559,3 +559,65 @@ ANALYTICS_SQL: dict[str, str] = {
     "usage_category_mix": USAGE_CATEGORY_MIX,
     "academic_term_usage": ACADEMIC_TERM_USAGE,
 }
+
+
+def _stg_customers_over(source: str) -> str:
+    """The staging select of the customer snapshot, reading `source` instead of the extract."""
+    start = STAGING_CTES.index("stg_customers AS (") + len("stg_customers AS (")
+    end = STAGING_CTES.index("FROM customer_data", start)
+    return STAGING_CTES[start:end] + f"FROM {source}"
+
+
+_CUSTOMER_COLUMNS = (
+    "company_id", "company_name", "industry", "region", "trial_start_date", "subscription_status",
+    "current_plan_name", "current_seat_count", "organisation_size_band", "sales_channel",
+    "customer_success_owner", "created_at", "updated_at",
+)
+
+CUSTOMER_SNAPSHOT_UPSERT = (
+    "WITH latest_raw AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY "
+    "updated_at DESC NULLS LAST, created_at DESC NULLS LAST, "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in _CUSTOMER_COLUMNS)
+    + ") AS rn FROM customer_data) WHERE rn = 1)\n"
+    + _stg_customers_over("latest_raw")
+)
+
+CUSTOMER_HISTORY_SCD2 = f"""
+WITH versions AS (SELECT DISTINCT * FROM customer_data WHERE updated_at IS NOT NULL),
+times AS (
+    SELECT company_id, updated_at AS valid_from,
+           lead(updated_at) OVER (PARTITION BY company_id ORDER BY updated_at) AS valid_to
+    FROM (SELECT DISTINCT company_id, updated_at FROM versions)
+)
+SELECT v.company_id, lower({_trim('v.subscription_status')}) AS subscription_status,
+       {_title('v.current_plan_name')} AS current_plan_name, v.current_seat_count,
+       CAST(t.valid_from AS TIMESTAMP) AS valid_from, CAST(t.valid_to AS TIMESTAMP) AS valid_to,
+       t.valid_to IS NULL AS is_current
+FROM versions v JOIN times t
+  ON t.company_id IS NOT DISTINCT FROM v.company_id AND t.valid_from = v.updated_at
+"""
+
+_VIEW_NAMES = (
+    "stg_customers", "stg_subscription_events", "stg_usage_events", "int_trial_periods", "int_trial_usage",
+    "int_conversions", "int_churns", "int_latest_mrr", "int_mrr_change_events",
+)
+PUBLISH_VIEWS = _with() + "\nUNION ALL\n".join(
+    f"SELECT '{v}' AS view_name, CAST(count(*) AS BIGINT) AS row_count FROM {v}" for v in _VIEW_NAMES
+)
+
+_MART_COLUMNS = (
+    ("dim_customers", 27), ("fct_subscription_events", 18), ("fct_usage_events", 13), ("fct_mrr_monthly", 4),
+    ("rpt_trial_activation", 10), ("rpt_churn_signals", 13), ("rpt_expansion_candidates", 17),
+    ("rpt_customer_health", 24),
+)
+WRITE_MARTS = _with() + "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS mart_name, CAST(count(*) AS BIGINT) AS row_count, CAST({n} AS BIGINT) AS column_count FROM {m}"
+    for m, n in _MART_COLUMNS
+)
+
+ANALYTICS_SQL.update({
+    "customer_snapshot_upsert": CUSTOMER_SNAPSHOT_UPSERT,
+    "customer_history_scd2": CUSTOMER_HISTORY_SCD2,
+    "publish_views": PUBLISH_VIEWS,
+    "write_marts": WRITE_MARTS,
+})

@@ -27,6 +27,45 @@ ANALYTICS = {
 }
 
 
+def _store(lc):
+    import tempfile
+    import uuid
+
+    from seatwise.plans.build import MartStore
+
+    return MartStore(lc.spark, tempfile.mkdtemp(prefix="seatwise-sqltest-"), database=f"t_{uuid.uuid4().hex[:8]}")
+
+
+def _upsert(lc):
+    from seatwise.plans.history import SnapshotStore
+
+    return SnapshotStore(_store(lc)).merge(lc.raw_customers)
+
+
+def _scd2(lc):
+    from seatwise.plans.history import customer_history_scd2
+
+    return customer_history_scd2(lc.raw_customers)
+
+
+def _views(lc):
+    from seatwise.plans.build import publish_views
+
+    return publish_views(lc)
+
+
+def _marts(lc):
+    from seatwise.plans.build import write_marts
+
+    return write_marts(lc, _store(lc))
+
+
+ANALYTICS.update({
+    "customer_snapshot_upsert": _upsert, "customer_history_scd2": _scd2, "publish_views": _views,
+    "write_marts": _marts,
+})
+
+
 def _compare(df, sql, source_dir, name):
     compare_with_sql(df, sql, source_dir, name)
 
