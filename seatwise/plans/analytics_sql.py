@@ -621,3 +621,51 @@ ANALYTICS_SQL.update({
     "publish_views": PUBLISH_VIEWS,
     "write_marts": WRITE_MARTS,
 })
+
+
+SCAN_CUSTOMERS = "SELECT * FROM customer_data"
+SCAN_SUBSCRIPTION_EVENTS = "SELECT * FROM subscription_events"
+SCAN_USAGE = "SELECT * FROM usage_data"
+
+
+def _health_backfill_sql() -> str:
+    """The health report at each month end from July 2023 to June 2026: the report's three
+    date-dependent definitions repeated per month end with that month's dates."""
+    import datetime as dt
+
+    names = ("rpt_churn_signals", "rpt_expansion_candidates", "rpt_customer_health")
+    bodies = {}
+    for n in names:
+        start = STAGING_CTES.index(f"{n} AS (")
+        nxt = [STAGING_CTES.find(f"\n{m} AS (", start + 1) for m in names if STAGING_CTES.find(f"\n{m} AS (", start + 1) > 0]
+        end = min(nxt) if nxt else len(STAGING_CTES.rstrip())
+        bodies[n] = STAGING_CTES[start:end].rstrip().rstrip(",")
+    month_ends, m = [], dt.date(2023, 7, 1)
+    while m <= dt.date(2026, 6, 1):
+        nxt_month = dt.date(m.year + (m.month == 12), m.month % 12 + 1, 1)
+        month_ends.append(nxt_month - dt.timedelta(days=1))
+        m = nxt_month
+    ctes, selects = [], []
+    for i, me in enumerate(month_ends):
+        for n in names:
+            body = bodies[n]
+            for other in names:
+                body = body.replace(other, f"{other}_{i}")
+            body = (
+                body.replace("DATE '2026-06-30'", f"DATE '{me}'")
+                .replace("DATE '2026-06-01'", f"DATE '{me - dt.timedelta(days=29)}'")
+                .replace("TIMESTAMP '2026-01-01 00:00:00'", f"TIMESTAMP '{me - dt.timedelta(days=180)} 00:00:00'")
+            )
+            ctes.append(body)
+        selects.append(f"SELECT DATE '{me}' AS as_of_date, * FROM rpt_customer_health_{i}")
+    return _with(*ctes) + "\nUNION ALL\n".join(selects)
+
+
+CUSTOMER_HEALTH_BACKFILL = _health_backfill_sql()
+
+ANALYTICS_SQL.update({
+    "scan_customers": SCAN_CUSTOMERS,
+    "scan_subscription_events": SCAN_SUBSCRIPTION_EVENTS,
+    "scan_usage": SCAN_USAGE,
+    "customer_health_backfill": CUSTOMER_HEALTH_BACKFILL,
+})

@@ -60,7 +60,17 @@ def _marts(lc):
     return write_marts(lc, _store(lc))
 
 
+def _backfill(lc):
+    from seatwise.plans.history import customer_health_backfill
+
+    return customer_health_backfill(lc)
+
+
 ANALYTICS.update({
+    "scan_customers": lambda lc: lc.raw_customers,
+    "scan_subscription_events": lambda lc: lc.raw_events,
+    "scan_usage": lambda lc: lc.raw_usage,
+    "customer_health_backfill": _backfill,
     "customer_snapshot_upsert": _upsert, "customer_history_scd2": _scd2, "publish_views": _views,
     "write_marts": _marts,
 })
