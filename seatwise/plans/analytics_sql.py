@@ -669,3 +669,33 @@ ANALYTICS_SQL.update({
     "scan_usage": SCAN_USAGE,
     "customer_health_backfill": CUSTOMER_HEALTH_BACKFILL,
 })
+
+
+
+def _build_status_sql() -> str:
+    """Status of each mart in a full build: skipped when an error-level check fails on any
+    model it reads, directly or through other models; otherwise built with its row count."""
+    from seatwise.plans.build import upstream
+
+    marts = [m for m, _ in _MART_COLUMNS]
+    rows = []
+    for m in marts:
+        ups = ", ".join(f"'{u}'" for u in sorted(upstream(m)))
+        skipped = f"EXISTS (SELECT 1 FROM failed WHERE model IN ({ups}))"
+        rows.append(
+            f"SELECT '{m}' AS mart_name, CASE WHEN {skipped} THEN 'skipped' ELSE 'built' END AS status, "
+            f"CASE WHEN {skipped} THEN NULL ELSE (SELECT CAST(count(*) AS BIGINT) FROM {m}) END AS row_count"
+        )
+    return (
+        _with(f"checks AS (\n{_quality_rows()}\n)",
+              "failed AS (SELECT DISTINCT model FROM checks WHERE severity = 'error' AND failures > 0)")
+        + "\nUNION ALL\n".join(rows)
+    )
+
+
+LIFECYCLE_BUILD_STATUS = _build_status_sql()
+
+ANALYTICS_SQL.update({
+    "lifecycle_full_build": LIFECYCLE_BUILD_STATUS,
+    "lifecycle_build_restart": LIFECYCLE_BUILD_STATUS,
+})

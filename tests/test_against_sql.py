@@ -66,7 +66,15 @@ def _backfill(lc):
     return customer_health_backfill(lc)
 
 
+def _build(lc, resume=False):
+    from seatwise.plans.build import run_build
+
+    return run_build(lc, _store(lc), resume=resume)
+
+
 ANALYTICS.update({
+    "lifecycle_full_build": _build,
+    "lifecycle_build_restart": lambda lc: _build(lc, resume=True),
     "scan_customers": lambda lc: lc.raw_customers,
     "scan_subscription_events": lambda lc: lc.raw_events,
     "scan_usage": lambda lc: lc.raw_usage,
