@@ -59,17 +59,16 @@ def sessionize(usage: DataFrame, gap_minutes: int) -> DataFrame:
         "company_id", F.coalesce("start_in_day", "carried_start").alias("session_start"),
         "usage_at", "events", "credits", "categories",
     )
-    sessions = assigned.groupBy("company_id", "session_start").agg(
-        F.max("usage_at").alias("session_end"),
-        F.sum("events").cast("long").alias("events"),
-        F.sum("credits").cast("double").alias("credits"),
-    )
-    cats = (
-        assigned.select("company_id", "session_start", F.explode("categories").alias("category"))
-        .groupBy("company_id", "session_start")
-        .agg(F.count_distinct("category").cast("long").alias("categories"))
-    )
-    return sessions.join(cats, ["company_id", "session_start"], "left").select(
-        "company_id", "session_start", "session_end", "events", "credits",
-        F.coalesce("categories", F.lit(0)).cast("long").alias("categories"),
+    # One row per instant and category (an instant without category keeps one row); events and
+    # credits count on the first row of each instant only, so one aggregation gives them all.
+    exploded = assigned.select(
+        "company_id", "session_start", "usage_at", "events", "credits",
+        F.posexplode_outer("categories").alias("pos", "category"),
     )
+    first = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    return exploded.groupBy("company_id", "session_start").agg(
+        F.max("usage_at").alias("session_end"),
+        F.sum(F.when(first, F.col("events"))).cast("long").alias("events"),
+        F.sum(F.when(first, F.col("credits"))).cast("double").alias("credits"),
+        F.count_distinct("category").cast("long").alias("categories"),
+    ).select("company_id", "session_start", "session_end", "events", "credits", "categories")
