@@ -31,6 +31,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +94,8 @@ class Lifecycle:
         `fx_rates` when present) from `source_dir` with their declared schemas."""
         try:
             fx = scan_fx_rates(spark, source_dir)
-        except Exception:
+        except AnalysisException:
+            # The exchange-rate extract is optional; only the dated-FX revenue needs it.
             fx = None
         return cls(
             spark,
