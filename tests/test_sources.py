@@ -54,3 +54,17 @@ def test_csv_reads_quoted_values(spark, scratch_dir):
         f.write('1,2,2026-01-01 10:00:00,1.5,"Cognitive ""x""",,3,4,2025/26 Spring,web,2026-01-01 10:00:05\n')
     row = read_source(spark, path, USAGE_DATA).first()
     assert row.usage_category == 'Cognitive "x"' and row.company_id == 2
+
+
+def test_csv_extracts_give_the_same_models(spark, sf_small, scratch_dir):
+    """CSV extracts read with the declared schemas give the same models as the Parquet ones."""
+    from seatwise import Lifecycle
+
+    for name in ("customer_data", "subscription_events", "usage_data"):
+        (spark.read.parquet(os.path.join(sf_small, f"{name}.parquet")).write
+         .option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+         .csv(os.path.join(scratch_dir, f"{name}.csv")))
+    from_csv = Lifecycle.from_dir(spark, scratch_dir)
+    from_parquet = Lifecycle.from_dir(spark, sf_small)
+    for model in ("dim_customers", "fct_mrr_monthly", "rpt_customer_health"):
+        assert sorted(from_csv.model(model).collect()) == sorted(from_parquet.model(model).collect()), model
