@@ -32,3 +32,20 @@ def test_kept_usage_is_reduced_before_the_shuffle(spark, sf_small):
     plan = _plan(Lifecycle.from_dir(spark, sf_small).kept_usage)
     # A partial group limit below the exchange and a final one above it.
     assert plan.count("WindowGroupLimit") >= 2
+
+
+@pytest.mark.parametrize("name", ["fct_usage_events", "rpt_customer_health", "late_arrival_profile",
+                                  "payment_failure_recovery", "usage_sessions", "fct_mrr_monthly"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf_small, name):
+    def rows():
+        return sorted(map(tuple, getattr(jobs, name)(spark, sf_small).collect()),
+                      key=lambda r: tuple((v is None, str(v)) for v in r))
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = rows()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert rows() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
