@@ -49,3 +49,26 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf_small, name):
         assert rows() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_lifecycle_invariants(spark, request, folder):
+    from pyspark.sql import functions as F
+
+    from seatwise import Lifecycle
+
+    lc = Lifecycle.from_dir(spark, request.getfixturevalue(folder))
+    stg = lc.stg_usage_events
+    kept = stg.where(~F.col("is_probable_duplicate")).count()
+    flagged = stg.where(F.col("is_probable_duplicate")).count()
+    assert kept + flagged == lc.raw_usage.count()
+    assert kept == lc.kept_usage.count() == lc.kept_usage_keys.count()
+    expansion = {r.company_id for r in lc.rpt_expansion_candidates.select("company_id").collect()}
+    health = {r.company_id for r in lc.rpt_customer_health.select("company_id").collect()}
+    assert expansion <= health
+    panel = lc.company_month_mrr.groupBy("month_end").agg(F.sum("mrr").alias("m"), F.count_if("is_active").alias("a"))
+    totals = {r.month_end: (r.mrr, r.active_customers) for r in lc.fct_mrr_monthly.collect()}
+    for r in panel.collect():
+        mrr, active = totals[r.month_end]
+        assert active == r.a and (mrr is None) == (r.m is None)
+        assert mrr is None or abs(mrr - r.m) < 1e-6
