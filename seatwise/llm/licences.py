@@ -114,7 +114,7 @@ def _cells(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _known_share(cells: np.ndarray, bounds: np.ndarray, model: LicenceModel) -> tuple[np.ndarray, np.ndarray]:
     """The likeliest licence family of each line and its probability."""
     sums = np.add.reduceat(model.weights[cells], bounds[:-1], axis=0) if len(cells) else np.zeros((0, len(model.bias)))
-    scores = sums / np.maximum(np.diff(bounds), 1)[:, None] + model.bias
+    scores = sums / np.sqrt(np.maximum(np.diff(bounds), 1))[:, None] + model.bias
     scores = np.exp(scores - scores.max(axis=1, keepdims=True, initial=-1e9))
     scores /= scores.sum(axis=1, keepdims=True)
     return scores[:, :-1].argmax(axis=1), scores[:, :-1].max(axis=1)
@@ -158,9 +158,9 @@ def fit_licences(docs: DataFrame, most_documents: int = 3000) -> LicenceModel:
     rows = []
     for (label, _), a, b in zip(examples, bounds[:-1], bounds[1:], strict=True):
         found, counts = np.unique(cells[a:b], return_counts=True)
-        rows.append((float(label), 1.0 if label == len(families) else 5.0, Vectors.sparse(CELLS, found.tolist(), (counts / (b - a)).tolist())))
-    data = docs.sparkSession.createDataFrame(rows, ["label", "weight", "features"])
-    fitted = LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-4, maxIter=40, standardization=False).fit(data)
+        rows.append((float(label), 1.0 if label == len(families) else 10.0, Vectors.sparse(CELLS, found.tolist(), (counts / np.sqrt(b - a)).tolist())))
+    data = docs.sparkSession.createDataFrame(rows, ["label", "weight", "features"]).coalesce(1)
+    fitted = LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-5, maxIter=60, standardization=False).fit(data)
     model = LicenceModel(fitted.coefficientMatrix.toArray().T.astype(np.float32), fitted.interceptVector.toArray(), 0.5)
     if checked:
         _, share = _known_share(*_featurised(checked), model)
