@@ -8,8 +8,8 @@ similarity, and what may reach the threshold is confirmed on the full sets.
 
 Large groups of copies stay cheap. Documents with equal sets count as one. Documents with too many
 shingles that no candidate shares can't have a link and drop out. In each band the others are
-compared with one leader first, the document with the fewest such shingles; only documents that
-this leaves in different components are then compared with each other.
+compared with one leader first, the document with the fewest such shingles. Documents that this
+leaves in different components are then joined on their rarest shingles alone.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.llm.components import components
@@ -135,8 +135,8 @@ def _sketched(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
 
 
-def _own_shingles(texts: DataFrame) -> DataFrame:
-    """doc_id and own, the number of its shingles that no other row of `texts` holds."""
+def _shingles(texts: DataFrame) -> DataFrame:
+    """shingle and doc_id, a row for each shingle of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,9 +145,33 @@ def _own_shingles(texts: DataFrame) -> DataFrame:
                 at = pa.array(owners(bounds) + group.first)
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column(0).take(at)], names=["shingle", "doc_id"])
 
-    each = texts.select("doc_id", "text").mapInArrow(run, "shingle long, doc_id long")
-    single = each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
-    return single.groupBy("doc_id").agg(F.count("*").alias("own"))
+    return texts.select("doc_id", "text").mapInArrow(run, "shingle long, doc_id long")
+
+
+def _own_shingles(texts: DataFrame) -> DataFrame:
+    """doc_id and own, the number of its shingles that no other row of `texts` holds."""
+    single = _shingles(texts).groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+    return single.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+
+
+def _pairs_apart(placed: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents in different components that could reach the threshold.
+
+    `placed` has doc_id, n and component. Two sets of n and m shingles that share k of them also
+    share one of the n - k + 1 rarest of the first and the m - k + 1 rarest of the second, if both
+    are sorted alike. So edited passages, not the text that a large group has in common, decide
+    which documents meet.
+    """
+    each = _shingles(texts.join(placed.select("doc_id"), "doc_id"))
+    counts = each.groupBy("shingle").agg(F.count("*").alias("documents"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("documents", "shingle"))
+    ranked = each.join(counts, "shingle").withColumn("place", place).where("documents > 1").join(placed, "doc_id")
+    ranked = stored(ranked.where(100 * (F.col("place") - 1) <= (100 - percent) * F.col("n")).drop("documents"), "rare-shingles")
+    other = ranked.select("shingle", *(F.col(name).alias(f"o_{name}") for name in ("doc_id", "n", "component", "place")))
+    shared = F.ceil(F.lit(percent) * (F.col("n") + F.col("o_n")) / (100 + percent) - 1e-9)
+    near = (F.col("place") <= F.col("n") - shared + 1) & (F.col("o_place") <= F.col("o_n") - shared + 1)
+    apart = (F.col("doc_id") < F.col("o_doc_id")) & (F.col("component") != F.col("o_component"))
+    return ranked.join(other, "shingle").where(apart & near).select(F.col("doc_id").alias("a"), F.col("o_doc_id").alias("b")).distinct()
 
 
 def _can_link(n: Column, own: Column, other_n: Column, other_own: Column, percent: int) -> Column:
@@ -215,17 +239,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     led = led.where(_can_link(F.col("n"), F.col("own"), F.col("leader.n"), F.col("leader.own"), percent))
     stars = stored(_confirmed(led.select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct(), texts, percent), "star-links")
 
-    # What the leaders left apart: documents outside the leader's component, against all others of the band.
+    # Documents that share a band but ended in different components.
     joined = components(stars)
-    placed = members.join(joined, F.col("doc_id") == F.col("node"), "left").select("band", "doc_id", "n", "own", F.coalesce("component", "doc_id").alias("component"))
+    placed = members.join(joined, F.col("doc_id") == F.col("node"), "left").select("band", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
     apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    placed = stored(placed.join(apart, "band"), "apart-members")
-    heads = leaders.select("band", F.col("leader.doc_id").alias("head")).join(placed.select(F.col("band").alias("_band"), "doc_id", F.col("component").alias("main")), (F.col("band") == F.col("_band")) & (F.col("head") == F.col("doc_id"))).select("band", "head", "main")
-    outside = placed.join(heads, "band").where("component <> main").select("band", "head", "main", *(F.col(name).alias(f"o_{name}") for name in ("doc_id", "n", "own", "component")))
-    able = _can_link(F.col("n"), F.col("own"), F.col("o_n"), F.col("o_own"), percent)
-    once = (F.col("component") == F.col("main")) | (F.col("doc_id") < F.col("o_doc_id"))
-    rest = outside.join(placed, "band").where((F.col("component") != F.col("o_component")) & (F.col("doc_id") != F.col("head")) & once & able)
-    more = _confirmed(rest.select(F.col("doc_id").alias("a"), F.col("o_doc_id").alias("b")).distinct(), texts, percent)
+    placed = stored(placed.join(apart, "band").drop("band").distinct(), "apart-documents")
+    more = _confirmed(_pairs_apart(placed, texts, percent), texts, percent)
     ends = components(stars.union(more)).select(F.col("node").alias("first"), "component")
 
     named = classes.join(ends, "first", "left").select(*kinds, F.coalesce("component", "first").alias("component"))
