@@ -28,7 +28,7 @@ from seatwise.llm.words import ASCII_LOWER, EXACT, Texts, span_hashes, texts_of
 
 #: Items that are packed together, and the words whose ids a task remembers.
 BLOCK_ITEMS = 1024
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 500_000
 #: A special token of the vocabulary, put between words so that their ids can be told apart.
 SEPARATOR = "<|startoftext|>"
 

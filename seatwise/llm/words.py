@@ -102,7 +102,7 @@ class Texts:
         return np.diff(np.searchsorted(np.flatnonzero(marked), self.offsets))
 
 
-def texts_of(column: pa.Array | pa.ChunkedArray, limit: int = 2 << 20) -> Iterator[Texts]:
+def texts_of(column: pa.Array | pa.ChunkedArray, limit: int = 1 << 20) -> Iterator[Texts]:
     """The column's texts in groups of about `limit` bytes; a longer text is a group of its own."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
