@@ -32,68 +32,34 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return _top1(df, keys, order)
 
 
-def number_within_groups_bounded(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    name: str,
-    max_task_rows: int = 1_000_000,
+def number_within_slices(
+    df: DataFrame, keys: Sequence[str], slice_of: Column, order: Sequence[str], name: str
 ) -> DataFrame:
-    """`number_within_groups` ordered by `order` (ascending, nulls last) that never puts more
-    than about `max_task_rows` rows of one group into a single window partition.
-
-    Rows equal on `keys` and `order` form a tie block and may be numbered in any order inside
-    it. The numbering is built in three bounded steps:
-
-    1. tie blocks are counted with a map-side partial aggregation (copies collapse early);
-    2. each block's offset in its group is a running sum over the group's blocks, one row
-       per distinct `order` value, not per row;
-    3. a block larger than `max_task_rows` is split into salted sub-blocks by a row id taken
-       at the scan (deterministic, so a recomputed partition numbers its rows the same
-       way); sub-block offsets are a running sum over at most ceil(size / max_task_rows)
-       rows, and rows are numbered inside sub-blocks of bounded size.
+    """`number_within_groups` ordered by `order` (ascending, nulls last), one slice of a group at a time.
+
+    `slice_of` must not fall as `order` rises, and be null where the first order column is. Rows are
+    numbered inside their slice; the rows of earlier slices are counted with a map-side aggregation
+    and added. So a group that holds much of the table spreads over as many tasks as it has slices.
     """
-    rid, rows, salts, salt = "__rid", "__block_rows", "__salts", "__salt"
-    block = [*keys, *order]
-    base = df.withColumn(rid, F.monotonically_increasing_id())
-    by_group = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    blocks = (
-        base.groupBy(*block).agg(F.count(F.lit(1)).alias(rows))
-        .withColumn("__block_offset", F.coalesce(
-            F.sum(rows).over(by_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ))
-        .withColumn(salts, F.greatest(F.lit(1), F.ceil(F.col(rows) / F.lit(max_task_rows))).cast("long"))
-    )
-    joined = base.join(blocks, [base[c].eqNullSafe(blocks[c]) for c in block]).select(
-        base["*"], "__block_offset", salts
-    )
-    # Blocks that fit in one task (the usual case): number the rows inside the block.
-    small = joined.where(F.col(salts) == 1).withColumn(
-        name, (F.col("__block_offset") + F.row_number().over(Window.partitionBy(*block).orderBy(rid))).cast("long")
-    )
-    # Larger blocks: salted sub-blocks with their own offsets.
-    big = joined.where(F.col(salts) > 1).withColumn(salt, F.pmod(F.col(rid), F.col(salts)))
-    by_block = Window.partitionBy(*block).orderBy(salt)
-    subs = (
-        big.groupBy(*block, salt).agg(F.count(F.lit(1)).alias("__sub_rows"))
-        .withColumn("__sub_offset", F.coalesce(
-            F.sum("__sub_rows").over(by_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ))
-        .drop("__sub_rows")
-    )
-    big = big.join(subs, [big[c].eqNullSafe(subs[c]) for c in block] + [big[salt] == subs[salt]]).select(
-        big["*"], "__sub_offset"
+    part, rows, before = "__slice", "__slice_rows", "__rows_before"
+    sliced = df.withColumn(part, slice_of)
+    earlier = Window.partitionBy(*keys).orderBy(F.col(part).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sliced.groupBy(*keys, part).agg(F.count(F.lit(1)).alias(rows)).withColumn(
+        before, F.coalesce(F.sum(rows).over(earlier), F.lit(0))
     )
-    within = F.row_number().over(Window.partitionBy(*block, salt).orderBy(rid))
-    big = big.withColumn(name, (F.col("__block_offset") + F.col("__sub_offset") + within).cast("long"))
-    cols = [*df.columns, name]
-    return small.select(*cols).unionByName(big.select(*cols))
+    within = Window.partitionBy(*keys, part).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    numbered = sliced.withColumn(name, F.row_number().over(within))
+    same = [numbered[c].eqNullSafe(offsets[c]) for c in (*keys, part)]
+    position = (offsets[before] + numbered[name]).cast("long").alias(name)
+    return numbered.join(offsets, same).select(*(numbered[c] for c in df.columns), position)
 
 
 def flag_duplicates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                     number: str = "event_instance_number", flag: str = "is_probable_duplicate") -> DataFrame:
-    """Number rows within groups of equal `keys` by `order` (ascending, nulls last) and flag
-    every row after the first as a probable duplicate. Nothing is dropped; hot groups are
-    numbered in bounded pieces."""
-    numbered = number_within_groups_bounded(df, keys, order, number)
-    return numbered.select(*df.columns, number).withColumn(flag, F.col(number) > 1)
+    """Number rows within groups of equal `keys` by `order` (ascending, nulls last; a timestamp
+    first) and flag every row after the first as a probable duplicate. Nothing is dropped. Rows
+    are numbered hour by hour, so no task holds a whole group."""
+    day = F.datediff(F.to_date(order[0]), F.lit("1970-01-01").cast("date"))
+    hour = day * 24 + F.hour(order[0])
+    numbered = number_within_slices(df, keys, hour, order, number)
+    return numbered.withColumn(flag, F.col(number) > 1)

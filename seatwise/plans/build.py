@@ -22,6 +22,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,20 +84,30 @@ def publish_views(lc: Lifecycle) -> DataFrame:
 
 
 def input_fingerprint(lc: Lifecycle) -> str:
-    """Order-independent fingerprint of the three raw extracts (row count and hash sum)."""
-    parts = []
+    """Order-independent fingerprint of the configuration and the three raw extracts (row count and hash sum)."""
+    parts = [repr(lc.config)]
     for df in (lc.raw_customers, lc.raw_events, lc.raw_usage):
         row = df.agg(
-            F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")
+            F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns, *(F.col(c).isNull() for c in df.columns)).cast("decimal(38,0)")).alias("h")
         ).first()
         parts.append(f"{row['n']}:{row['h']}")
     return "|".join(parts)
 
 
+def read_if_stored(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None if there is no such path; other failures are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class MartStore:
     """Mart tables over versioned folders, swapped atomically in the session catalog."""
 
-    LOG_SCHEMA = "mart_name string, version_path string, row_count bigint, input_fingerprint string, built_at timestamp_ntz"
+    LOG_SCHEMA = "mart_name string, version_path string, row_count bigint, input_fingerprint string, built_at timestamp_ntz, version bigint"
 
     def __init__(self, spark: SparkSession, root: str | None = None, database: str = "seatwise") -> None:
         self.spark = spark
@@ -127,17 +138,22 @@ class MartStore:
         row_count = self.spark.read.parquet(path).count()
         self._point_table(mart, path)
         log = self.spark.createDataFrame(
-            [(mart, path, row_count, fingerprint, dt.datetime.now())], self.LOG_SCHEMA
+            [(mart, path, row_count, fingerprint, dt.datetime.now(), self._next_version(mart))], self.LOG_SCHEMA
         )
         log.write.mode("append").parquet(self.log_path)
         return row_count
 
+    def _next_version(self, mart: str) -> int:
+        """One more than the mart's last version: clocks don't decide which is current."""
+        log = read_if_stored(self.spark, self.LOG_SCHEMA, self.log_path)
+        last = None if log is None else log.where(F.col("mart_name") == mart).agg(F.max("version")).first()[0]
+        return (last or 0) + 1
+
     def _latest_logged(self, mart: str) -> str | None:
-        try:
-            log = self.spark.read.schema(self.LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
+        log = read_if_stored(self.spark, self.LOG_SCHEMA, self.log_path)
+        if log is None:
             return None
-        row = log.where(F.col("mart_name") == mart).agg(F.max_by("version_path", "built_at").alias("p")).first()
+        row = log.where(F.col("mart_name") == mart).agg(F.max_by("version_path", "version").alias("p")).first()
         return None if row is None else row["p"]
 
     def exists(self, mart: str) -> bool:
@@ -155,13 +171,12 @@ class MartStore:
 
     def finished(self, fingerprint: str) -> dict[str, tuple[str, int]]:
         """Marts whose latest logged version was built from input `fingerprint`."""
-        try:
-            log = self.spark.read.schema(self.LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
+        log = read_if_stored(self.spark, self.LOG_SCHEMA, self.log_path)
+        if log is None:
             return {}
         latest = (
             log.groupBy("mart_name")
-            .agg(F.max_by(F.struct("version_path", "row_count", "input_fingerprint"), "built_at").alias("v"))
+            .agg(F.max_by(F.struct("version_path", "row_count", "input_fingerprint"), "version").alias("v"))
             .where(F.col("v.input_fingerprint") == fingerprint)
             .collect()
         )

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.config import LifecycleConfig
-from seatwise.plans.build import MartStore
+from seatwise.plans.build import MartStore, read_if_stored
 from seatwise.plans.lifecycle import Lifecycle
 from seatwise.sources.schemas import CUSTOMER_DATA, USAGE_DATA
 from seatwise.streaming.jobs import first_raw_rows
@@ -39,10 +39,10 @@ class IncrementalUsageLoad:
         return f"{self.store.root}/_commits/{self.FACT}"
 
     def last_batch(self) -> int:
-        try:
-            row = self.spark.read.schema("batch_id bigint").parquet(self.log_path).agg(F.max("batch_id")).first()
-        except Exception:
+        log = read_if_stored(self.spark, "batch_id bigint", self.log_path)
+        if log is None:
             return -1
+        row = log.agg(F.max("batch_id")).first()
         return -1 if row[0] is None else int(row[0])
 
     def _firsts(self) -> DataFrame:

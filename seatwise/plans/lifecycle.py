@@ -173,7 +173,7 @@ class Lifecycle:
     def stg_usage_events(self) -> DataFrame:
         """Every usage row with its number inside its duplicate group (by created_at, then
         usage_id, nulls last). A group of many identical copies is numbered in bounded
-        pieces, so no task holds a whole hot group (see `number_within_groups_bounded`)."""
+        pieces, so no task holds a whole hot group (see `number_within_slices`)."""
         return flag_duplicates(self.usage_cleaned, USAGE_DUPLICATE_KEY, list(USAGE_INSTANCE_ORDER))
 
     @cached_property

@@ -379,7 +379,8 @@ LATENESS_BUCKETS = (
 
 def late_arrival_profile(lc: Lifecycle) -> DataFrame:
     u = lc.raw_usage
-    lateness = F.timestamp_diff("MICROSECOND", F.col("usage_datetime"), F.col("created_at"))
+    # The difference of two times without a zone, counted from a fixed instant: no clock change plays in.
+    lateness = F.unix_micros(F.timestamp_micros(F.lit(0)) + (F.col("created_at") - F.col("usage_datetime")))
     bucket = F.when(lateness.isNull(), "unknown").when(lateness < 0, "negative")
     for name, upper in LATENESS_BUCKETS:
         bucket = bucket.when(lateness < F.lit(upper * 1_000_000), name)

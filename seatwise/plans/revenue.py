@@ -106,7 +106,8 @@ def mrr_monthly_dated_fx(lc: Lifecycle) -> DataFrame:
     if lc.raw_fx_rates is None:
         raise ValueError("mrr_monthly_dated_fx needs the fx_rates extract")
     rates = daily_rates(lc.raw_fx_rates, cfg.spine_end)
-    known = rates.select("currency").distinct().withColumn("_known", F.lit(True))
+    # Every currency with a rate at any time: before its first rate there is no amount in GBP.
+    known = lc.raw_fx_rates.select("currency").distinct().withColumn("_known", F.lit(True))
     ch = lc.mrr_changes
     is_churn = F.col("event_type").isin(*cfg.churn_event_types)
     # Daily rates span the calendar between the first rate and the spine end: bounded by

@@ -196,33 +196,19 @@ def approx_daily_active_companies(lc: Lifecycle, rsd: float = 0.01) -> DataFrame
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_credit_quantiles(lc: Lifecycle, accuracy: int = 10_000, small_group: int = 200) -> DataFrame:
-    """Median, 90th and 99th percentile of credits per category within 1% of rank.
-
-    Groups of at least `small_group` rows use Greenwald-Khanna sketches (`percentile_approx`,
-    rank error at most 1/`accuracy` of the group plus one position, so under 1%); the
-    values returned are actual credits. Smaller groups, where one position is already more
-    than half a percent, take the exact nearest-rank value from a window over their rows,
-    which holds fewer than `small_group` rows per group.
+def approx_credit_quantiles(lc: Lifecycle) -> DataFrame:
+    """Median, 90th and 99th percentile of credits per category, as nearest-rank values.
+
+    Rows are first counted per category and credit value with a map-side aggregation. Credits come
+    in quarters, so the running counts that find the ranks cover few rows, whatever the usage.
     """
     u = _usage_keys(lc).where(F.col("credit_amount").isNotNull())
-    sketches = u.groupBy("usage_category").agg(
-        F.count(F.lit(1)).cast("long").alias("events"),
-        F.percentile_approx("credit_amount", list(QUANTILES), accuracy).alias("q"),
-    )
-    small = sketches.where(F.col("events") < small_group).select(
-        F.col("usage_category").alias("cat"), F.col("events").alias("n")
-    )
-    ranked = u.join(small, u.usage_category.eqNullSafe(small.cat)).select(
-        "cat", "n", "credit_amount",
-        F.row_number().over(Window.partitionBy("cat").orderBy("credit_amount")).alias("pos"),
-    )
-    nearest = ranked.groupBy("cat").agg(*[
-        F.max(F.when(F.col("pos") == F.greatest(F.lit(1), F.round(F.col("n") * q, 0)), F.col("credit_amount")))
-        .alias(f"e{i}") for i, q in enumerate(QUANTILES)
+    counts = u.groupBy("usage_category", "credit_amount").agg(F.count(F.lit(1)).cast("long").alias("n"))
+    category = Window.partitionBy("usage_category")
+    ranked = counts.withColumn("events", F.sum("n").over(category)).withColumn(
+        "upto", F.sum("n").over(category.orderBy("credit_amount"))
+    )
+    return ranked.groupBy("usage_category", "events").agg(*[
+        F.min(F.when(F.col("upto") >= F.greatest(F.lit(1), F.round(F.col("events") * q, 0)), F.col("credit_amount"))).alias(name)
+        for q, name in zip(QUANTILES, ("p50", "p90", "p99"), strict=True)
     ])
-    r = sketches.join(nearest, sketches.usage_category.eqNullSafe(nearest.cat), "left")
-    return r.select(
-        "usage_category", "events",
-        *[F.coalesce(F.col(f"e{i}"), F.col("q")[i]).alias(name) for i, name in enumerate(("p50", "p90", "p99"))],
-    )

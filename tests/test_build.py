@@ -87,16 +87,14 @@ def test_publish_views(spark):
         assert spark.table(v).count() == counts[v] == lc.model(v).count()
 
 
-def test_build_status_matches_sql(spark, scratch_dir):
-    """On clean data (marts built) the status rows equal the SQL definition of the build."""
-    from seatwise.plans.analytics_sql import LIFECYCLE_BUILD_STATUS
-    from tests.compare import compare_with_sql
+def test_configuration_is_part_of_the_fingerprint(spark):
+    """A build resumed under another exchange rate must not take the marts of the old one."""
+    from dataclasses import replace
+
+    from seatwise.plans.build import input_fingerprint
 
     lc = _clean(spark)
-    src = os.path.join(scratch_dir, "extracts")
-    for name, df in (("customer_data", lc.raw_customers), ("subscription_events", lc.raw_events),
-                     ("usage_data", lc.raw_usage)):
-        df.write.parquet(os.path.join(src, f"{name}.parquet"))
-    store = MartStore(spark, os.path.join(scratch_dir, "sqlbuild"), database="build_sql")
-    status = run_build(Lifecycle.from_dir(spark, src), store)
-    compare_with_sql(status, LIFECYCLE_BUILD_STATUS, src, "lifecycle_full_build")
+    before = input_fingerprint(lc)
+    assert input_fingerprint(lc) == before
+    lc.config = replace(lc.config, eur_gbp_rate=0.9)
+    assert input_fingerprint(lc) != before

@@ -120,10 +120,9 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small):
     assert sorted(shuffled.fct_mrr_monthly.collect()) == base
 
 
-def test_bounded_numbering_matches_ordering(spark):
-    """Numbers within groups form 1..n in (created_at, id) order, nulls last, also when tie
-    blocks are split into salted sub-blocks (tiny `max_task_rows`)."""
-    from seatwise.operators.keyed import number_within_groups_bounded
+def test_sliced_numbering_matches_ordering(spark):
+    """Numbers within groups form 1..n in (created_at, id) order, nulls last, over all slices."""
+    from seatwise.operators.keyed import number_within_slices
 
     rnd = random.Random(5)
     rows = []
@@ -134,7 +133,7 @@ def test_bounded_numbering_matches_ordering(spark):
         rows.append((key, created, ident, i))
     rows += [("hot", 5, 5, 10_000 + i) for i in range(50)]
     df = spark.createDataFrame(rows, "k string, created int, ident int, tag int")
-    out = number_within_groups_bounded(df, ["k"], ["created", "ident"], "n", max_task_rows=3).collect()
+    out = number_within_slices(df, ["k"], F.floor(F.col("created") / 2), ["created", "ident"], "n").collect()
     assert len(out) == len(rows)
 
     def sort_key(r):
@@ -181,7 +180,7 @@ def test_named_operators(spark):
     assert sorted((r.k, r.events) for r in ta.collect()) == [(1, 3), (2, 1)]
 
     dup = spark.createDataFrame([(1, 2, 10), (1, 1, 11), (2, None, 12)], "k int, c int, id int")
-    flags = {r.id: (r.event_instance_number, r.is_probable_duplicate) for r in flag_duplicates(dup, ["k"], ["c"]).collect()}
+    flags = {r.id: (r.event_instance_number, r.is_probable_duplicate) for r in flag_duplicates(dup.withColumn("c", F.timestamp_seconds("c")), ["k"], ["c"]).collect()}
     assert flags == {11: (1, False), 10: (2, True), 12: (1, False)}
 
     ch = spark.createDataFrame([(1, dt.date(2024, 2, 10), 5.0, 1)],
