@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from seatwise.llm.storage import stored
 
 DIMENSIONS = ("source", "lang", "topic")
+#: Cells are few beside documents, so their tables are kept in few partitions.
+CELL_PARTITIONS = 8
 
 
 def text_form(text: Column) -> Column:
@@ -49,7 +51,7 @@ def raked_cells(
     cells: DataFrame, targets: dict[str, dict[str, float]], flatten: float, tolerance: float, most_rounds: int
 ) -> DataFrame:
     """Add `weight` to cells of DIMENSIONS and `tokens`, so that its sums meet the targets."""
-    wanted = {name: stored(_targets(cells, name, targets.get(name, {}), flatten), "mix-targets") for name in DIMENSIONS}
+    wanted = {name: stored(_targets(cells, name, targets.get(name, {}), flatten).coalesce(CELL_PARTITIONS), "mix-targets") for name in DIMENSIONS}
     weighted = cells.withColumn("weight", F.col("tokens").cast("double"))
     for _ in range(most_rounds):
         weighted = weighted.withColumn("before", F.col("weight"))
@@ -57,7 +59,7 @@ def raked_cells(
             sums = weighted.groupBy(name).agg(F.sum("weight").alias("sum"))
             factors = sums.join(wanted[name], name).select(name, (F.col("target") / F.greatest("sum", F.lit(1e-300))).alias("factor"))
             weighted = weighted.join(factors, name).withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
-        weighted = stored(weighted, "mix-cells")
+        weighted = stored(weighted.coalesce(CELL_PARTITIONS), "mix-cells")
         moved = weighted.agg(F.max(F.abs(F.col("weight") - F.col("before")) / F.greatest("weight", F.lit(1e-12)))).first()[0]
         weighted = weighted.drop("before")
         if moved is None or moved <= tolerance:
@@ -102,7 +104,7 @@ def mixing_weights(
     topic = F.col("topic").cast("string") if "topic" in docs.columns else text_form(F.coalesce(F.col("text"), F.lit("")))
     marked = docs.drop(*added).withColumns({"topic": topic, "n_tokens": token_estimate(F.col("text"))})
     keys = {name: F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("")) for name in DIMENSIONS}
-    cells = stored(marked.groupBy(*(key.alias(name) for name, key in keys.items())).agg(F.sum("n_tokens").alias("tokens")), "mix-tokens")
+    cells = stored(marked.groupBy(*(key.alias(name) for name, key in keys.items())).agg(F.sum("n_tokens").alias("tokens")).coalesce(CELL_PARTITIONS), "mix-tokens")
     given = {name: {f"={value}": share for value, share in shares.items()} for name, shares in (targets or {}).items()}
     raked = raked_cells(cells, given, flatten, tolerance, most_rounds)
     total = cells.agg(F.sum("tokens")).first()[0] or 1
