@@ -33,6 +33,8 @@ LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "
 FEATURES = ("words", "insults", "insult_rate", "addressed", "disguised", "learned", "learned_rate", "capitals", "exclamations", "symbols")
 #: Learned terms are word beginnings of these many bytes, so that inflected forms count together.
 PREFIXES = range(4, 10)
+#: By chance alone, about one term in e**10 seems to mark toxic texts this clearly.
+EVIDENCE = 10
 
 _BREAKS = np.isin(np.arange(256), [i for i in range(128) if not chr(i).isalnum() and chr(i) not in "@$"])
 _UPPER = np.isin(np.arange(256), np.arange(65, 91))
@@ -105,9 +107,10 @@ def text_features(docs: DataFrame, terms: np.ndarray, carry: list[str]) -> DataF
 def learn_terms(sample: DataFrame, most: int = 400) -> np.ndarray:
     """Hashes of the word beginnings that mark toxic documents of `sample` (text, toxic) best.
 
-    A term counts once for a document. It must occur in three toxic ones and be four times as
-    frequent there as in the others.
+    A term counts once for a text, however many copies the text has. It must be four times as
+    frequent in toxic texts as in the others, by more than chance brings about among so many terms.
     """
+    sample = sample.dropDuplicates(["text"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,7 +133,10 @@ def learn_terms(sample: DataFrame, most: int = 400) -> np.ndarray:
     bad, good = (sum(r["count"] for r in n if bool(r.toxic) == toxic) for toxic in (True, False))
     counts = sample.select("text", "toxic").mapInArrow(run, "term long, bad long, good long").groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     lift = (F.col("bad") + 0.5) / (bad + 1) / ((F.col("good") + 0.5) / (good + 1))
-    best = counts.where((F.col("bad") >= 3) & (lift >= 4)).orderBy((F.col("bad") * F.log(lift)).desc(), "term").limit(most)
+    n = F.col("bad") + F.col("good")
+    # Log-likelihood of the counts, over that of a term which favours neither kind.
+    evidence = F.col("bad") * F.log(F.col("bad") / n * (bad + good) / max(bad, 1)) + F.col("good") * F.log(F.greatest("good", F.lit(0.5)) / n * (bad + good) / max(good, 1))
+    best = counts.where((F.col("bad") >= 3) & (lift >= 4) & (evidence >= EVIDENCE)).orderBy(evidence.desc(), "term").limit(most)
     return np.sort(np.array([r.term for r in best.select("term").collect()], dtype=np.int64).view(np.uint64))
 
 
@@ -151,7 +157,7 @@ def _margins(features: DataFrame, trees: GBTClassificationModel) -> DataFrame:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, most_documents: int = 20_000) -> ToxicityModel:
     """Learn from the documents whose `labels.toxic` is known and for which `usable` holds.
 
-    The sample is bounded to `most_documents`, the first by a hash of doc_id. A third of it teaches
+    The sample is bounded to `most_documents`, the first by a hash of doc_id. Half of it teaches
     the terms and the calibration, the rest the trees. With labels of one kind only, every text
     gets that kind as its score; without labels, 0.
     """
@@ -160,7 +166,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, most_docume
     sample = stored(
         docs.select(F.col("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
         .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "text", F.col("toxic").cast("double").alias("toxic"), (F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(3)) == 0).alias("aside")),
+        .select("doc_id", "text", F.col("toxic").cast("double").alias("toxic"), (F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(2)) == 0).alias("aside")),
         "toxicity-sample",
     )
     kinds = {(r.toxic, r.aside) for r in sample.select("toxic", "aside").distinct().collect()}
