@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatwise.plans import quality, revenue, usage
+from seatwise.plans import followup, quality, revenue, usage
 from seatwise.plans.lifecycle import Lifecycle
 from seatwise.sources import readers
 
@@ -311,6 +311,40 @@ def customer_health_backfill(spark, source_dir):
     return backfill(_lc(spark, source_dir))
 
 
+# ---------------------------------------------------- follow-up of revenue at risk
+
+def net_revenue_retention_12m(spark, source_dir):
+    return followup.net_revenue_retention_12m(_lc(spark, source_dir))
+
+
+def trial_cohort_conversion(spark, source_dir):
+    return followup.trial_cohort_conversion(_lc(spark, source_dir))
+
+
+def churn_signal_backtest(spark, source_dir):
+    return followup.churn_signal_backtest(_lc(spark, source_dir))
+
+
+def seat_expansion_events(spark, source_dir):
+    return followup.seat_expansion_events(_lc(spark, source_dir))
+
+
+def dunning_effectiveness(spark, source_dir):
+    return followup.dunning_effectiveness(_lc(spark, source_dir))
+
+
+def payment_risk_accounts(spark, source_dir):
+    return followup.payment_risk_accounts(_lc(spark, source_dir))
+
+
+def recognised_revenue_monthly(spark, source_dir):
+    return followup.recognised_revenue_monthly(_lc(spark, source_dir))
+
+
+def mrr_reconciliation(spark, source_dir):
+    return followup.mrr_reconciliation(_lc(spark, source_dir))
+
+
 # ------------------------------------------------------------------- models
 
 def churn_propensity_model(spark, source_dir):

@@ -175,7 +175,11 @@ def payment_delay_days(lc: Lifecycle) -> DataFrame:
 
 
 def payment_failure_recovery(lc: Lifecycle) -> DataFrame:
-    """Next recovery or delinquent churn after each failed payment.
+    return failed_payments(lc).drop("billing_period", "plan_name")
+
+
+def failed_payments(lc: Lifecycle) -> DataFrame:
+    """Every failed payment with the next recovery or delinquent churn after it.
 
     Distinct failure times and the outcomes of a company are ordered together, latest first;
     each failure takes the smallest outcome seen before it in that order through a growing
@@ -184,7 +188,7 @@ def payment_failure_recovery(lc: Lifecycle) -> DataFrame:
     """
     e = lc.stg_subscription_events
     fails = e.where(F.col("event_type") == "payment_failed").select(
-        "subscription_event_id", "company_id", F.col("created_at").alias("failed_at")
+        "subscription_event_id", "company_id", F.col("created_at").alias("failed_at"), "billing_period", "plan_name"
     )
     fail_times = (
         fails.where(F.col("company_id").isNotNull() & F.col("failed_at").isNotNull())
@@ -221,6 +225,7 @@ def payment_failure_recovery(lc: Lifecycle) -> DataFrame:
         F.coalesce(o["type"], F.lit("open")).alias("outcome"),
         o["ts"].alias("outcome_at"),
         F.datediff(F.to_date(o["ts"]), F.to_date("failed_at")).cast("long").alias("days_to_outcome"),
+        "billing_period", "plan_name",
     )
 
 
