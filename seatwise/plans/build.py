@@ -22,11 +22,11 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.plans.lifecycle import MART_NAMES, VIEW_NAMES, Lifecycle
+from seatwise.plans.parts import read_if_stored
 from seatwise.plans.quality import ERROR, declared_checks, model_checks_frame
 
 # Models each model reads directly; the raw extracts are the roots.
@@ -67,12 +67,16 @@ def upstream(model: str) -> set[str]:
     return seen
 
 
-def publish_views(lc: Lifecycle) -> DataFrame:
-    """Register the nine staging and intermediate models as temporary views and return
-    (view_name, row_count) as the views read now."""
-    spark = lc.spark
+def register_views(lc: Lifecycle) -> None:
+    """Register the nine staging and intermediate models as temporary views."""
     for name in VIEW_NAMES:
         lc.model(name).createOrReplaceTempView(name)
+
+
+def publish_views(lc: Lifecycle) -> DataFrame:
+    """Register the views and return (view_name, row_count) as they read now."""
+    spark = lc.spark
+    register_views(lc)
     counts = [
         spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count")
         for name in VIEW_NAMES
@@ -94,16 +98,6 @@ def input_fingerprint(lc: Lifecycle) -> str:
     return "|".join(parts)
 
 
-def read_if_stored(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
-    """The Parquet table at `path`, or None if there is no such path; other failures are raised."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 class MartStore:
     """Mart tables over versioned folders, swapped atomically in the session catalog."""
 
@@ -188,11 +182,14 @@ class MartStore:
 
 
 def write_marts(lc: Lifecycle, store: MartStore) -> DataFrame:
-    """Write all eight marts, each replacing its previous table, and report what reads back."""
-    rows = []
+    """Write all eight marts, each replacing its previous table, and report what reads back.
+
+    Reports are computed from the dimension and facts stored before them."""
+    rows, tables = [], {}
     for mart in MART_NAMES:
-        n = store.write(mart, lc.model(mart))
-        rows.append((mart, n, len(store.read(mart).columns)))
+        n = store.write(mart, lc.reading(tables).model(mart))
+        tables[mart] = store.read(mart)
+        rows.append((mart, n, len(tables[mart].columns)))
     return lc.spark.createDataFrame(rows, "mart_name string, row_count bigint, column_count bigint")
 
 
@@ -213,11 +210,13 @@ def run_build(
 ) -> DataFrame:
     """Full build in dependency order; returns (mart_name, status, row_count).
 
+    Staging and intermediate models become views. Marts read the marts stored before them.
     With `resume`, marts logged as finished from the same input are kept (their checks are
     rerun on the stored table) instead of being rebuilt. `on_mart_written` is called after
     each mart is written, for progress reporting.
     """
     spark = lc.spark
+    register_views(lc)
     fingerprint = input_fingerprint(lc)
     done = store.finished(fingerprint) if resume else {}
     failed: set[str] = set()
@@ -243,7 +242,7 @@ def run_build(
             path, n = done[mart]
             store.restore(mart, path)
         else:
-            n = store.write(mart, lc.model(mart), fingerprint)
+            n = store.write(mart, lc.reading(tables).model(mart), fingerprint)
             if on_mart_written is not None:
                 on_mart_written(mart)
         tables[mart] = store.read(mart)

@@ -18,6 +18,7 @@ from seatwise.functions.text import lower_trim, title_case
 from seatwise.operators.keyed import latest_per_key
 from seatwise.plans.build import MartStore
 from seatwise.plans.lifecycle import Lifecycle
+from seatwise.plans.parts import PartTable
 from seatwise.sources.schemas import CUSTOMER_DATA
 
 
@@ -74,6 +75,25 @@ def customer_history_scd2(raw_customers: DataFrame) -> DataFrame:
     )
 
 
+class CustomerHistory:
+    """The stored history: every snapshot version seen so far, with the time it was valid.
+
+    Adding an extract closes the versions that it replaces; adding it again changes nothing."""
+
+    VERSIONS, HISTORY = "customer_versions", "customer_history"
+
+    def __init__(self, store: MartStore) -> None:
+        self.store = store
+
+    def add(self, extract: DataFrame) -> DataFrame:
+        versions = extract.select(*CUSTOMER_DATA.fieldNames())
+        if self.store.exists(self.VERSIONS):
+            versions = versions.unionByName(self.store.read(self.VERSIONS))
+        self.store.write(self.VERSIONS, versions.where(F.col("updated_at").isNotNull()).distinct())
+        self.store.write(self.HISTORY, customer_history_scd2(self.store.read(self.VERSIONS)))
+        return self.store.read(self.HISTORY)
+
+
 def backfill_month_ends(lc: Lifecycle) -> list:
     """The month ends of the configured spine (a bounded, data-independent list)."""
     import datetime as dt
@@ -96,3 +116,14 @@ def customer_health_backfill(lc: Lifecycle, month_ends=None) -> DataFrame:
     whose windows contain it (at most the spine length), so usage is read once.
     """
     return lc.customer_health_over(month_ends or backfill_month_ends(lc))
+
+
+def store_health_backfill(lc: Lifecycle, root: str, month_ends=None) -> DataFrame:
+    """Store the health report of each month end as its own part and return the whole table.
+
+    With `month_ends`, only those are computed and replaced."""
+    month_ends = month_ends or backfill_month_ends(lc)
+    reports = customer_health_backfill(lc, month_ends)
+    table = PartTable(lc.spark, root, "customer_health_by_month_end", reports.schema)
+    table.replace(reports, F.col("as_of_date").cast("string"), [str(day) for day in month_ends])
+    return table.read()

@@ -29,6 +29,7 @@ broadcast or sort-merge joins from runtime sizes and splits skewed partitions.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
@@ -87,6 +88,7 @@ class Lifecycle:
         self.raw_usage = usage
         self.raw_fx_rates = fx_rates
         self.config = config or LifecycleConfig()
+        self.usage_is_stored = False
 
     @classmethod
     def from_dir(cls, spark: SparkSession, source_dir: str, config: LifecycleConfig | None = None) -> "Lifecycle":
@@ -106,6 +108,25 @@ class Lifecycle:
             fx,
         )
 
+    def reading(self, stored: dict[str, DataFrame]) -> "Lifecycle":
+        """The same models, with those named in `stored` read from their tables, not computed.
+
+        The reports then take usage from a stored `fct_usage_events`, too."""
+        models = Lifecycle(
+            self.spark, self.raw_customers, self.raw_events, self.raw_usage, self.config, self.raw_fx_rates
+        )
+        for name, table in stored.items():
+            setattr(models, name, table)
+        if "fct_usage_events" in stored:
+            models.usage_is_stored = True
+            models.fct_usage_day_category = stored["fct_usage_events"].groupBy("company_id", "usage_date", "usage_category").agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.sum(F.col("credit_amount").cast(SUM_TYPE)).alias("credits"),
+                F.max("user_count_in_event").alias("peak_users"),
+                F.max("usage_at").alias("last_usage_at"),
+            )
+        return models
+
     # ------------------------------------------------------------------ staging
 
     @cached_property
@@ -256,6 +277,17 @@ class Lifecycle:
             "last_usage_at",
         )
 
+    def usage_days_between(self, first: dt.date, last: dt.date) -> DataFrame:
+        """`fct_usage_day_category` of some days. Duplicates share their time, so the scan reads these days only."""
+        if self.usage_is_stored:
+            return self.fct_usage_day_category.where(F.col("usage_date").between(first, last))
+        opening, closing = (dt.datetime.combine(day, dt.time()) for day in (first, last + dt.timedelta(days=1)))
+        usage = self.raw_usage.where(
+            (F.col("usage_datetime") >= F.lit(str(opening)).cast("timestamp_ntz"))
+            & (F.col("usage_datetime") < F.lit(str(closing)).cast("timestamp_ntz"))
+        )
+        return Lifecycle(self.spark, self.raw_customers, self.raw_events, usage, self.config).fct_usage_day_category
+
     @cached_property
     def int_trial_usage(self) -> DataFrame:
         cfg_zero = F.lit(0).cast(SUM_TYPE)
@@ -613,7 +645,7 @@ class Lifecycle:
         rows = [(name, int(cap)) for name, cap in self.config.plan_seat_caps]
         return self.spark.createDataFrame(rows, "current_plan_name string, plan_seat_cap bigint")
 
-    def _expansion_candidates(self, dates) -> DataFrame:
+    def _expansion_candidates(self, dates, usage_days: DataFrame | None = None) -> DataFrame:
         cfg = self.config
         c = self.dim_customers.where(
             F.col("subscription_status").isin(*cfg.live_statuses) & F.col("ever_converted")
@@ -628,7 +660,8 @@ class Lifecycle:
             self._dates_array(dates),
             lambda m: (F.col("usage_date") >= F.date_sub(m, span)) & (F.col("usage_date") <= m),
         )
-        d = self.fct_usage_day_category.select(
+        usage_days = self.fct_usage_day_category if usage_days is None else usage_days
+        d = usage_days.select(
             "company_id", "usage_date", "rows", "credits", "peak_users", F.explode(in_window).alias("as_of_date")
         )
         usage = d.groupBy("as_of_date", "company_id").agg(
@@ -671,7 +704,9 @@ class Lifecycle:
 
     @cached_property
     def rpt_expansion_candidates(self) -> DataFrame:
-        return self._expansion_candidates([self.config.as_of_date]).drop("as_of_date")
+        last = self.config.as_of_date
+        first = last - dt.timedelta(days=self.config.expansion_window_days - 1)
+        return self._expansion_candidates([last], self.usage_days_between(first, last)).drop("as_of_date")
 
     def customer_health_over(self, dates, statuses=None) -> DataFrame:
         """`rpt_customer_health` for each reporting date in `dates`, with an `as_of_date` column.

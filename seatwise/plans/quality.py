@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from seatwise.config import EVENT_TYPES, INDUSTRIES, PLAN_NAMES, SUBSCRIPTION_STATUSES, USAGE_CATEGORIES
 from seatwise.functions.text import lower_trim, title_case, upper_trim
 from seatwise.plans.lifecycle import Lifecycle
+from seatwise.plans.parts import PartTable
 
 ERROR = "error"
 WARN = "warn"
@@ -269,6 +270,10 @@ def quality_report(lc: Lifecycle, tables=None) -> DataFrame:
 # ------------------------------------------------------------------ quarantine
 
 
+# Equal rows are counted in slices of at most two to this power neighbouring input rows.
+SLICE_BITS = 17
+
+
 def _first_failed_rule(rules: list[tuple[str, Column]]) -> Column:
     expr = None
     for name, cond in rules:
@@ -276,25 +281,29 @@ def _first_failed_rule(rules: list[tuple[str, Column]]) -> Column:
     return expr
 
 
-def _repeat_flag(df: DataFrame) -> Column:
-    """True for the second and later copies of a row equal in every column."""
-    w = Window.partitionBy(*df.columns).orderBy(F.lit(1))
-    return F.row_number().over(w) > 1
-
-
 def _split_by_rules(df: DataFrame, customers: DataFrame, rules_before_repeat) -> DataFrame:
+    """Every row of `df` with the first rule it breaks; of equal rows, all but one are repeats.
+
+    Equal rows are counted, in slices of the input, and written out again by their counts. So a row
+    with any number of copies is reduced before the shuffle and no task holds all its copies.
+    """
     known = customers.where(F.col("company_id").isNotNull()).select("company_id").distinct().withColumn(
         "_known", F.lit(True)
     )
     cols = df.columns
-    flagged = df.withColumn("_repeat", _repeat_flag(df)).join(known, "company_id", "left")
+    piece = F.shiftright(F.monotonically_increasing_id(), SLICE_BITS)
+    counted = df.withColumn("_slice", piece).groupBy(*cols, "_slice").agg(F.count(F.lit(1)).alias("_copies"))
+    first_slice = F.row_number().over(Window.partitionBy(*cols).orderBy("_slice")) == 1
+    copies = counted.withColumn("_first", first_slice).join(known, "company_id", "left").withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))
+    )
     rules = [
         ("null_company", F.col("company_id").isNull()),
         ("unknown_company", F.col("_known").isNull()),
         *rules_before_repeat,
-        ("repeated_row", F.col("_repeat")),
+        ("repeated_row", ~F.col("_first") | (F.col("_copy") > 1)),
     ]
-    return flagged.select(*cols, _first_failed_rule(rules).alias("reason"))
+    return copies.select(*cols, _first_failed_rule(rules).alias("reason"))
 
 
 def usage_validation(lc: Lifecycle) -> DataFrame:
@@ -317,6 +326,36 @@ def event_validation(lc: Lifecycle) -> DataFrame:
     ])
 
 
+class ValidatedRows:
+    """Validated rows of one extract, stored as two tables in one write: clean and quarantined."""
+
+    def __init__(self, validated: DataFrame, root: str, name: str) -> None:
+        self.table = PartTable(validated.sparkSession, root, name, validated.schema)
+        part = F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")
+        self.table.replace(validated, part, ["clean", "quarantined"])
+
+    def clean(self) -> DataFrame:
+        return self.table.read(["clean"]).drop("reason")
+
+    def quarantined(self) -> DataFrame:
+        return self.table.read(["quarantined"])
+
+    def reasons(self) -> DataFrame:
+        """Quarantined rows by reason."""
+        return self.quarantined().groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+class FailedChecks(RuntimeError):
+    """Data checks of error severity failed."""
+
+
+def enforce(report: DataFrame) -> None:
+    """Fail with the names of the error-level checks in `report` that didn't pass; warnings pass."""
+    failed = report.where((F.col("severity") == ERROR) & ~F.col("passed")).collect()
+    if failed:
+        raise FailedChecks(", ".join(f"{r.model}.{r.column_name} {r.check_type} ({r.failures})" for r in failed))
+
+
 def usage_quarantine(lc: Lifecycle) -> DataFrame:
     return usage_validation(lc).where(F.col("reason").isNotNull())
 
