@@ -1,9 +1,10 @@
-"""Licence notices in documents, found by a trained paragraph classifier.
+"""Licence notices in documents, confirmed by a trained classifier.
 
-Sparse logistic regression over hashed words and word pairs tells licence families from ordinary
-paragraphs (lines). It learns from known notices, written in several ways, and from paragraphs of
-the corpus itself as the unknown class. A second sample of such paragraphs sets how sure a
-prediction must be. A prediction counts once the paragraph also agrees with a notice of its family.
+A notice is a passage that holds most words of a known one, close together and in one sentence. It may
+be wrapped over several lines or stand inside a longer one; version numbers don't count. Sparse
+logistic regression over hashed words and word pairs then tells notices from ordinary text. It learns
+from known notices, written in several ways, and from lines of the corpus itself as the unknown class.
+A second sample of such lines sets how sure a prediction must be.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.llm.words import ASCII_LOWER, NEWLINE, Texts, mix, owners, span_hashes, texts_of
+from seatwise.llm.words import ASCII_LOWER, NEWLINE, SPACE, Texts, mix, owners, span_hashes, texts_of
 
 #: Notices by which works are commonly placed under each family of licences.
 NOTICES = {
@@ -26,117 +27,222 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
         "This project is released under the Apache 2.0 license.",
+        "Licensed under Apache-2.0.",
+        "SPDX-License-Identifier: Apache-2.0",
     ],
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "Use of this source code is governed by a BSD-style license.",
         "Released under the BSD 3-Clause License.",
+        "Licensed under BSD.",
+        "SPDX-License-Identifier: BSD",
     ],
     "CC-BY": [
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY 4.0.",
         "Text is available under the CC BY 3.0 licence.",
+        "SPDX-License-Identifier: CC-BY-4.0",
     ],
     "CC-BY-NC": [
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "Licensed under CC BY-NC 4.0.",
         "Text is available under the CC BY-NC 3.0 licence.",
+        "SPDX-License-Identifier: CC-BY-NC-4.0",
     ],
     "CC-BY-SA": [
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "Licensed under CC BY-SA 4.0.",
         "Text is available under the CC BY-SA 3.0 licence.",
+        "SPDX-License-Identifier: CC-BY-SA-4.0",
     ],
     "CC0": [
         "To the extent possible under law, the author has waived all copyright and related rights to this work.",
         "Released under CC0 1.0.",
         "This work is dedicated to the public domain.",
+        "SPDX-License-Identifier: CC0-1.0",
     ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
         "Released under the GPL version 2 or later.",
+        "Released under the GPL.",
+        "Licensed under GPL.",
+        "Licensed under GPLv2.",
+        "Licensed under GPLv3.",
+        "SPDX-License-Identifier: GPL-3.0",
     ],
     "LGPL": [
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
         "Released under the LGPL version 3.",
+        "Licensed under LGPL.",
+        "Licensed under LGPLv2.1.",
+        "Licensed under LGPLv3.",
+        "SPDX-License-Identifier: LGPL-2.1",
     ],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
         "This project is licensed under the terms of the MIT license.",
+        "Licensed under MIT.",
+        "SPDX-License-Identifier: MIT",
     ],
     "MPL": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
         "Released under the MPL 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
     ],
 }
+#: Words that name a licence. A passage must hold all those that a notice has.
+NAMES = {
+    "Apache": "apache",
+    "BSD": "bsd",
+    "CC-BY": "cc by creative commons attribution",
+    "CC-BY-NC": "cc by nc creative commons attribution noncommercial",
+    "CC-BY-SA": "cc by sa creative commons attribution sharealike",
+    "CC0": "cc0",
+    "GPL": "gnu general gpl gplv2 gplv3",
+    "LGPL": "gnu lesser general lgpl lgplv2 lgplv3",
+    "MIT": "mit",
+    "MPL": "mozilla mpl",
+}
 CELLS = 1 << 14
-#: The part of a notice's words that a paragraph must hold.
+#: The part of a notice's words that a passage must hold.
 AGREEMENT = 0.75
+#: How many times as long as the notice a passage may be.
+STRETCH = 2
 _BREAKS = np.isin(np.arange(256), [i for i in range(128) if not chr(i).isalnum()])
+_DIGITS = np.isin(np.arange(256), list(b"0123456789"))
+_STOPS = np.isin(np.arange(256), list(b".!?"))
 
 
 @dataclass(frozen=True)
 class LicenceModel:
-    #: CELLS x families and one value per family; the unknown class comes last.
+    #: CELLS x classes and one value per class: the families and, last, the unknown class.
     weights: np.ndarray
     bias: np.ndarray
     threshold: float
 
 
-def _paragraphs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and texts of the lines that hold a word; hashes of all words, and each line's first."""
-    lines, line_ends, line_bounds = texts.spans(NEWLINE)
+@dataclass(frozen=True)
+class _Notice:
+    family: str
+    words: np.ndarray
+    names: np.ndarray
+    #: The most words that a passage may have.
+    reach: int
+
+
+def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and starts of the words that don't begin with a digit, and each text's first."""
     starts, ends, _ = texts.spans(_BREAKS)
-    first = np.searchsorted(starts, lines)
-    full = np.searchsorted(starts, line_ends) > first
+    named = ~_DIGITS[texts.buf[starts]]
+    starts, ends = starts[named], ends[named]
     hashes = span_hashes(texts.buf, starts, ends, ASCII_LOWER)
-    return lines[full], line_ends[full], owners(line_bounds)[full], hashes, np.append(first[full], len(hashes))
+    for british, american in _SPELLINGS:
+        hashes[hashes == british] = american
+    return hashes, starts, np.searchsorted(starts, texts.offsets)
 
 
-def _cells(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed features of each line, its words and pairs of words, and each line's first."""
-    pairs = mix(hashes[:-1] * np.uint64(3) + hashes[1:]) if len(hashes) else hashes
-    inner = np.ones(len(pairs), dtype=bool)
-    inner[bounds[1:-1] - 1] = False
-    owner = owners(bounds)
-    cells = np.empty(2 * len(hashes), dtype=np.int64)
-    cells[0::2] = hashes % np.uint64(CELLS)
-    # A line's last word stands for the pair that it lacks.
-    cells[1::2] = cells[0::2]
-    cells[1:-1:2][inner] = pairs[inner] % np.uint64(CELLS)
-    return cells, 2 * np.searchsorted(owner, np.arange(len(bounds)))
+def _hashes(text: str) -> np.ndarray:
+    return _words(next(texts_of(pa.array([text]))))[0]
 
 
-def _known_share(cells: np.ndarray, bounds: np.ndarray, model: LicenceModel) -> tuple[np.ndarray, np.ndarray]:
-    """The likeliest licence family of each line and its probability."""
-    sums = np.add.reduceat(model.weights[cells], bounds[:-1], axis=0) if len(cells) else np.zeros((0, len(model.bias)))
-    scores = sums / np.sqrt(np.maximum(np.diff(bounds), 1))[:, None] + model.bias
-    scores = np.exp(scores - scores.max(axis=1, keepdims=True, initial=-1e9))
-    scores /= scores.sum(axis=1, keepdims=True)
-    return scores[:, :-1].argmax(axis=1), scores[:, :-1].max(axis=1)
+_SPELLINGS: list[tuple] = []
+_SPELLINGS += [tuple(_hashes(pair)) for pair in ("licence license", "licenced licensed")]
 
 
-def _featurised(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    group = next(texts_of(pa.array(["\n".join(lines)]), 1 << 40))
-    *_, hashes, bounds = _paragraphs(group)
-    return _cells(hashes, bounds)
+def _known_notices() -> Iterator[_Notice]:
+    versions = _hashes("version v")
+    for family, notices in NOTICES.items():
+        for notice in notices:
+            words = _hashes(notice)
+            words = words[~np.isin(words, versions)]
+            yield _Notice(family, np.unique(words), np.intersect1d(words, _hashes(NAMES[family])), STRETCH * len(words))
 
 
-def _words(text: str) -> set[str]:
-    return set("".join(c if c.isalnum() else " " for c in text.lower()).split())
+#: Those with more names come first: they are the more precise ones.
+_NOTICES = sorted(_known_notices(), key=lambda notice: -len(notice.names))
+_VOCABULARY = np.unique(np.concatenate([notice.words for notice in _NOTICES]))
 
 
-_NOTICE_WORDS = {family: [_words(notice) for notice in notices] for family, notices in NOTICES.items()}
+def _sentences(texts: Texts, starts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each word, the index of the first word of its sentence. Lines without a word end one, too."""
+    buf = texts.buf
+    stops = np.zeros(len(buf) + 1, dtype=np.int64)
+    np.cumsum(_STOPS[buf[:-1]] & SPACE[buf[1:]], out=stops[1:-1])
+    lines = np.cumsum(NEWLINE[buf])
+    first = np.zeros(len(starts), dtype=bool)
+    first[bounds[:-1][bounds[:-1] < len(starts)]] = True
+    first[1:] |= (np.diff(stops[starts]) > 0) | (np.diff(lines[starts]) > 1)
+    return np.maximum.accumulate(np.where(first, np.arange(len(starts)), 0))
 
 
-def agrees(line: str, family: str) -> bool:
-    """Whether a line holds most words of one of the family's notices."""
-    words = _words(line)
-    return any(len(words & notice) >= AGREEMENT * len(notice) for notice in _NOTICE_WORDS[family])
+def _passages(texts: Texts, hashes: np.ndarray, starts: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, str]]:
+    """First word, end and family of the passages that agree with a notice.
+
+    Where several notices claim the same name of a licence, or the same words if they have no name,
+    the one with the most names counts, then the one with the most words found.
+    """
+    if not len(hashes):
+        return []
+    at = np.flatnonzero(_VOCABULARY[np.minimum(np.searchsorted(_VOCABULARY, hashes), len(_VOCABULARY) - 1)] == hashes)
+    words, sentence = hashes[at], _sentences(texts, starts, bounds)[at]
+    order = np.argsort(words, kind="stable")
+    before = np.full(len(at), -1)
+    again = words[order[1:]] == words[order[:-1]]
+    before[order[1:][again]] = at[order[:-1][again]]
+    present = set(np.unique(words).tolist())
+    found = []
+    for notice in _NOTICES:
+        if not present.issuperset(notice.names.tolist()) or len(present.intersection(notice.words.tolist())) < AGREEMENT * len(notice.words):
+            continue
+        own = np.flatnonzero(np.isin(words, notice.words))
+        where, name = at[own], np.isin(words[own], notice.names)
+        # A word counts for the passages in which it is the first of its kind, by where they start.
+        low = np.searchsorted(where, np.maximum(np.maximum(before[own], where - notice.reach) + 1, sentence[own]))
+
+        def held(counted: np.ndarray, low: np.ndarray = low) -> np.ndarray:
+            size = len(low) + 1
+            return np.cumsum(np.bincount(low[counted], minlength=size) - np.bincount(np.flatnonzero(counted) + 1, minlength=size))[:-1]
+
+        total = held(np.ones(len(own), dtype=bool))
+        for i in np.flatnonzero((total >= AGREEMENT * len(notice.words)) & (held(name) == len(notice.names))):
+            inside = i + np.flatnonzero(low[i : i + notice.reach] <= i)
+            claimed = where[inside[name[inside]]] if len(notice.names) else where[inside]
+            found.append((-len(notice.names), -total[i], where[inside[-1]] - where[i], where[i], notice.family, claimed))
+    taken = np.zeros(len(hashes), dtype=bool)
+    chosen = []
+    for _, _, size, first, family, claimed in sorted(found, key=lambda passage: passage[:5]):
+        if not taken[claimed].any():
+            taken[claimed] = True
+            chosen.append((int(first), int(first + size) + 1, family))
+    return chosen
+
+
+def _cells(hashes: np.ndarray) -> np.ndarray:
+    """The hashed features of a passage: its words and pairs of words."""
+    pairs = mix(hashes[:-1] * np.uint64(3) + hashes[1:])
+    return (np.concatenate([hashes, pairs]) % np.uint64(CELLS)).astype(np.int64)
+
+
+def _known_share(hashes: np.ndarray, model: LicenceModel) -> float:
+    """The probability that a passage is a notice of any family."""
+    cells = _cells(hashes)
+    scores = model.weights[cells].sum(axis=0) / np.sqrt(max(len(cells), 1)) + model.bias
+    scores = np.exp(scores - scores.max())
+    return float(scores[:-1].sum() / scores.sum())
+
+
+def _ordinary(lines: list[str]) -> list[np.ndarray]:
+    """The words of those lines that have any and agree with no notice."""
+    found = []
+    for texts in texts_of(pa.array(lines, pa.string())):
+        hashes, starts, bounds = _words(texts)
+        noted = set(np.searchsorted(bounds, [first for first, _, _ in _passages(texts, hashes, starts, bounds)], side="right") - 1)
+        found += [hashes[a:b] for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a and i not in noted]
+    return found
 
 
 def fit_licences(docs: DataFrame, most_documents: int = 3000) -> LicenceModel:
@@ -148,57 +254,54 @@ def fit_licences(docs: DataFrame, most_documents: int = 3000) -> LicenceModel:
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[A-Za-z0-9]"))
     nth = F.pmod(F.xxhash64("doc_id", F.lit(9)), F.greatest(F.size(lines), F.lit(1))) + 1
     one = docs.join(F.broadcast(ids), "doc_id").select(F.substring(F.try_element_at(lines, nth.cast("int")), 1, 2000).alias("line"))
-    other = sorted(r.line for r in one.where("line IS NOT NULL").collect())
+    other = _ordinary(sorted(r.line for r in one.where("line IS NOT NULL").collect()))
     families = list(NOTICES)
-    other = [line for line in other if not any(agrees(line, family) for family in families)]
     train, checked = other[::2], other[1::2]
-    examples = [(i, form) for i, family in enumerate(families) for notice in NOTICES[family] for form in _forms(notice)]
-    examples += [(len(families), line) for line in train or ["none"]]
-    cells, bounds = _featurised([line for _, line in examples])
+    examples = [(i, _hashes(form)) for i, family in enumerate(families) for notice in NOTICES[family] for form in _forms(notice)]
+    examples += [(len(families), line) for line in train or [_hashes("none")]]
     rows = []
-    for (label, _), a, b in zip(examples, bounds[:-1], bounds[1:], strict=True):
-        found, counts = np.unique(cells[a:b], return_counts=True)
-        rows.append((float(label), 1.0 if label == len(families) else 10.0, Vectors.sparse(CELLS, found.tolist(), (counts / np.sqrt(b - a)).tolist())))
+    for label, words in examples:
+        cells = _cells(words)
+        found, counts = np.unique(cells, return_counts=True)
+        rows.append((float(label), 1.0 if label == len(families) else 10.0, Vectors.sparse(CELLS, found.tolist(), (counts / np.sqrt(len(cells))).tolist())))
     data = docs.sparkSession.createDataFrame(rows, ["label", "weight", "features"]).coalesce(1)
     fitted = LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-5, maxIter=60, standardization=False).fit(data)
     model = LicenceModel(fitted.coefficientMatrix.toArray().T.astype(np.float32), fitted.interceptVector.toArray(), 0.5)
     if checked:
-        _, share = _known_share(*_featurised(checked), model)
+        share = [_known_share(words, model) for words in checked]
         model = LicenceModel(model.weights, model.bias, float(max(0.5, np.quantile(share, 0.999))))
     return model
 
 
 def _forms(notice: str) -> Iterator[str]:
-    """A notice and its variants: spelling of "licence", and words before or after it."""
+    """A notice and its variants, with words before or after it."""
     yield notice
-    yield notice.replace("icense", "icence")
     yield f"Copyright the authors. {notice}"
     yield f"{notice} See the file for details."
 
 
 def document_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
-    """Per document: doc_id, licences (families found, sorted), notices (their lines) and score.
+    """Per document: doc_id, licences (families found, sorted), notices (how many) and score.
 
     The score is the highest probability among the notices, 0 without one. Null and empty texts have
     no notice. Repeated rows each get a result. Columns other than doc_id and text are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    families = list(NOTICES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
             for texts in texts_of(batch.column(1), 1 << 20):
-                starts, ends, owner, hashes, bounds = _paragraphs(texts)
-                best, share = _known_share(*_cells(hashes, bounds), model)
+                hashes, starts, bounds = _words(texts)
+                owner = owners(bounds)
                 found: list[set] = [set() for _ in range(len(texts))]
                 count, score = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts))
-                for i in np.flatnonzero(share >= model.threshold):
-                    family = families[best[i]]
-                    if agrees(texts.buf[starts[i] : ends[i]].tobytes().decode(), family):
-                        found[owner[i]].add(family)
-                        count[owner[i]] += 1
-                        score[owner[i]] = max(score[owner[i]], share[i])
+                for first, end, family in _passages(texts, hashes, starts, bounds):
+                    share = _known_share(hashes[first:end], model)
+                    if share >= model.threshold:
+                        found[owner[first]].add(family)
+                        count[owner[first]] += 1
+                        score[owner[first]] = max(score[owner[first]], share)
                 names = pa.array([sorted(x) for x in found], pa.list_(pa.string()))
                 ids = batch.column(0).slice(texts.first, len(texts))
                 yield pa.RecordBatch.from_arrays([ids, names, pa.array(count), pa.array(score)], names=["doc_id", "licences", "notices", "score"])

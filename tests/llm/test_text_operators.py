@@ -195,6 +195,22 @@ def test_licence_notices(spark, docs):
     assert licences.document_licences(docs, model).where("notices > 0").isEmpty()
 
 
+def test_licence_notices_in_any_layout(spark, docs):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction"
+    bsd = "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are met:"
+    gpl = " * This {} is free software: you can redistribute it and/or modify\n * it under the terms of the GNU {}General Public License as published by\n * the Free Software Foundation, either version 3 of the License"
+    # Licence texts stand among made-up prose and code.
+    cases = {
+        mit: ["MIT"], bsd: ["BSD"], gpl.format("program", ""): ["GPL"], gpl.format("library", "Lesser "): ["LGPL"],
+        "Released under the GPL version 3.": ["GPL"], "SPDX-License-Identifier: MIT": ["MIT"], "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+        "We wrote it for fun, and it is released under\nthe MIT\nlicence, so enjoy it": ["MIT"], "Licensed under CC\nBY-NC 4.0.\nMit und.": ["CC-BY-NC"],
+        "Released under the Artistic License.": [], "Arbeit mit Software under the\n\nLicense": [],
+    }
+    rows = [(i, f"import os\nx = 1\n{text}\nand some more words") for i, text in enumerate(cases)]
+    found = licences.document_licences(spark.createDataFrame(rows, "doc_id long, text string"), licences.fit_licences(docs)).collect()
+    assert {r.doc_id: (r.licences, r.notices) for r in found} == {i: (names, len(names)) for i, names in enumerate(cases.values())}
+
+
 def test_empty_tables(spark, docs):
     empty = docs.limit(0)
     assert near_duplicates.near_duplicates(empty).isEmpty()
