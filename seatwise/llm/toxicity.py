@@ -154,31 +154,47 @@ def _margins(features: DataFrame, trees: GBTClassificationModel) -> DataFrame:
     return trees.transform(assembled).withColumn("margin", vector_to_array("rawPrediction")[1])
 
 
+def _chosen(known: DataFrame, most: int) -> DataFrame:
+    """At most `most` rows of `known` (doc_id, toxic), with `weight` and `aside`, true for about half of each kind."""
+    sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    rows = []
+    for toxic, size in sorted(sizes.items()):
+        others = sum(sizes.values()) - size
+        room = min(size, max(most // 2, most - others))
+        first = known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(room)
+        found = first.select("doc_id", (F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(2)) == 0).alias("aside")).collect()
+        # Of a few documents, all may fall into one half by their hashes.
+        uneven = len({r.aside for r in found}) == 1
+        rows += [(r.doc_id, toxic, size / room, i % 2 == 0 if uneven else r.aside) for i, r in enumerate(found)]
+    return known.sparkSession.createDataFrame(rows, f"doc_id {dict(known.dtypes)['doc_id']}, toxic double, weight double, aside boolean")
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, most_documents: int = 20_000) -> ToxicityModel:
     """Learn from the documents whose `labels.toxic` is known and for which `usable` holds.
 
-    The sample is bounded to `most_documents`, the first by a hash of doc_id. Half of it teaches
-    the terms and the calibration, the rest the trees. With labels of one kind only, every text
-    gets that kind as its score; without labels, 0.
+    The sample is bounded to `most_documents`, the first of each kind by a hash of doc_id. Rare kinds
+    are taken whole, up to half of the sample, and weights restore the true shares. Half of each
+    kind teaches the terms and the calibration, the rest the trees. If a kind has fewer than two
+    documents, every text gets the commoner kind as its score; without labels, 0.
     """
     known = labels.where(usable & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents)
+    chosen = _chosen(known.withColumn("toxic", F.col("toxic").cast("double")), most_documents)
     sample = stored(
         docs.select(F.col("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
         .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "text", F.col("toxic").cast("double").alias("toxic"), (F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(2)) == 0).alias("aside")),
+        .select("doc_id", "text", "toxic", "weight", "aside"),
         "toxicity-sample",
     )
-    kinds = {(r.toxic, r.aside) for r in sample.select("toxic", "aside").distinct().collect()}
+    kinds = sample.groupBy("toxic", "aside").agg(F.sum("weight").alias("documents")).collect()
     if len(kinds) < 4:
-        seen = {toxic for toxic, _ in kinds}
-        return ToxicityModel(np.zeros(0, np.uint64), None, None, seen.pop() if len(seen) == 1 else 0.0)
+        share = sum(r.toxic * r.documents for r in kinds) / (sum(r.documents for r in kinds) or 1.0)
+        return ToxicityModel(np.zeros(0, np.uint64), None, None, float(share > 0.5))
     terms = learn_terms(sample.where("aside"))
-    rows = stored(text_features(sample, terms, ["toxic", "aside"]), "toxicity-features")
+    rows = stored(text_features(sample, terms, ["toxic", "weight", "aside"]), "toxicity-features")
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.where("NOT aside"))
-    trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=4, stepSize=0.3, seed=11, maxMemoryInMB=64).fit(assembled)
-    margins = _margins(rows.where("aside"), trees).select("margin", "toxic")
-    calibration = IsotonicRegression(featuresCol="margin", labelCol="toxic").fit(margins)
+    trees = GBTClassifier(labelCol="toxic", weightCol="weight", maxIter=20, maxDepth=4, stepSize=0.3, seed=11, maxMemoryInMB=64).fit(assembled)
+    margins = _margins(rows.where("aside"), trees).select("margin", "toxic", "weight")
+    calibration = IsotonicRegression(featuresCol="margin", labelCol="toxic", weightCol="weight").fit(margins)
     return ToxicityModel(terms, trees, calibration)
 
 

@@ -178,6 +178,15 @@ def test_mixing_meets_targets(spark):
     assert mixed.where("probability < 0 OR probability > 1 OR kept IS NULL").isEmpty()
 
 
+def test_toxicity_learns_from_rare_labels(spark):
+    # Made-up insults in 6 of 600 texts; the sample holds 60.
+    rows = [(i, f"you stupid worthless idiot number {i}" if i % 100 == 0 else f"a calm note on gardens number {i}", int(i % 100 == 0)) for i in range(600)]
+    given = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(given.select("doc_id", "text"), given.select("doc_id", "toxic"), F.lit(True), most_documents=60)
+    found = toxicity.toxicity_scores(given, model).where("predicted = 1").collect()
+    assert {r.doc_id for r in found} == set(range(0, 600, 100))
+
+
 def test_held_out_accuracy(spark, sf_mid):
     given = spark.read.parquet(os.path.join(sf_mid, "documents.parquet"))
     labels = spark.read.parquet(os.path.join(sf_mid, "labels.parquet"))
