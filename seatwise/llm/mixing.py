@@ -47,18 +47,29 @@ def _targets(cells: DataFrame, name: str, wanted: dict[str, float], flatten: flo
     return sums.select(name, share.alias("target"))
 
 
-def raked_cells(
-    cells: DataFrame, targets: dict[str, dict[str, float]], flatten: float, tolerance: float, most_rounds: int
-) -> DataFrame:
-    """Add `weight` to cells of DIMENSIONS and `tokens`, so that its sums meet the targets."""
-    wanted = {name: stored(_targets(cells, name, targets.get(name, {}), flatten).coalesce(CELL_PARTITIONS), "mix-targets") for name in DIMENSIONS}
-    weighted = cells.withColumn("weight", F.col("tokens").cast("double"))
+def _reachable(cells: DataFrame, name: str, wanted: DataFrame, keep: float) -> DataFrame:
+    """The targets of a dimension, none above what its tokens can give to a sample of a share `keep`.
+
+    What a value can't give is divided among the others in proportion to their targets.
+    """
+    sums = cells.groupBy(name).agg(F.sum("tokens").alias("tokens")).join(wanted, name)
+    groups = stored(sums.withColumn("mix_weight", F.col("target") / F.col("tokens")).coalesce(CELL_PARTITIONS), "mix-groups")
+    given = F.col("tokens") * F.least(F.lit(1.0), F.col("mix_weight") * _scale(groups, keep))
+    total = groups.agg(F.sum(given)).first()[0] or 1.0
+    return groups.select(name, (given / F.lit(total)).alias("target"))
+
+
+def raked_cells(weighted: DataFrame, wanted: dict[str, DataFrame], tolerance: float, most_rounds: int, most: Column | None = None) -> DataFrame:
+    """Scale `weight` of cells of DIMENSIONS so that its sums meet the targets, with no weight above `most`."""
+    scaled = F.col("weight") * F.col("factor")
+    if most is not None:
+        scaled = F.least(scaled, most)
     for _ in range(most_rounds):
         weighted = weighted.withColumn("before", F.col("weight"))
         for name in DIMENSIONS:
             sums = weighted.groupBy(name).agg(F.sum("weight").alias("sum"))
             factors = sums.join(wanted[name], name).select(name, (F.col("target") / F.greatest("sum", F.lit(1e-300))).alias("factor"))
-            weighted = weighted.join(factors, name).withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
+            weighted = weighted.join(factors, name).withColumn("weight", scaled).drop("factor")
         weighted = stored(weighted.coalesce(CELL_PARTITIONS), "mix-cells")
         moved = weighted.agg(F.max(F.abs(F.col("weight") - F.col("before")) / F.greatest("weight", F.lit(1e-12)))).first()[0]
         weighted = weighted.drop("before")
@@ -69,8 +80,8 @@ def raked_cells(
 
 def _scale(factors: DataFrame, keep: float) -> float:
     """The scale under which probabilities of at most 1 keep a share `keep` of all tokens."""
-    ends = factors.agg(F.min("mix_weight"), F.max("mix_weight"), F.sum("tokens")).first()
-    if ends[2] is None:
+    ends = factors.agg(F.min(F.when(F.col("mix_weight") > 0, F.col("mix_weight"))), F.max("mix_weight"), F.sum("tokens")).first()
+    if ends[0] is None:
         return 1.0
     low, high = keep / ends[1], 1 / ends[0]
     for _ in range(2):  # each pass narrows the range 32-fold
@@ -94,8 +105,9 @@ def mixing_weights(
     """Add topic, n_tokens, mix_weight, probability and kept to every document.
 
     `mix_weight` is the factor by which the document's cell should grow or shrink; the probability
-    is proportional to it, calibrated so that about a share `keep` of all tokens stays; a cell that
-    would need more than it has gives all. `kept` draws by a hash of doc_id, so a rerun keeps the
+    lets about a share `keep` of all tokens stay. A source, language or topic with fewer tokens than
+    its target asks for gives all, and the others make up for it, so that the sample still meets
+    every target that can be met. `kept` draws by a hash of doc_id, so a rerun keeps the
     same documents. Null sources, languages and topics are a value of their own. A
     `topic` column is used if there is one, else the text's form. Rows that repeat a doc_id are kept
     or dropped together. Columns of `docs` with the names of the added ones are replaced.
@@ -106,15 +118,20 @@ def mixing_weights(
     keys = {name: F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("")) for name in DIMENSIONS}
     cells = stored(marked.groupBy(*(key.alias(name) for name, key in keys.items())).agg(F.sum("n_tokens").alias("tokens")).coalesce(CELL_PARTITIONS), "mix-tokens")
     given = {name: {f"={value}": share for value, share in shares.items()} for name, shares in (targets or {}).items()}
-    raked = raked_cells(cells, given, flatten, tolerance, most_rounds)
+    wanted = {name: stored(_targets(cells, name, given.get(name, {}), flatten).coalesce(CELL_PARTITIONS), "mix-targets") for name in DIMENSIONS}
+    raked = raked_cells(cells.withColumn("weight", F.col("tokens").cast("double")), wanted, tolerance, most_rounds)
     total = cells.agg(F.sum("tokens")).first()[0] or 1
-    factors = raked.select(*(F.col(name).alias(f"_{name}") for name in DIMENSIONS), "tokens", (F.col("weight") * F.lit(total) / F.col("tokens")).alias("mix_weight"))
-    scale = _scale(factors, keep)
+    # The sample is raked on its own: no cell can give more tokens than it has.
+    reachable = {name: stored(_reachable(cells, name, wanted[name], keep).coalesce(CELL_PARTITIONS), "mix-targets") for name in DIMENSIONS}
+    has = F.col("tokens") / F.lit(keep * total)
+    drawn = raked_cells(raked.withColumn("mix_weight", F.col("weight") * F.lit(total) / F.col("tokens")), reachable, tolerance, most_rounds, has)
+    chances = drawn.withColumn("chance", F.col("weight") / has)
+    scale = _scale(chances.select("tokens", F.col("chance").alias("mix_weight")), keep)
+    factors = chances.select(*(F.col(name).alias(f"_{name}") for name in DIMENSIONS), "mix_weight", F.least(F.lit(1.0), F.col("chance") * F.lit(scale)).alias("probability"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
     same_cell = [keys[name] == F.col(f"_{name}") for name in DIMENSIONS]
     return (
         marked.join(factors, same_cell, "left")
-        .drop("tokens", *(f"_{name}" for name in DIMENSIONS))
-        .withColumn("probability", F.least(F.lit(1.0), F.col("mix_weight") * F.lit(scale)))
+        .drop(*(f"_{name}" for name in DIMENSIONS))
         .withColumn("kept", draw < F.col("probability"))
     )

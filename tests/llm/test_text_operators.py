@@ -178,6 +178,18 @@ def test_mixing_meets_targets(spark):
     assert mixed.where("probability < 0 OR probability > 1 OR kept IS NULL").isEmpty()
 
 
+def test_mixed_sample_meets_targets_beside_a_group_that_is_too_small(spark):
+    rows = [(i, "word " * 40, "fr" if i % 10 < 4 else "en", "s", "table" if i % 10 == 0 else "prose") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, topic string")
+    mixed = mixing.mixing_weights(docs, targets={"topic": {"table": 0.3}, "lang": {"fr": 0.5}})
+    drawn = F.sum(F.col("n_tokens") * F.col("probability"))
+    tokens = {(r.lang, r.topic): r.t for r in mixed.groupBy("lang", "topic").agg(drawn.alias("t")).collect()}
+    total = sum(tokens.values())
+    assert total / (400 * 50) == pytest.approx(0.7, abs=0.01)
+    assert tokens["fr", "table"] / total == pytest.approx(0.1 / 0.7, abs=0.01)
+    assert tokens["en", "prose"] / total == pytest.approx(0.5, abs=0.02)
+
+
 def test_toxicity_learns_from_rare_labels(spark):
     # Made-up insults in 6 of 600 texts; the sample holds 60.
     rows = [(i, f"you stupid worthless idiot number {i}" if i % 100 == 0 else f"a calm note on gardens number {i}", int(i % 100 == 0)) for i in range(600)]
