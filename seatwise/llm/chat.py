@@ -50,16 +50,21 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role.replace(chr(0), "]")), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
+def _with_tree_keys(messages: DataFrame) -> DataFrame:
+    """Put tree_id into a struct: joins match structs that hold a null, but no bare nulls."""
+    return messages.withColumn("tree_id", F.struct("tree_id"))
+
+
 def branch_messages(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The messages on the best `branches` root-to-leaf paths of each tree.
 
     `messages` has tree_id, message_id (unique in its tree), parent_id and score. A message whose
-    parent is null or missing is a root. Returns tree_id, leaf_id, message_id, distance (replies
+    parent is null or missing is a root. Messages with a null tree_id form a tree of their own. Returns tree_id, leaf_id, message_id, distance (replies
     between the message and the leaf) and branch_score, the mean score with nulls as 0. Equal
     scores go to the longer branch, then the smaller leaf_id. Raises ValueError if parents form a
     cycle.
     """
-    nodes = stored(messages.select("tree_id", "message_id", "parent_id", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")), "messages")
+    nodes = stored(_with_tree_keys(messages).select("tree_id", "message_id", "parent_id", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")), "messages")
     parents = nodes.where("parent_id IS NOT NULL").select("tree_id", F.col("parent_id").alias("message_id")).distinct()
     leaves = nodes.join(parents, ["tree_id", "message_id"], "left_anti")
     known = nodes.select("tree_id", F.col("message_id").alias("parent_id"))
@@ -78,7 +83,7 @@ def branch_messages(messages: DataFrame, branches: int = 1) -> DataFrame:
     scores = found.join(nodes.select("tree_id", "message_id", "score"), ["tree_id", "message_id"]).groupBy("tree_id", "leaf_id").agg(F.avg("score").alias("branch_score"), F.count("*").alias("n"))
     rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("branch_score"), F.desc("n"), "leaf_id"))
     best = scores.withColumn("rank", rank).where(F.col("rank") <= branches).select("tree_id", "leaf_id", "branch_score")
-    return found.join(best, ["tree_id", "leaf_id"])
+    return found.join(best, ["tree_id", "leaf_id"]).withColumn("tree_id", F.col("tree_id.tree_id"))
 
 
 def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -87,12 +92,13 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     Takes the columns of `branch_messages` and role and text, null ones as empty. Returns tree_id,
     leaf_id, branch_score, formatted and loss_spans. Other columns are ignored.
     """
-    said = messages.select("tree_id", "message_id", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    said = _with_tree_keys(messages).select("tree_id", "message_id", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     turns = (
-        branch_messages(messages, branches)
+        _with_tree_keys(branch_messages(messages, branches))
         .join(said, ["tree_id", "message_id"])
         .groupBy("tree_id", "leaf_id", "branch_score")
         .agg(F.sort_array(F.collect_list(F.struct((-F.col("distance")).alias("at"), "role", "text"))).alias("turns"))
+        .withColumn("tree_id", F.col("tree_id.tree_id"))
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

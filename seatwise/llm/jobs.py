@@ -60,8 +60,8 @@ def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Each conversation, its rows in order of `turn`, as one formatted text.
 
-    Rows with equal turns are ordered by role and text; a null turn comes first. Returns conv_id,
-    formatted and loss_spans.
+    Rows with equal turns are ordered by role and text; a null turn comes first. Rows with a null
+    conv_id form one conversation. Returns conv_id, formatted and loss_spans.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     messages = conversations.withColumn("message_id", F.row_number().over(order)).select(
@@ -91,7 +91,8 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
                 digests = [hashlib.sha256(x.encode()).hexdigest() for x in (said, learnt)]
                 rows.append((conv_id, len(turns), digests[0], len(learnt), digests[1], len(text)))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], names=list(names))
+                ids, *sums = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *map(pa.array, sums)], names=list(names))
 
     schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     return formatted.select(F.col("conv_id").cast("long"), "formatted", "loss_spans").mapInArrow(run, schema)

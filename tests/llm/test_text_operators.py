@@ -159,6 +159,14 @@ def test_chat_branches_and_round_trip(spark):
         chat.branch_messages(cycle.withColumn("score", F.lit(0.0)))
 
 
+def test_messages_without_a_tree_id_form_a_conversation(spark):
+    # Made-up chat turns.
+    rows = [(None, 0, "user", "hello"), (None, 1, "assistant", "hi"), (7, 0, "user", "bye")]
+    made = jobs.formatted_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert {r.conv_id: chat.parse_turns(r.formatted) for r in made.collect()} == {None: [("user", "hello"), ("assistant", "hi")], 7: [("user", "bye")]}
+    assert {(r.conv_id, r.n_turns) for r in jobs.conversation_digests(made).collect()} == {(None, 2), (7, 1)}
+
+
 def test_fingerprints_follow_edits(docs):
     made = docs.withColumn("edited", F.concat(F.expr("substring(text, 1, length(text) - 40)"), F.lit("zz yy xx")))
     found = fingerprints.with_fingerprints(made, {"text": "a", "edited": "b"})
