@@ -1,6 +1,6 @@
 """One function of (spark, source_dir) per text job, with production parameters.
 
-`source_dir` holds the Parquet tables `documents`, `labels` and `conversations`.
+`source_dir` holds the Parquet tables `documents`, `labels`, `benchmark` and `conversations`.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seatwise.llm import chat, language, licences, mixing, near_duplicates, packing, quality, repeated_lines, toxicity
+from seatwise.llm import chat, filter_audit, language, licences, line_quality, mixing, near_duplicates
+from seatwise.llm import packing, quality, repeated_lines, search, toxicity
 from seatwise.llm.storage import stored
 
 
@@ -112,3 +113,21 @@ def licence_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     """The licence families that every document names."""
     docs = _table(spark, source_dir, "documents")
     return licences.document_licences(docs, licences.fit_licences(docs))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality of every document, from its lines; fold 0 of 5 is held out from training."""
+    docs = _table(spark, source_dir, "documents")
+    model = line_quality.fit_line_quality(docs, _table(spark, source_dir, "labels"), _fold(5) != 0)
+    scored = line_quality.line_quality_scores(docs, model)
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five filters remove from each source in all 120 orders, alone and together."""
+    return filter_audit.audit_filters(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 documents that resemble each benchmark item most."""
+    return search.ranked_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
