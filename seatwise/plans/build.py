@@ -1,7 +1,7 @@
 """Building and publishing the lifecycle model.
 
 * `publish_views` registers the nine staging and intermediate models as temporary views.
-  A view is a lazy plan, so every read recomputes it from the current raw input.
+  Over a folder of extracts, every read computes them from the files that lie there then.
 * `MartStore` keeps each mart as a catalog table over versioned Parquet folders under a
   shared root. A new version is written to a fresh folder and the table is then pointed at
   it in one catalog operation, so readers see either the previous complete version or the
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from seatwise.plans.lifecycle import MART_NAMES, VIEW_NAMES, Lifecycle
 from seatwise.plans.parts import read_if_stored
 from seatwise.plans.quality import ERROR, declared_checks, model_checks_frame
+from seatwise.plans.views import register_live_views
 
 # Models each model reads directly; the raw extracts are the roots.
 MODEL_INPUTS: dict[str, tuple[str, ...]] = {
@@ -68,7 +69,12 @@ def upstream(model: str) -> set[str]:
 
 
 def register_views(lc: Lifecycle) -> None:
-    """Register the nine staging and intermediate models as temporary views."""
+    """Register the nine staging and intermediate models as temporary views.
+
+    Models of extracts that came from no folder are views of their DataFrames."""
+    if lc.source_dir:
+        register_live_views(lc.spark, lc.source_dir, lc.config)
+        return
     for name in VIEW_NAMES:
         lc.model(name).createOrReplaceTempView(name)
 

@@ -89,6 +89,8 @@ class Lifecycle:
         self.raw_fx_rates = fx_rates
         self.config = config or LifecycleConfig()
         self.usage_is_stored = False
+        #: The folder that the extracts were read from, if they came from one.
+        self.source_dir: str | None = None
 
     @classmethod
     def from_dir(cls, spark: SparkSession, source_dir: str, config: LifecycleConfig | None = None) -> "Lifecycle":
@@ -99,7 +101,7 @@ class Lifecycle:
         except AnalysisException:
             # The exchange-rate extract is optional; only the dated-FX revenue needs it.
             fx = None
-        return cls(
+        models = cls(
             spark,
             scan_customers(spark, source_dir),
             scan_subscription_events(spark, source_dir),
@@ -107,6 +109,8 @@ class Lifecycle:
             config,
             fx,
         )
+        models.source_dir = source_dir
+        return models
 
     def reading(self, stored: dict[str, DataFrame]) -> "Lifecycle":
         """The same models, with those named in `stored` read from their tables, not computed.

@@ -13,8 +13,7 @@ Values are returned as they are: no trimming, case change or null conversion.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -25,14 +24,21 @@ class SchemaMismatchError(ValueError):
     """The extract does not carry the declared columns and types."""
 
 
-def source_path(source_dir: str, name: str) -> str:
-    """Location of extract `name` in a folder of extracts (`<name>.parquet` or `<name>.csv`)."""
-    base = source_dir.rstrip("/")
-    parquet = f"{base}/{name}.parquet"
-    csv = f"{base}/{name}.csv"
-    if "://" not in base and not os.path.exists(parquet) and os.path.exists(csv):
-        return csv
-    return parquet
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finds anything at `path`, in whatever file system it names."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
+def source_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Location of extract `name` in a folder of extracts: `<name>.csv` if that alone exists, else `<name>.parquet`."""
+    parquet, csv = (f"{source_dir.rstrip('/')}/{name}.{kind}" for kind in ("parquet", "csv"))
+    return csv if not _exists(spark, parquet) and _exists(spark, csv) else parquet
 
 
 def _check_parquet_schema(found: StructType, declared: StructType, path: str) -> None:
@@ -65,16 +71,16 @@ def read_source(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def scan_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_source(spark, source_path(source_dir, "customer_data"), SOURCE_SCHEMAS["customer_data"])
+    return read_source(spark, source_path(spark, source_dir, "customer_data"), SOURCE_SCHEMAS["customer_data"])
 
 
 def scan_subscription_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_source(spark, source_path(source_dir, "subscription_events"), SOURCE_SCHEMAS["subscription_events"])
+    return read_source(spark, source_path(spark, source_dir, "subscription_events"), SOURCE_SCHEMAS["subscription_events"])
 
 
 def scan_usage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_source(spark, source_path(source_dir, "usage_data"), SOURCE_SCHEMAS["usage_data"])
+    return read_source(spark, source_path(spark, source_dir, "usage_data"), SOURCE_SCHEMAS["usage_data"])
 
 
 def scan_fx_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_source(spark, source_path(source_dir, "fx_rates"), SOURCE_SCHEMAS["fx_rates"])
+    return read_source(spark, source_path(spark, source_dir, "fx_rates"), SOURCE_SCHEMAS["fx_rates"])
