@@ -369,3 +369,9 @@ def usage_forecast(spark, source_dir):
     from seatwise.plans import models
 
     return models.usage_forecast(_lc(spark, source_dir))
+
+
+def trial_conversion_model(spark, source_dir):
+    from seatwise.plans import trials
+
+    return trials.trial_conversion_model(_lc(spark, source_dir))
