@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatwise.plans import followup, quality, revenue, usage
+from seatwise.plans import followup, patterns, quality, revenue, usage
 from seatwise.plans.lifecycle import Lifecycle
 from seatwise.sources import readers
 
@@ -124,6 +124,10 @@ def churn_survival_curve(spark, source_dir):
     return revenue.churn_survival_curve(_lc(spark, source_dir))
 
 
+def churn_cumulative_incidence(spark, source_dir):
+    return revenue.churn_cumulative_incidence(_lc(spark, source_dir))
+
+
 def payment_delay_days(spark, source_dir):
     return revenue.payment_delay_days(_lc(spark, source_dir))
 
@@ -375,3 +379,17 @@ def trial_conversion_model(spark, source_dir):
     from seatwise.plans import trials
 
     return trials.trial_conversion_model(_lc(spark, source_dir))
+
+
+# ----------------------------------------------------------------- patterns
+
+def usage_level_changes(spark, source_dir):
+    return patterns.usage_level_changes(_lc(spark, source_dir))
+
+
+def usage_near_duplicates(spark, source_dir):
+    return patterns.usage_near_duplicates(_lc(spark, source_dir))
+
+
+def paths_to_churn_or_upgrade(spark, source_dir):
+    return patterns.paths_to_churn_or_upgrade(_lc(spark, source_dir))

@@ -129,17 +129,39 @@ def mrr_monthly_dated_fx(lc: Lifecycle) -> DataFrame:
     return monthly_mrr_report(lc.spark, winners, cfg.spine_start, cfg.spine_end)
 
 
-def churn_survival_curve(lc: Lifecycle) -> DataFrame:
+def _churn_subjects(lc: Lifecycle) -> DataFrame:
+    """Converted companies: t, the months until they churned or were last seen; event, whether they churned; churn_type."""
     cfg = lc.config
     conv = lc.int_conversions.where(F.col("company_id").isNotNull() & F.col("first_paid_date").isNotNull())
-    churn = lc.int_churns.where(F.col("company_id").isNotNull()).select("company_id", "churn_date")
+    churn = lc.int_churns.where(F.col("company_id").isNotNull()).select("company_id", "churn_date", "churn_type")
     s = conv.select("company_id", "first_paid_date").join(churn, "company_id", "left")
     churned = F.col("churn_date").isNotNull() & (F.col("churn_date") >= F.col("first_paid_date"))
     dpm = F.lit(cfg.days_per_month)
     t = F.when(churned, F.floor(F.datediff("churn_date", "first_paid_date") / dpm)).otherwise(
         F.greatest(F.floor(F.datediff(F.lit(cfg.as_of_date), "first_paid_date") / dpm), F.lit(0))
     )
-    subjects = s.select(t.cast("int").alias("t"), churned.alias("event"))
+    return s.select(t.cast("int").alias("t"), churned.alias("event"), "churn_type")
+
+
+def churn_cumulative_incidence(lc: Lifecycle) -> DataFrame:
+    """The share of converted companies lost to each kind of churn by each month since conversion.
+
+    The kinds compete: a company lost to one can't be lost to the other any more, which isn't the
+    same as being seen no longer. So each month's losses count by the share still there before it.
+    """
+    curve = churn_survival_curve(lc)
+    by_month = Window.orderBy("month")
+    curve = curve.select("month", "at_risk", F.lag("survival", 1, 1.0).over(by_month).alias("before"))
+    kinds = F.explode(F.array(*map(F.lit, lc.config.churn_event_types))).alias("churn_type")
+    lost = _churn_subjects(lc).where("event").groupBy(F.col("t").alias("month"), "churn_type").agg(F.count("*").alias("churned"))
+    rows = curve.select("*", kinds).join(lost, ["month", "churn_type"], "left").fillna(0, ["churned"])
+    share = F.when(F.col("at_risk") > 0, F.col("before") * F.col("churned") / F.col("at_risk")).otherwise(0.0)
+    so_far = Window.partitionBy("churn_type").orderBy("month")
+    return rows.select("month", "churn_type", "at_risk", "churned", F.sum(share).over(so_far).alias("cumulative_incidence"))
+
+
+def churn_survival_curve(lc: Lifecycle) -> DataFrame:
+    subjects = _churn_subjects(lc)
     ends = subjects.groupBy("t").agg(
         F.count(F.when(F.col("event"), 1)).alias("churned"),
         F.count(F.when(~F.col("event"), 1)).alias("censored"),

@@ -10,7 +10,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatwise.plans import history, quality, refresh
+from seatwise.plans import history, quality, refresh, summaries
 from seatwise.plans.build import MartStore
 from seatwise.plans.lifecycle import Lifecycle
 
@@ -107,3 +107,20 @@ def account_report_refresh(spark: SparkSession, source_dir: str, root: str | Non
     store = _store(spark, source_dir, root)
     refresh.store_layers(lc, store)
     return refresh.refresh_reports(store, lc.config.as_of_date, lc.config)
+
+
+def active_companies_by_range(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store a sketch of each date's active companies and estimate the trailing ranges from them alone."""
+    store = _store(spark, source_dir, root)
+    store.write("active_company_sketches", summaries.active_company_sketches(Lifecycle.from_dir(spark, source_dir)))
+    sketches = store.read("active_company_sketches")
+    return summaries.active_companies(sketches, summaries.trailing_ranges(sketches))
+
+
+def load_drift_report(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store summaries of all monthly loads and compare each load with the one before from them alone."""
+    store = _store(spark, source_dir, root)
+    names = ("load_text_values", "load_number_sketches")
+    for name, table in zip(names, summaries.load_summaries(Lifecycle.from_dir(spark, source_dir)), strict=True):
+        store.write(name, table)
+    return summaries.load_drift(*map(store.read, names))
