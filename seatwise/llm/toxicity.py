@@ -67,8 +67,8 @@ def _features(texts: Texts, terms: np.ndarray) -> np.ndarray:
     insult = _among(words, _INSULTS)
     disguised = _among(span_hashes(texts.buf, starts, ends, _UNMASKED), _INSULTS) & ~insult
     near = np.zeros(len(words) + 6, dtype=bool)
-    for at in np.flatnonzero(_among(words, _SECOND_PERSON)):
-        near[at : at + 7] = True  # three words to either side, shifted by three
+    spoken_to = np.flatnonzero(_among(words, _SECOND_PERSON))
+    near[(spoken_to[:, None] + np.arange(7)).ravel()] = True  # three words to either side, shifted by three
     learned = np.zeros(len(words), dtype=bool)
     for size in PREFIXES if len(terms) else ():
         long = np.flatnonzero(ends - starts >= size)
@@ -89,19 +89,17 @@ def _features(texts: Texts, terms: np.ndarray) -> np.ndarray:
 def text_features(docs: DataFrame, terms: np.ndarray, carry: list[str]) -> DataFrame:
     """The columns named in `carry` and one double column for each of FEATURES.
 
-    A null text counts as empty.
+    A null text counts as empty. Only the texts go to Python, once; what is carried stays with Spark.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in texts_of(batch.column(0)):
-                carried = [column.slice(texts.first, len(texts)) for column in batch.columns[1:]]
-                values = np.ascontiguousarray(_features(texts, terms).T)
-                yield pa.RecordBatch.from_arrays([*carried, *map(pa.array, values)], names=[*carry, *FEATURES])
+    @F.arrow_udf("array<double>")
+    def features(column: pa.Array) -> pa.Array:
+        values = [_features(texts, terms) for texts in texts_of(column)]
+        flat = np.concatenate(values).ravel() if values else np.zeros(0)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(column) + 1) * len(FEATURES), pa.int32()), pa.array(flat))
 
-    rows = docs.select(F.col("text").cast("string").alias("_text"), *carry)
-    made = rows.select(*carry, *(F.lit(0.0).alias(name) for name in FEATURES))
-    return rows.mapInArrow(run, made.schema)
+    made = docs.select(*carry, features(F.col("text").cast("string")).alias("_features"))
+    return made.select(*carry, *(F.col("_features")[i].alias(name) for i, name in enumerate(FEATURES)))
 
 
 def learn_terms(sample: DataFrame, most: int = 400) -> np.ndarray:
