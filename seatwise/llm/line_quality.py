@@ -221,7 +221,7 @@ def fit_line_quality(docs: DataFrame, labels: DataFrame, usable: Column, most_do
                 lists = [pa.array([part.tobytes() for part in np.split(values, lines.bounds[1:-1])], pa.binary()) for values in (lines.features, lines.lengths)]
                 yield pa.RecordBatch.from_arrays([*(c.slice(texts.first, len(texts)) for c in batch.columns[1:]), pa.array(sizes), *lists], names=["doc_id", "good", "weight", "n", "features", "lengths"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text").dropDuplicates(["doc_id"]).join(F.broadcast(chosen), "doc_id").select(F.col("text").cast("string"), "doc_id", "good", "weight")
+    rows = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).select(F.col("text").cast("string"), "doc_id", "good", "weight")
     found = stored(rows.mapInArrow(run, "doc_id long, good int, weight double, n long, features binary, lengths binary"), "line-features")
     order = [F.xxhash64("doc_id", F.lit(7)), F.col("doc_id")]
     taken, room = [], most_lines
