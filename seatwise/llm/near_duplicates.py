@@ -6,10 +6,12 @@ Equal registers are likelier the more alike two sets are, so documents that shar
 registers are candidates. A pair's registers then give a maximum-likelihood estimate of its
 similarity, and what may reach the threshold is confirmed on the full sets.
 
-Large groups of copies stay cheap. Documents with equal sets count as one. Documents with too many
+Documents with equal sets count as one, so groups of exact copies stay cheap. Documents with too many
 shingles that no candidate shares can't have a link and drop out. In each band the others are
 compared with one leader first, the document with the fewest such shingles. Documents that this
-leaves in different components are then joined on their rarest shingles alone.
+leaves in different components are then joined on their rarest shingles alone. That join also meets
+pairs of one component before it drops them, so its work grows with the square of a group of near
+copies of which some are left apart.
 """
 
 from __future__ import annotations
