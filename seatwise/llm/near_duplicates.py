@@ -9,9 +9,9 @@ similarity, and what may reach the threshold is confirmed on the full sets.
 Documents with equal sets count as one, so groups of exact copies stay cheap. Documents with too many
 shingles that no candidate shares can't have a link and drop out. In each band the others are
 compared with one leader first, the document with the fewest such shingles. Documents that this
-leaves in different components are then joined on their rarest shingles alone. That join also meets
-pairs of one component before it drops them, so its work grows with the square of a group of near
-copies of which some are left apart.
+leaves in different components are then joined on their rarest shingles alone, and never with the
+rest of a large component that they belong to. Its work grows with a component times the documents
+outside it that resemble it closely without having been linked.
 """
 
 from __future__ import annotations
@@ -162,18 +162,30 @@ def _pairs_apart(placed: DataFrame, texts: DataFrame, percent: int) -> DataFrame
     `placed` has doc_id, n and component. Two sets of n and m shingles that share k of them also
     share one of the n - k + 1 rarest of the first and the m - k + 1 rarest of the second, if both
     are sorted alike. So edited passages, not the text that a large group has in common, decide
-    which documents meet.
+    which documents meet. A shingle's place thus limits the size of the sets, `reach`, that its
+    document can meet there.
+
+    A pair has a document outside the component that holds a shingle most often. Only those are
+    joined with the others, so a large component is never joined with itself.
     """
     each = _shingles(texts.join(placed.select("doc_id"), "doc_id"))
     counts = each.groupBy("shingle").agg(F.count("*").alias("documents"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("documents", "shingle"))
     ranked = each.join(counts, "shingle").withColumn("place", place).where("documents > 1").join(placed, "doc_id")
-    ranked = stored(ranked.where(100 * (F.col("place") - 1) <= (100 - percent) * F.col("n")).drop("documents"), "rare-shingles")
-    other = ranked.select("shingle", *(F.col(name).alias(f"o_{name}") for name in ("doc_id", "n", "component", "place")))
-    shared = F.ceil(F.lit(percent) * (F.col("n") + F.col("o_n")) / (100 + percent) - 1e-9)
-    near = (F.col("place") <= F.col("n") - shared + 1) & (F.col("o_place") <= F.col("o_n") - shared + 1)
-    apart = (F.col("doc_id") < F.col("o_doc_id")) & (F.col("component") != F.col("o_component"))
-    return ranked.join(other, "shingle").where(apart & near).select(F.col("doc_id").alias("a"), F.col("o_doc_id").alias("b")).distinct()
+    reach = F.floor(F.lit(100 + percent) * (F.col("n") - F.col("place") + 1) / percent + 1e-9) - F.col("n")
+    ranked = ranked.where(100 * (F.col("place") - 1) <= (100 - percent) * F.col("n")).withColumn("reach", reach)
+    ranked = stored(ranked.drop("documents", "place"), "rare-shingles")
+
+    smallest = ranked.groupBy("shingle").agg(F.min("n").alias("smallest"))
+    within = ranked.join(smallest, "shingle").where("reach >= smallest").drop("smallest")
+    held = within.groupBy("shingle", "component").agg(F.count("*").alias("documents"))
+    most = held.groupBy("shingle").agg(F.max(F.struct("documents", "component")).alias("most"), F.count("*").alias("components"))
+    most = most.where("components > 1").select("shingle", F.col("most.component").alias("largest"))
+    meeting = stored(within.join(most, "shingle"), "meeting-shingles")
+    other = meeting.select("shingle", *(F.col(name).alias(f"o_{name}") for name in ("doc_id", "n", "component", "reach")))
+    near = (F.col("o_n") <= F.col("reach")) & (F.col("n") <= F.col("o_reach"))
+    found = meeting.where("component <> largest").join(other, "shingle").where(near & (F.col("component") != F.col("o_component")))
+    return found.select(F.least("doc_id", "o_doc_id").alias("a"), F.greatest("doc_id", "o_doc_id").alias("b")).distinct()
 
 
 def _can_link(n: Column, own: Column, other_n: Column, other_own: Column, percent: int) -> Column:

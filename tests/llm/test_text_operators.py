@@ -54,24 +54,48 @@ def _words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def test_near_duplicates_match_all_pairs(docs, corpus):
+def _linked(corpus: list[tuple], percent: int = 85) -> dict:
+    """n_shingles, component_id and kept of each document, from comparing all pairs."""
     sets = {}
     for doc_id, text, *_ in corpus:
         words = _words("".join(c.lower() if c.isascii() else c for c in text or ""))
         sets[doc_id] = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
-    label = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                both = len(sets[a] & sets[b])
-                if both and 100 * both >= 85 * len(sets[a] | sets[b]):
-                    label[a] = label[b] = min(label[a], label[b])
-        if all(label[label[i]] == label[i] for i in label):
-            break
+    near = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    label, before = {i: i for i in sets}, None
+    while label != before:
+        before = dict(label)
+        for a, b in near:
+            label[a] = label[b] = min(label[a], label[b])
+    return {i: (len(sets[i]), label[i], label[i] == i) for i in sets}
+
+
+def test_near_duplicates_match_all_pairs(docs, corpus):
     found = near_duplicates.near_duplicates(docs).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {
-        i: (len(sets[i]), label[i], label[i] == i) for i in sets
-    }
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == _linked(corpus)
+
+
+def test_large_group_of_near_copies_is_not_joined_with_itself(spark, monkeypatch):
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(900)}" for _ in range(150)]
+    rows = []
+    for i in range(240):
+        words = list(base)
+        for _ in range(5 if i % 12 == 0 else rng.randrange(3)):
+            at = rng.randrange(len(words))
+            words[at : at + 1] = [f"x{rng.randrange(60)}"] * rng.randrange(3)
+        rows.append((i, " ".join(words)))
+    tables = {}
+
+    def watched(df, name, store=near_duplicates.stored):
+        tables[name] = store(df, name)
+        return tables[name]
+
+    monkeypatch.setattr(near_duplicates, "stored", watched)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == _linked(rows)
+    outside = tables["meeting-shingles"].where("component <> largest").groupBy("shingle").count()
+    met = tables["meeting-shingles"].join(outside, "shingle").agg(F.sum("count")).first()[0] or 0
+    assert met < 20 * len(rows)
 
 
 def test_repeated_lines_match_all_runs(docs, corpus):
