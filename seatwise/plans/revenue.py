@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.numeric import SUM_TYPE, exact_sum, round_half_away, safe_divide
+from seatwise.functions.text import upper_trim
 from seatwise.operators.asof import daily_rates
 from seatwise.operators.monthly_state import monthly_mrr_report, monthly_winners
 from seatwise.operators.spine import month_spine, months_between_dates
@@ -107,7 +108,7 @@ def mrr_monthly_dated_fx(lc: Lifecycle) -> DataFrame:
         raise ValueError("mrr_monthly_dated_fx needs the fx_rates extract")
     rates = daily_rates(lc.raw_fx_rates, cfg.spine_end)
     # Every currency with a rate at any time: before its first rate there is no amount in GBP.
-    known = lc.raw_fx_rates.select("currency").distinct().withColumn("_known", F.lit(True))
+    known = lc.raw_fx_rates.select(upper_trim("currency").alias("currency")).distinct().withColumn("_known", F.lit(True))
     ch = lc.mrr_changes
     is_churn = F.col("event_type").isin(*cfg.churn_event_types)
     # Daily rates span the calendar between the first rate and the spine end: bounded by
