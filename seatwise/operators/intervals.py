@@ -1,8 +1,8 @@
 """Interval and as-of joins on an equality key.
 
-All three have an equality key (the company), so Spark plans them as ordinary equi-joins
-(broadcast or sort-merge, chosen at run time) with the range as a residual condition; no
-nested-loop join is involved.
+All have an equality key (the company), so Spark plans them as ordinary equi-joins (broadcast
+or sort-merge, chosen at run time) with the range as a residual condition; no nested-loop join
+is involved.
 """
 
 from __future__ import annotations
@@ -10,26 +10,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Days in a slot of time, and the slots there are before they repeat.
+SLOT_DAYS = 32
+SLOTS = 128
 
-def interval_join(
-    periods: DataFrame,
-    events: DataFrame,
-    key: str,
-    start: str,
-    end: str,
-    at: str,
-    closed: str = "both",
-) -> DataFrame:
-    """Left join of `periods` to the `events` of the same non-null `key` whose `at` lies in
-    [start, end] ('both'), [start, end) ('left') or (start, end] ('right'). Periods without a
-    matching event are kept once with null event columns; null bounds match nothing.
-
-    `events` columns other than the key keep their names; the event key is dropped."""
-    ek = f"__event_{key}"
-    ev = events.withColumnRenamed(key, ek)
-    lo = F.col(at) >= F.col(start) if closed in ("both", "left") else F.col(at) > F.col(start)
-    hi = F.col(at) <= F.col(end) if closed in ("both", "right") else F.col(at) < F.col(end)
-    return periods.join(ev, (F.col(key) == F.col(ek)) & lo & hi, "left").drop(ek)
+
+def _slot(day: str) -> Column:
+    return F.floor(F.unix_date(F.col(day)) / SLOT_DAYS)
+
+
+def interval_join(periods: DataFrame, events: DataFrame, key: str, start: str, end: str, at: str) -> DataFrame:
+    """Every period with each event of the same key whose day `at` lies in [start, end].
+
+    Both sides are cut into slots of time and joined on key and slot. So one company's events
+    spread over tasks, and a short period meets only the events around it. Slots repeat after 11
+    years, which bounds the copies of a period; each event still meets a period in one slot only.
+
+    Meant to be aggregated: where no event lies in a period's slot, a row with null event columns
+    stands in, so every period is kept, also one with a null key, a null bound or its end before
+    its start. The event key is dropped; other columns keep their names.
+    """
+    first, last = _slot(start), _slot(end)
+    crossed = F.transform(F.sequence(first, F.least(last, first + (SLOTS - 1))), lambda slot: F.pmod(slot, F.lit(SLOTS)))
+    cut = periods.withColumn("_slot", F.explode_outer(F.when(first <= last, crossed)))
+    placed = events.withColumnRenamed(key, "_event_key").withColumn("_event_slot", F.pmod(_slot(at), F.lit(SLOTS)))
+    same = (F.col(key) == F.col("_event_key")) & (F.col("_slot") == F.col("_event_slot"))
+    return cut.join(placed, same & F.col(at).between(F.col(start), F.col(end)), "left").drop("_slot", "_event_key", "_event_slot")
 
 
 def last_event_before(anchors: DataFrame, events: DataFrame, key: str, anchor: str, at: str, name: str) -> DataFrame:

@@ -42,7 +42,7 @@ from seatwise.functions.dates import midnight_after, month_boundaries_between
 from seatwise.functions.numeric import SUM_TYPE, round_half_away, safe_divide
 from seatwise.functions.text import blank_to_null, lower_trim, title_case, upper_trim
 from seatwise.functions.money import normalise_currency
-from seatwise.operators.intervals import last_event_before
+from seatwise.operators.intervals import interval_join, last_event_before
 from seatwise.operators.keyed import first_per_key, flag_duplicates
 from seatwise.operators.monthly_state import (
     company_month_panel, monthly_mrr_report, monthly_winners,
@@ -299,16 +299,14 @@ class Lifecycle:
             "company_id",
             F.to_date("trial_started_at").alias("start_day"),
             "trial_end_date",
+            F.date_add("trial_end_date", 1).alias("closing_day"),
         )
         d = self.usage_day_category.where(F.col("company_id").isNotNull()).select(
-            F.col("company_id").alias("usage_company_id"),
-            "usage_date", "usage_category", "rows", "credits", "midnight_rows", "midnight_credits",
+            "company_id", "usage_date", "usage_category", "rows", "credits", "midnight_rows", "midnight_credits"
         )
-        in_days = (F.col("usage_date") >= F.col("start_day")) & (F.col("usage_date") <= F.col("trial_end_date"))
-        at_close = (F.col("usage_date") == F.date_add("trial_end_date", 1)) & (
-            F.col("usage_date") >= F.col("start_day")
-        )
-        j = t.join(d, on=[F.col("company_id") == F.col("usage_company_id"), in_days | at_close], how="left")
+        j = interval_join(t, d, "company_id", "start_day", "closing_day", "usage_date")
+        in_days = F.col("usage_date") <= F.col("trial_end_date")
+        at_close = F.col("usage_date") == F.col("closing_day")
         ev = F.when(in_days, F.col("rows")).when(at_close, F.col("midnight_rows"))
         cr = F.when(in_days, F.col("credits")).when(at_close, F.col("midnight_credits"))
         touched = F.when(in_days | (at_close & (F.col("midnight_rows") > 0)), F.col("usage_category"))
@@ -525,10 +523,9 @@ class Lifecycle:
             "company_id", F.to_date("trial_started_at").alias("start_day"), "trial_end_date"
         )
         d = self.fct_usage_day_category.where(F.col("company_id").isNotNull()).select(
-            F.col("company_id").alias("usage_company_id"), "usage_date", "usage_category", "rows", "credits"
+            "company_id", "usage_date", "usage_category", "rows", "credits"
         )
-        in_window = (F.col("usage_date") >= F.col("start_day")) & (F.col("usage_date") <= F.col("trial_end_date"))
-        j = t.join(d, on=[F.col("company_id") == F.col("usage_company_id"), in_window], how="left")
+        j = interval_join(t, d, "company_id", "start_day", "trial_end_date", "usage_date")
         usage = j.groupBy("company_id").agg(
             F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("trial_usage_events"),
             round_half_away(F.coalesce(F.sum("credits"), F.lit(0).cast(SUM_TYPE)).cast("double"), 1).alias(
@@ -591,7 +588,10 @@ class Lifecycle:
         d = self.fct_usage_day_category.where(F.col("company_id").isNotNull()).groupBy("company_id", "usage_date").agg(
             F.sum("rows").alias("rows")
         )
-        periods = self.dim_customers.where(F.col("ever_converted")).select("company_id", "first_paid_date", "churn_date")
+        periods = self.dim_customers.where(F.col("ever_converted")).select(
+            "company_id", "first_paid_date", "churn_date",
+            F.coalesce("churn_date", F.lit(max(dates))).alias("last_day"),
+        )
         # Each usage day counts towards the reporting dates whose subscribed period holds it.
         in_period = F.filter(
             self._dates_array(dates),
@@ -599,7 +599,7 @@ class Lifecycle:
             & (F.col("usage_date") <= F.coalesce(F.col("churn_date"), m)),
         )
         post = (
-            d.join(periods, "company_id")
+            interval_join(periods, d, "company_id", "first_paid_date", "last_day", "usage_date")
             .select("company_id", "usage_date", "rows", F.explode(in_period).alias("as_of_date"))
             .groupBy("as_of_date", "company_id")
             .agg(

@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from seatwise.operators.asof import daily_rates
+from seatwise.operators.intervals import interval_join
 from seatwise.operators.monthly_state import company_month_panel, month_end_totals, monthly_winners
 from seatwise.operators.sessions import sessionize
 from seatwise.operators.spine import month_spine
@@ -151,7 +152,7 @@ def test_sliced_numbering_matches_ordering(spark):
 def test_named_operators(spark):
     from seatwise.functions.money import normalise_currency
     from seatwise.functions.text import normalise_categoricals
-    from seatwise.operators.intervals import interval_join, last_event_before, trailing_activity
+    from seatwise.operators.intervals import last_event_before, trailing_activity
     from seatwise.operators.keyed import flag_duplicates
     from seatwise.operators.monthly_state import state_as_of
 
@@ -161,15 +162,6 @@ def test_named_operators(spark):
     assert [(r.industry, r.owner, r.amt_gbp) for r in out.collect()] == [
         ("School", None, 86.0), ("Further  Education", "x", 10.0)]
 
-    periods = spark.createDataFrame([(1, 1, 5), (2, 1, 5), (None, 1, 5), (3, None, 5)], "k int, s int, e int")
-    events = spark.createDataFrame([(1, 1), (1, 5), (1, 6), (2, 0), (None, 3), (3, 2)], "k int, t int")
-    def nulls_last(row):
-        return tuple((v is None, v or 0) for v in row)
-
-    got = sorted(((r.k, r.t) for r in interval_join(periods, events, "k", "s", "e", "t", "left").collect()),
-                 key=nulls_last)
-    assert got == sorted([(1, 1), (2, None), (None, None), (3, None)], key=nulls_last)
-
     anchors = spark.createDataFrame([(1, 10), (2, None)], "k int, a int")
     ev = spark.createDataFrame([(1, 9), (1, 11), (2, 50)], "k int, t int")
     assert sorted((r.k, r.last) for r in last_event_before(anchors, ev, "k", "a", "t", "last").collect()) == [
@@ -187,3 +179,21 @@ def test_named_operators(spark):
                                "company_id int, effective_date date, new_mrr double, subscription_event_id int")
     st = state_as_of(spark, ch, START, END).collect()
     assert len(st) == 11 and all(r.value == 5.0 for r in st)
+
+
+def test_interval_join_matches_all_pairs(spark):
+    rng = random.Random(4)
+    day = dt.date(1969, 6, 1)
+    events = [(rng.choice([1, 1, 1, 2, None]), day + dt.timedelta(days=rng.randrange(9000)), i) for i in range(400)]
+    events += [(1, None, 400), (1, day, 401), (1, day, 402)]
+    periods = [(None, day, day, 0), (1, None, day, 1), (1, day, None, 2), (1, day + dt.timedelta(days=1), day, 3), (3, day, day, 4), (1, day, day, 5)]
+    for length in (0, 6, 31, 32, 33, 400, 4095, 4096, 4097, 8000, 2_900_000):
+        for _ in range(2):
+            start = day + dt.timedelta(days=rng.randrange(900))
+            periods.append((rng.choice([1, 2]), start, start + dt.timedelta(days=length), len(periods)))
+    found = interval_join(
+        spark.createDataFrame(periods, "k int, s date, e date, period int"), spark.createDataFrame(events, "k int, t date, event int"), "k", "s", "e", "t"
+    ).collect()
+    expected = [(p, i) for k, s, e, p in periods for key, t, i in events if None not in (k, s, e, t) and k == key and s <= t <= e]
+    assert sorted((r.period, r.event) for r in found if r.event is not None) == sorted(expected)
+    assert {r.period for r in found} == set(range(len(periods)))
