@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatwise.plans import followup, patterns, quality, revenue, usage
+from seatwise.plans import activation, followup, patterns, quality, restatements, revenue, usage
 from seatwise.plans.lifecycle import Lifecycle
 from seatwise.sources import readers
 
@@ -349,6 +349,14 @@ def mrr_reconciliation(spark, source_dir):
     return followup.mrr_reconciliation(_lc(spark, source_dir))
 
 
+def mrr_restatements(spark, source_dir):
+    return restatements.mrr_restatements(_lc(spark, source_dir))
+
+
+def activation_rule_search(spark, source_dir):
+    return activation.activation_rule_search(_lc(spark, source_dir))
+
+
 # ------------------------------------------------------------------- models
 
 def churn_propensity_model(spark, source_dir):

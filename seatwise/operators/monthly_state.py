@@ -38,8 +38,9 @@ def monthly_winners(
     spine_end: dt.date,
     value: str = "new_mrr",
     tie_breaker: str = "subscription_event_id",
+    keys: tuple[str, ...] = ("company_id",),
 ) -> DataFrame:
-    """One change per (company_id, month_index): the one in force at that month's end.
+    """One change per key and month_index: the one in force at that month's end.
 
     Changes with a null date or a date after `spine_end` never apply; changes before the
     spine count from its first month. On equal dates a zero value wins, then the larger
@@ -52,8 +53,8 @@ def monthly_winners(
         (F.col(value) == 0).desc_nulls_last(),
         F.col(tie_breaker).desc_nulls_last(),
     ]
-    return latest_per_key(dated, ["company_id", "month_index"], order).select(
-        "company_id", "month_index", "effective_date", F.col(value).alias("value"), tie_breaker
+    return latest_per_key(dated, [*keys, "month_index"], order).select(
+        *keys, "month_index", "effective_date", F.col(value).alias("value"), tie_breaker
     )
 
 

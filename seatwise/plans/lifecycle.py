@@ -407,6 +407,7 @@ class Lifecycle:
             "subscription_event_id",
             "currency",
             "monthly_recurring_revenue",
+            "created_at",
         )
 
     @cached_property

@@ -11,7 +11,7 @@ QUERIES = (
     "rpt_churn_signals", "rpt_expansion_candidates", "rpt_customer_health", "company_month_mrr",
     "mrr_movements", "cohort_retention", "mrr_monthly_dated_fx", "payment_failure_recovery", "quality_report",
     "usage_sessions", "rolling_activity_daily", "usage_anomaly_days", "top_companies_by_credits",
-    "customer_health_backfill", "lifecycle_kpis",
+    "customer_health_backfill", "lifecycle_kpis", "mrr_restatements", "activation_rule_search",
 )
 
 
