@@ -1,14 +1,16 @@
-"""Licence notices in documents, confirmed by a trained classifier.
-
-A notice is a passage that holds most words of a known one, close together and in one sentence. It may
-be wrapped over several lines or stand inside a longer one; version numbers don't count. Sparse
-logistic regression over hashed words and word pairs then tells notices from ordinary text. It learns
-from known notices, written in several ways, and from lines of the corpus itself as the unknown class.
-A second sample of such lines sets how sure a prediction must be.
+"""Licence notices in documents: a trained classifier names the family, known notices confirm it.
+
+Texts are read sentence by sentence, in windows of WINDOW words where one is longer; a sentence may be
+wrapped over several lines. Sparse logistic regression over hashed words and word pairs gives each
+window the probabilities of the licence families and of the unknown class. It learns from known
+notices, written in several ways and set among other words, against lines of the corpus and notices
+that are denied ("not released under"). Held-out lines of the corpus set how sure it must be. A family
+counts only where the text also holds most words of one of its known notices, close together.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -94,6 +96,15 @@ NOTICES = {
         "SPDX-License-Identifier: MPL-2.0",
     ],
 }
+#: How each family is called in short, and ways to place a work under it.
+SHORT_NAMES = {
+    "Apache": "Apache", "BSD": "BSD", "CC-BY": "CC BY", "CC-BY-NC": "CC BY-NC", "CC-BY-SA": "CC BY-SA",
+    "CC0": "CC0", "GPL": "GPL", "LGPL": "LGPL", "MIT": "MIT", "MPL": "MPL",
+}
+PHRASES = (
+    "{} licensed", "subject to the {} license", "{} applies to this file", "distributed under the terms of the {} license",
+    "covered by the {} license", "available under the {} license",
+)
 #: Words that name a licence. A passage must hold all those that a notice has.
 NAMES = {
     "Apache": "apache",
@@ -108,10 +119,20 @@ NAMES = {
     "MPL": "mozilla mpl",
 }
 CELLS = 1 << 14
+#: The most words that are classified together, and how far apart such windows start.
+WINDOW = 24
+STEP = 8
+#: The least probability of a family that is looked for, and the part of held-out windows that may pass as notices.
+LEAST_SHARE = 0.1
+FALSE_ALARMS = 0.01
 #: The part of a notice's words that a passage must hold.
 AGREEMENT = 0.75
 #: How many times as long as the notice a passage may be.
 STRETCH = 2
+#: Words before a notice that are judged with it.
+LEAD = 3
+_BLOCK = 1 << 14
+_GRANTS = re.compile(r"\b(licensed|released|available|distributed|covered|dedicated|governed|subject|permitted|granted|applies)\b", re.IGNORECASE)
 _BREAKS = np.isin(np.arange(256), [i for i in range(128) if not chr(i).isalnum()])
 _DIGITS = np.isin(np.arange(256), list(b"0123456789"))
 _STOPS = np.isin(np.arange(256), list(b".!?"))
@@ -153,10 +174,14 @@ _SPELLINGS: list[tuple] = []
 _SPELLINGS += [tuple(_hashes(pair)) for pair in ("licence license", "licenced licensed")]
 
 
+def _templates(family: str) -> list[str]:
+    return NOTICES[family] + [phrase.format(SHORT_NAMES[family]) for phrase in PHRASES]
+
+
 def _known_notices() -> Iterator[_Notice]:
     versions = _hashes("version v")
-    for family, notices in NOTICES.items():
-        for notice in notices:
+    for family in NOTICES:
+        for notice in _templates(family):
             words = _hashes(notice)
             words = words[~np.isin(words, versions)]
             yield _Notice(family, np.unique(words), np.intersect1d(words, _hashes(NAMES[family])), STRETCH * len(words))
@@ -164,6 +189,7 @@ def _known_notices() -> Iterator[_Notice]:
 
 #: Those with more names come first: they are the more precise ones.
 _NOTICES = sorted(_known_notices(), key=lambda notice: -len(notice.names))
+_FAMILIES = {family: i for i, family in enumerate(NOTICES)}
 _VOCABULARY = np.unique(np.concatenate([notice.words for notice in _NOTICES]))
 
 
@@ -179,16 +205,25 @@ def _sentences(texts: Texts, starts: np.ndarray, bounds: np.ndarray) -> np.ndarr
     return np.maximum.accumulate(np.where(first, np.arange(len(starts)), 0))
 
 
-def _passages(texts: Texts, hashes: np.ndarray, starts: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, str]]:
+def _passages(
+    hashes: np.ndarray, sentences: np.ndarray, predicted: np.ndarray | None = None
+) -> list[tuple[int, int, str]]:
     """First word, end and family of the passages that agree with a notice.
 
+    `predicted` tells for each word and family whether the classifier found that family there. A
+    passage needs such a word; without `predicted`, all passages are returned.
     Where several notices claim the same name of a licence, or the same words if they have no name,
     the one with the most names counts, then the one with the most words found.
     """
     if not len(hashes):
         return []
-    at = np.flatnonzero(_VOCABULARY[np.minimum(np.searchsorted(_VOCABULARY, hashes), len(_VOCABULARY) - 1)] == hashes)
-    words, sentence = hashes[at], _sentences(texts, starts, bounds)[at]
+    near = np.arange(len(hashes))
+    if predicted is not None:
+        reach = max(notice.reach for notice in _NOTICES)
+        marked = np.concatenate([[0], np.cumsum(predicted.any(axis=1))])
+        near = near[marked[np.minimum(near + reach, len(hashes))] > marked[np.maximum(near - reach, 0)]]
+    at = near[np.isin(hashes[near], _VOCABULARY)]
+    words, sentence = hashes[at], sentences[at]
     order = np.argsort(words, kind="stable")
     before = np.full(len(at), -1)
     again = words[order[1:]] == words[order[:-1]]
@@ -210,6 +245,8 @@ def _passages(texts: Texts, hashes: np.ndarray, starts: np.ndarray, bounds: np.n
         total = held(np.ones(len(own), dtype=bool))
         for i in np.flatnonzero((total >= AGREEMENT * len(notice.words)) & (held(name) == len(notice.names))):
             inside = i + np.flatnonzero(low[i : i + notice.reach] <= i)
+            if predicted is not None and not predicted[where[i] : where[inside[-1]] + 1, _FAMILIES[notice.family]].any():
+                continue
             claimed = where[inside[name[inside]]] if len(notice.names) else where[inside]
             found.append((-len(notice.names), -total[i], where[inside[-1]] - where[i], where[i], notice.family, claimed))
     taken = np.zeros(len(hashes), dtype=bool)
@@ -221,18 +258,53 @@ def _passages(texts: Texts, hashes: np.ndarray, starts: np.ndarray, bounds: np.n
     return chosen
 
 
-def _cells(hashes: np.ndarray) -> np.ndarray:
-    """The hashed features of a passage: its words and pairs of words."""
-    pairs = mix(hashes[:-1] * np.uint64(3) + hashes[1:])
-    return (np.concatenate([hashes, pairs]) % np.uint64(CELLS)).astype(np.int64)
+def _windows(sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of the windows that cover all sentences; `sentences` as _sentences returns them."""
+    first = np.flatnonzero(sentences == np.arange(len(sentences)))
+    size = np.diff(np.append(first, len(sentences)))
+    spare = np.maximum(size - WINDOW, 0)
+    count = 1 + -(-spare // STEP)
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    start = np.repeat(first, count) + np.minimum(nth * STEP, np.repeat(spare, count))
+    return start, np.minimum(start + WINDOW, np.repeat(first + size, count))
 
 
-def _known_share(hashes: np.ndarray, model: LicenceModel) -> float:
-    """The probability that a passage is a notice of any family."""
-    cells = _cells(hashes)
-    scores = model.weights[cells].sum(axis=0) / np.sqrt(max(len(cells), 1)) + model.bias
-    scores = np.exp(scores - scores.max())
-    return float(scores[:-1].sum() / scores.sum())
+def _cells(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed features of a text: its words, and its pairs of neighbouring words."""
+    pairs = mix(hashes[:-1] * np.uint64(3) + hashes[1:])
+    return (hashes % np.uint64(CELLS)).astype(np.int64), (pairs % np.uint64(CELLS)).astype(np.int64)
+
+
+def _probabilities(hashes: np.ndarray, start: np.ndarray, end: np.ndarray, model: LicenceModel) -> np.ndarray:
+    """The probability of each class, the unknown one last, for the windows `start` to `end`."""
+    out = np.empty((len(start), len(model.bias)), dtype=np.float32)
+    for i in range(0, len(start), _BLOCK):
+        a, b = start[i : i + _BLOCK], end[i : i + _BLOCK]
+        low, high = a.min(), b.max()
+        words, pairs = _cells(hashes[low:high])
+        # Up to each word: the weights of the words and pairs before it.
+        sums = np.zeros((high - low + 1, len(model.bias)))
+        np.cumsum(model.weights[words], axis=0, out=sums[1:])
+        joined = np.zeros_like(sums)
+        np.cumsum(model.weights[pairs], axis=0, out=joined[1:-1])
+        scores = sums[b - low] - sums[a - low] + joined[b - low - 1] - joined[a - low]
+        scores = scores / np.sqrt(2 * (b - a) - 1)[:, None] + model.bias
+        scores = np.exp(scores - scores.max(axis=1, keepdims=True))
+        out[i : i + _BLOCK] = scores / scores.sum(axis=1, keepdims=True)
+    return out
+
+
+def _predicted(hashes: np.ndarray, sentences: np.ndarray, model: LicenceModel) -> np.ndarray:
+    """For each word and family, whether the word lies in a window that is taken for a notice of the family."""
+    held = np.zeros((len(hashes), len(_FAMILIES)), dtype=bool)
+    if not len(hashes):
+        return held
+    start, end = _windows(sentences)
+    found = _probabilities(hashes, start, end, model)
+    window, family = np.nonzero((found[:, :-1] >= LEAST_SHARE) & (found[:, -1:] <= 1 - model.threshold))
+    for a, b, i in zip(start[window], end[window], family, strict=True):
+        held[a:b, i] = True
+    return held
 
 
 def _ordinary(lines: list[str]) -> list[np.ndarray]:
@@ -240,51 +312,71 @@ def _ordinary(lines: list[str]) -> list[np.ndarray]:
     found = []
     for texts in texts_of(pa.array(lines, pa.string())):
         hashes, starts, bounds = _words(texts)
-        noted = set(np.searchsorted(bounds, [first for first, _, _ in _passages(texts, hashes, starts, bounds)], side="right") - 1)
+        passages = _passages(hashes, _sentences(texts, starts, bounds))
+        noted = set(np.searchsorted(bounds, [first for first, _, _ in passages], side="right") - 1)
         found += [hashes[a:b] for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a and i not in noted]
     return found
 
 
-def fit_licences(docs: DataFrame, most_documents: int = 3000) -> LicenceModel:
-    """Train on NOTICES and on one line from each of at most `most_documents` documents.
-
-    The documents are the first by a hash of doc_id. Lines that agree with a notice are left out.
+def _examples(ordinary: list[np.ndarray]) -> Iterator[tuple[int, float, np.ndarray]]:
+    """Class, weight and words of the training examples: known notices, denied ones and ordinary text."""
+    unknown = len(_FAMILIES)
+    ordinary = ordinary or [_hashes("none")]
+    nth = 0
+    for family, label in _FAMILIES.items():
+        for notice in _templates(family):
+            denials = {_GRANTS.sub(f"{no} \\1", notice, count=1) for no in ("not", "isn't", "never", "no longer")} - {notice}
+            for of_class, form in [(label, notice), *((unknown, denied) for denied in sorted(denials))]:
+                words = _hashes(form)
+                for around in (0, 0, 4, 12, WINDOW):
+                    # Other words before and after, as far as a window has room for them.
+                    nth += 1
+                    room = min(around, max(WINDOW - len(words), 0))
+                    before = nth % (room + 1)
+                    other = [ordinary[(nth * k) % len(ordinary)] for k in (7, 11)]
+                    yield of_class, 2.0, np.concatenate([other[0][:before], words, other[1][: room - before]])
+                for a in range(STEP, len(words) - WINDOW // 2, STEP):
+                    yield of_class, 2.0, words[a : a + WINDOW]
+    for i, words in enumerate(ordinary):
+        start = i * STEP % max(len(words) - WINDOW, 1)
+        yield unknown, 1.0, words[start : start + (WINDOW if i % 3 else 3 + i % WINDOW)]
+
+
+def fit_licences(docs: DataFrame, most_documents: int = 3000, most_characters: int = 2000) -> LicenceModel:
+    """Train on known notices and on one line from each of at most `most_documents` documents.
+
+    The documents are the first by a hash of doc_id, and a line is read up to `most_characters`.
+    Lines that agree with a notice are left out. Half of the lines are held out to set the threshold,
+    which at most FALSE_ALARMS of their windows pass.
     """
     ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents)
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[A-Za-z0-9]"))
     nth = F.pmod(F.xxhash64("doc_id", F.lit(9)), F.greatest(F.size(lines), F.lit(1))) + 1
-    one = docs.join(F.broadcast(ids), "doc_id").select(F.substring(F.try_element_at(lines, nth.cast("int")), 1, 2000).alias("line"))
+    line = F.substring(F.try_element_at(lines, nth.cast("int")), 1, most_characters)
+    one = docs.join(F.broadcast(ids), "doc_id").select(line.alias("line"))
     other = _ordinary(sorted(r.line for r in one.where("line IS NOT NULL").collect()))
-    families = list(NOTICES)
     train, checked = other[::2], other[1::2]
-    examples = [(i, _hashes(form)) for i, family in enumerate(families) for notice in NOTICES[family] for form in _forms(notice)]
-    examples += [(len(families), line) for line in train or [_hashes("none")]]
     rows = []
-    for label, words in examples:
-        cells = _cells(words)
+    for label, weight, words in _examples(train):
+        cells = np.concatenate(_cells(words))
         found, counts = np.unique(cells, return_counts=True)
-        rows.append((float(label), 1.0 if label == len(families) else 10.0, Vectors.sparse(CELLS, found.tolist(), (counts / np.sqrt(len(cells))).tolist())))
+        rows.append((float(label), weight, Vectors.sparse(CELLS, found.tolist(), (counts / np.sqrt(len(cells))).tolist())))
     data = docs.sparkSession.createDataFrame(rows, ["label", "weight", "features"]).coalesce(1)
     fitted = LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-5, maxIter=60, standardization=False).fit(data)
     model = LicenceModel(fitted.coefficientMatrix.toArray().T.astype(np.float32), fitted.interceptVector.toArray(), 0.5)
     if checked:
-        share = [_known_share(words, model) for words in checked]
-        model = LicenceModel(model.weights, model.bias, float(max(0.5, np.quantile(share, 0.999))))
+        hashes, sizes = np.concatenate(checked), [len(words) for words in checked]
+        known = 1 - _probabilities(hashes, *_windows(np.repeat(np.cumsum(sizes) - sizes, sizes)), model)[:, -1]
+        model = LicenceModel(model.weights, model.bias, float(max(0.5, np.quantile(known, 1 - FALSE_ALARMS))))
     return model
 
 
-def _forms(notice: str) -> Iterator[str]:
-    """A notice and its variants, with words before or after it."""
-    yield notice
-    yield f"Copyright the authors. {notice}"
-    yield f"{notice} See the file for details."
-
-
 def document_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """Per document: doc_id, licences (families found, sorted), notices (how many) and score.
 
-    The score is the highest probability among the notices, 0 without one. Null and empty texts have
-    no notice. Repeated rows each get a result. Columns other than doc_id and text are ignored.
+    The score is the highest probability to be a notice among the confirmed ones, 0 without one. Null
+    and empty texts have no notice. Repeated rows each get a result. Columns other than doc_id and text
+    are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -296,12 +388,17 @@ def document_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
                 owner = owners(bounds)
                 found: list[set] = [set() for _ in range(len(texts))]
                 count, score = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts))
-                for first, end, family in _passages(texts, hashes, starts, bounds):
-                    share = _known_share(hashes[first:end], model)
-                    if share >= model.threshold:
+                sentences = _sentences(texts, starts, bounds)
+                predicted = _predicted(hashes, sentences, model)
+                passages = _passages(hashes, sentences, predicted) if predicted.any() else []
+                for first, end, family in passages:
+                    # What stands just before a notice may deny it.
+                    first = max(first - LEAD, sentences[first])
+                    known = 1 - _probabilities(hashes, np.array([first]), np.array([end]), model)[0, -1]
+                    if known >= model.threshold:
                         found[owner[first]].add(family)
                         count[owner[first]] += 1
-                        score[owner[first]] = max(score[owner[first]], share)
+                        score[owner[first]] = max(score[owner[first]], known)
                 names = pa.array([sorted(x) for x in found], pa.list_(pa.string()))
                 ids = batch.column(0).slice(texts.first, len(texts))
                 yield pa.RecordBatch.from_arrays([ids, names, pa.array(count), pa.array(score)], names=["doc_id", "licences", "notices", "score"])
