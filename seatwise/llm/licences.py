@@ -1,7 +1,7 @@
 """Licence notices in documents: a trained classifier names the family, known notices confirm it.
 
-Texts are read sentence by sentence, in windows of WINDOW words where one is longer; a sentence may be
-wrapped over several lines. Sparse logistic regression over hashed words and word pairs gives each
+Texts are read by sentences, which may be wrapped over several lines, and by single lines, in windows of
+WINDOW words where one is longer. Sparse logistic regression over hashed words and word pairs gives each
 window the probabilities of the licence families and of the unknown class. It learns from known
 notices, written in several ways and set among other words, against lines of the corpus and notices
 that are denied ("not released under"). Held-out lines of the corpus set how sure it must be. A family
@@ -193,15 +193,18 @@ _FAMILIES = {family: i for i, family in enumerate(NOTICES)}
 _VOCABULARY = np.unique(np.concatenate([notice.words for notice in _NOTICES]))
 
 
-def _sentences(texts: Texts, starts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each word, the index of the first word of its sentence. Lines without a word end one, too."""
+def _sentences(texts: Texts, starts: np.ndarray, bounds: np.ndarray, wrapped: bool = True) -> np.ndarray:
+    """For each word, the index of the first word of its sentence.
+
+    A line without a word ends a sentence, too; if sentences aren't `wrapped`, the end of any line does.
+    """
     buf = texts.buf
     stops = np.zeros(len(buf) + 1, dtype=np.int64)
     np.cumsum(_STOPS[buf[:-1]] & SPACE[buf[1:]], out=stops[1:-1])
     lines = np.cumsum(NEWLINE[buf])
     first = np.zeros(len(starts), dtype=bool)
     first[bounds[:-1][bounds[:-1] < len(starts)]] = True
-    first[1:] |= (np.diff(stops[starts]) > 0) | (np.diff(lines[starts]) > 1)
+    first[1:] |= (np.diff(stops[starts]) > 0) | (np.diff(lines[starts]) > int(wrapped))
     return np.maximum.accumulate(np.where(first, np.arange(len(starts)), 0))
 
 
@@ -389,7 +392,9 @@ def document_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
                 found: list[set] = [set() for _ in range(len(texts))]
                 count, score = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts))
                 sentences = _sentences(texts, starts, bounds)
-                predicted = _predicted(hashes, sentences, model)
+                # A line of its own may hold a notice that its sentence drowns.
+                lines = _sentences(texts, starts, bounds, wrapped=False)
+                predicted = _predicted(hashes, sentences, model) | _predicted(hashes, lines, model)
                 passages = _passages(hashes, sentences, predicted) if predicted.any() else []
                 for first, end, family in passages:
                     # What stands just before a notice may deny it.

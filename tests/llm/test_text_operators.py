@@ -259,7 +259,8 @@ def test_licence_notices_in_any_layout(spark, docs):
         "We wrote it for fun, and it is released under\nthe MIT\nlicence, so enjoy it": ["MIT"], "Licensed under CC\nBY-NC 4.0.\nMit und.": ["CC-BY-NC"],
         "This file is subject to the MIT license (see LICENSE).": ["MIT"], "BSD licensed, see the end of the file.": ["BSD"],
         "MPL 2.0 applies to every file here.": ["MPL"], "This code is not released under the MIT License.": [],
-        "The tools are not licensed under the GPL, whatever others say.": [], "Released under the Artistic License.": [], "Arbeit mit Software under the\n\nLicense": [],
+        "The tools are not licensed under the GPL, whatever others say.": [], "Released under the Artistic License.": [],
+        "ba " * 40 + "\nLicensed under CC BY-NC 4.0.": ["CC-BY-NC"], "This code is not\nreleased under the MIT License.": [], "Arbeit mit Software under the\n\nLicense": [],
     }
     rows = [(i, f"import os\nx = 1\n{text}\nand some more words") for i, text in enumerate(cases)]
     found = licences.document_licences(spark.createDataFrame(rows, "doc_id long, text string"), licences.fit_licences(docs)).collect()
