@@ -169,6 +169,33 @@ def test_quality_statistics(docs, corpus):
         assert not (row.kept and row.base_failed)
 
 
+def test_quality_rules_equal_a_plain_version(spark):
+    # Made-up texts, each with a fault of its own or just without it.
+    good = "Ein ruhiger Satz steht hier für sich allein".split()
+    rng = random.Random(8)
+    lines = [" ".join(rng.choice(good) + str(rng.randrange(99)) for _ in range(9)) for _ in range(10)]
+    texts = ["\n".join(lines), "\n".join(lines).upper(), "\n".join(f"{x}…" for x in lines), "\n".join(f"• {x}" for x in lines), None, ""]
+    texts += ["\n".join(f"{x}..." if i < n else x for i, x in enumerate(lines)) for n in (3, 4)]
+    texts += ["\n".join(f"- {x}" if i < n else x for i, x in enumerate(lines)) for n in (9, 10)]
+    texts += [" ".join(str(i) if i % 9 < n else f"w{i}" for i in range(900)) for n in (4, 5)]
+    texts += [" ".join(f"word{i}" + "#" * (i % 9 < n) for i in range(900)) for n in (2, 5)] + ["\n".join([*lines, *lines[:3], " ", " "])]
+    found = {r.doc_id: r for r in quality.quality_verdicts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+
+    def expected(text: str) -> tuple:
+        words, rows = _words(text), [x for x in text.split("\n") if _words(x)]
+        chars, marks, copies = sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(rows) - len(set(rows))
+        broken, items = sum(x.endswith(("...", "…")) for x in rows), sum(x.startswith(("-", "*", "•")) for x in rows)
+        lettered, upper = sum(bool(re.search(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]", x)) for x in words), len(re.findall("[A-Z]", text))
+        faults = [100 * marks > 5 * chars, 2 * upper > chars, 2 * lettered < len(words), not 2 * len(words) <= chars <= 15 * len(words)]
+        faults += [len(rows) >= 4 and fault for fault in (2 * copies > len(rows), 10 * broken > 3 * len(rows), 10 * items > 9 * len(rows))]
+        return marks, copies, not any(faults)
+
+    for i, text in enumerate(texts):
+        row, (marks, copies, fine) = found[i], expected(text or "")
+        assert (row.n_symbols, row.n_dup_lines, row.kept) == (marks, copies, fine and not row.base_failed), text
+    assert 4 <= sum(r.kept for r in found.values()) <= len(texts) - 6
+
+
 def test_chat_branches_and_round_trip(spark):
     said = "</s>[INST] a\\b <\\ ]\n<s>[user]\n"
     rows = [("t", 1, None, 0.0, "user", said), ("t", 2, 1, 1.0, "assistant", "bad"), ("t", 3, 1, 2.0, "assistant", None),
