@@ -72,3 +72,11 @@ def test_lifecycle_invariants(spark, request, folder):
         mrr, active = totals[r.month_end]
         assert active == r.a and (mrr is None) == (r.m is None)
         assert mrr is None or abs(mrr - r.m) < 1e-6
+
+
+def test_trial_usage_leaves_out_other_usage_before_it_looks_for_duplicates(spark, sf_small):
+    from seatwise import Lifecycle
+
+    plan = Lifecycle.from_dir(spark, sf_small).int_trial_usage._jdf.queryExecution().optimizedPlan().toString()
+    # Children are printed below their parents.
+    assert -1 < plan.rfind("Aggregate [company_id", 0, plan.find("LeftSemi")) < plan.find("LeftSemi")
