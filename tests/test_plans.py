@@ -80,3 +80,9 @@ def test_trial_usage_leaves_out_other_usage_before_it_looks_for_duplicates(spark
     plan = Lifecycle.from_dir(spark, sf_small).int_trial_usage._jdf.queryExecution().optimizedPlan().toString()
     # Children are printed below their parents.
     assert -1 < plan.rfind("Aggregate [company_id", 0, plan.find("LeftSemi")) < plan.find("LeftSemi")
+
+
+def test_customers_take_trial_usage_from_usage_in_trials(spark, sf_small):
+    from seatwise import Lifecycle
+
+    assert "LeftSemi" in _plan(Lifecycle.from_dir(spark, sf_small).dim_customers)
