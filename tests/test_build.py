@@ -98,3 +98,12 @@ def test_configuration_is_part_of_the_fingerprint(spark):
     assert input_fingerprint(lc) == before
     lc.config = replace(lc.config, eur_gbp_rate=0.9)
     assert input_fingerprint(lc) != before
+
+
+def test_reports_share_the_stored_usage_by_day(spark, sf_small, scratch_dir):
+    from seatwise import Lifecycle
+    from seatwise.plans.build import MartStore, write_marts
+
+    store = MartStore(spark, scratch_dir, database="seatwise_test_days")
+    write_marts(Lifecycle.from_dir(spark, sf_small), store)
+    assert store.read("usage_days").agg({"rows": "sum"}).first()[0] == store.read("fct_usage_events").count()
