@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from seatwise.functions.text import lower_trim, title_case
 from seatwise.operators.keyed import latest_per_key
-from seatwise.plans.build import MartStore
+from seatwise.plans.build import MartStore, store_usage_days
 from seatwise.plans.lifecycle import Lifecycle
 from seatwise.plans.parts import PartTable
 from seatwise.sources.schemas import CUSTOMER_DATA
@@ -112,12 +112,19 @@ def customer_health_backfill(lc: Lifecycle, month_ends=None) -> DataFrame:
 
     Only the usage windows, the churn-signal period end and the recency move with the month
     end; statuses, plans, seats, MRR and churn come from the current snapshot and the full
-    event history. Each company-day usage aggregate row is expanded over the month ends
-    whose windows contain it (at most the spine length), so usage is read once.
+    event history. Usage of a company and day is added up once and carried on from month end to
+    month end, so usage is read once.
     """
     return lc.customer_health_over(month_ends or backfill_month_ends(lc))
 
 
+def with_stored_inputs(lc: Lifecycle, store: MartStore) -> Lifecycle:
+    """The same models with customers and usage by day stored: every part of the health report reads them."""
+    store.write("backfill_customers", lc.dim_customers)
+    days = store_usage_days(lc, store, "backfill_usage_days")
+    return lc.reading({"dim_customers": store.read("backfill_customers"), "fct_usage_day_category": days})
+
+
 def store_health_backfill(lc: Lifecycle, root: str, month_ends=None) -> DataFrame:
     """Store the health report of each month end as its own part and return the whole table.
 
