@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.config import LifecycleConfig
-from seatwise.plans.build import MartStore
+from seatwise.plans.build import MartStore, store_usage_days
 from seatwise.plans.lifecycle import MART_NAMES, Lifecycle
 from seatwise.plans.parts import PartTable
 from seatwise.sources.schemas import CUSTOMER_DATA, SUBSCRIPTION_EVENTS, USAGE_DATA
@@ -29,6 +29,24 @@ def _of_companies(rows: DataFrame, companies: DataFrame, how: str = "left_semi")
     return rows.join(companies, rows["company_id"].eqNullSafe(companies["changed_id"]), how)
 
 
+def _changes(before: DataFrame, after: DataFrame, companies: DataFrame | None) -> tuple[int, int]:
+    """How many rows, counted with repeats, only `before` and only `after` hold, among those of `companies`.
+
+    Rows are compared by a 128-bit hash, so that not all their columns travel."""
+
+    def hashed(rows: DataFrame, sign: int) -> DataFrame:
+        values = [*rows.columns, *(F.col(c).isNull() for c in rows.columns)]
+        hashes = [F.xxhash64(F.lit(seed), *values).alias(f"hash_{seed}") for seed in (1, 2)]
+        if companies is not None:
+            rows = _of_companies(rows.select("company_id", *hashes), companies)
+            hashes = ["hash_1", "hash_2"]
+        return rows.select(*hashes, F.lit(sign).alias("n"))
+
+    more = hashed(before, -1).union(hashed(after, 1)).groupBy("hash_1", "hash_2").agg(F.sum("n").alias("n"))
+    none = F.lit(0)
+    return tuple(more.agg(*[F.coalesce(F.sum(F.greatest(n, none)), none) for n in (-F.col("n"), F.col("n"))]).first())
+
+
 class LoadedMarts:
     """The eight marts over all loads so far, in the tables of `store`."""
 
@@ -56,21 +74,27 @@ class LoadedMarts:
 
         everything = [table.read() for table in self.arrived.values()]
         totals = Lifecycle(spark, *everything, self.config)
-        changed = Lifecycle(spark, *(_of_companies(rows, companies) for rows in everything), self.config)
+        changed = totals
+        if self.applied.parts():
+            changed = Lifecycle(spark, *(_of_companies(rows, companies) for rows in everything), self.config)
         fresh: dict[str, DataFrame] = {}
         report = []
         for mart in MART_NAMES:
             rows = totals.model(mart) if mart in TOTALS else changed.reading(fresh).model(mart)
-            self.store.write(f"{mart}_changed", rows)
-            rows = fresh[mart] = self.store.read(f"{mart}_changed")
-            before = self.store.read(mart) if self.store.exists(mart) else rows.limit(0)
-            if mart in TOTALS:
-                replaced, current = before, rows
+            if not self.store.exists(mart):
+                n = self.store.write(mart, rows)
+                fresh[mart] = self.store.read(mart)
+                report.append((mart, 0, n, 0, n))
             else:
-                replaced = _of_companies(before, companies)
-                current = _of_companies(before, companies, "left_anti").unionByName(rows)
-            counts = before.count(), replaced.exceptAll(rows).count(), rows.exceptAll(replaced).count()
-            # A mart that is stored already when a stopped load is applied again stays the same.
-            report.append((mart, counts[0], self.store.write(mart, current), *counts[1:]))
+                self.store.write(f"{mart}_changed", rows)
+                rows = fresh[mart] = self.store.read(f"{mart}_changed")
+                before = self.store.read(mart)
+                total = mart in TOTALS
+                current = rows if total else _of_companies(before, companies, "left_anti").unionByName(rows)
+                counts = before.count(), *_changes(before, rows, None if total else companies)
+                # A mart that is stored already when a stopped load is applied again stays the same.
+                report.append((mart, counts[0], self.store.write(mart, current), *counts[1:]))
+            if mart == "fct_usage_events":
+                fresh["fct_usage_day_category"] = store_usage_days(changed.reading(fresh), self.store, "usage_days_changed")
         self.applied.replace(spark.createDataFrame([(load,)], "load string"), F.lit(load), [load])
         return spark.createDataFrame(report, CHANGES_SCHEMA)

@@ -35,3 +35,13 @@ def test_marts_after_two_loads_equal_a_full_build(spark, request, scratch_dir, f
         assert tuple(row)[1:] == (old.count(), expected.count(), old.exceptAll(expected).count(), expected.exceptAll(old).count()), mart
     again = marts.apply("b", *second).collect()
     assert all(r.rows_before == r.rows_after == report[r.mart_name].rows_after and r.removed == r.added == 0 for r in again)
+
+
+def test_changes_count_repeats_and_tell_nulls_apart(spark):
+    from seatwise.plans.loads import _changes
+
+    schema = "company_id long, a string, b string"
+    before = spark.createDataFrame([(1, "x", None), (1, "x", None), (2, "y", "z"), (3, "old", None)], schema)
+    after = spark.createDataFrame([(1, "x", None), (1, None, "x"), (2, "y", "z"), (2, "y", "z")], schema)
+    assert _changes(before, after, None) == (2, 2)
+    assert _changes(before, after, spark.createDataFrame([(1,)], "changed_id long")) == (1, 1)
