@@ -58,7 +58,9 @@ class IncrementalUsageLoad:
         # A few values: the months of the calendar.
         months = [r["m"] for r in batch.select(month.alias("m")).union(reflagged.select(month)).distinct().collect()]
         self.firsts.replace(first_raw_rows(self.firsts.read(months).unionByName(batch)), month, months)
-        fact = Lifecycle(self.spark, customers, events, self.firsts.read(months), self.config).fct_usage_events
+        models = Lifecycle(self.spark, customers, events, self.firsts.read(months), self.config)
+        # The first instances hold no duplicates any more.
+        fact = models.reading({"kept_usage": models.usage_cleaned}).fct_usage_events
         self.facts.replace(fact, month_of(F.col("usage_at")), months)
         self.flags.replace(states, F.lit("all"), ["all"])
         self.batches.replace(self.spark.range(0).toDF("batch_id"), F.lit(str(batch_id)), [str(batch_id)])
