@@ -113,3 +113,10 @@ def test_expansion_report_reads_only_its_window_of_usage(spark, sf_small):
     plan = jobs.rpt_expansion_candidates(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan" in line and "usage_datetime" in line]
     assert scans and all("GreaterThanOrEqual(usage_datetime" in line for line in scans)
+
+
+def test_account_reports_read_the_stored_usage_by_day(spark, sf_small, scratch_dir):
+    lc = Lifecycle.from_dir(spark, sf_small)
+    store = MartStore(spark, scratch_dir, database="seatwise_test_refresh_days")
+    refresh.store_layers(lc, store)
+    assert store.read("usage_days").agg({"rows": "sum"}).first()[0] == lc.kept_usage.join(lc.trial_close_flags, "company_id", "left").count()
