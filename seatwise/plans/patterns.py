@@ -72,17 +72,27 @@ def usage_level_changes(lc: Lifecycle) -> DataFrame:
     return used.where(F.col("week") < F.lit(end)).groupBy("company_id").applyInPandas(changes, schema)
 
 
+def stretches_within(second: Column, seconds: int, length: int) -> Column:
+    """The stretches of `length` seconds that lie at most `seconds` from a time: one, or two near an end."""
+    return F.sequence(F.floor((second - seconds) / length), F.floor((second + seconds) / length))
+
+
 def usage_near_duplicates(lc: Lifecycle, seconds: int = 300, credits: float = 1.0) -> DataFrame:
     """Kept usage that matches other usage of the company within some seconds and credits.
 
-    Category and user count must agree. Rows meet in stretches of `seconds`, each row in its own and
-    its neighbours', so the work grows with the usage, also where one company has most of it.
+    Category and user count must agree. Rows meet in stretches of time, each row in its own and, near
+    an end, in its neighbour's, so the work grows with the usage, also where one company has most of it.
     """
     rows = lc.kept_usage.where("company_id IS NOT NULL AND usage_at IS NOT NULL AND credit_amount IS NOT NULL")
     columns = ["usage_id", "company_id", "usage_at", "credit_amount", "usage_category", "user_count_in_event"]
     second = F.datediff(F.to_date("usage_at"), F.lit("1970-01-01").cast("date")).cast("long") * 86_400 + F.hour("usage_at") * 3600 + F.minute("usage_at") * 60 + F.second("usage_at")
-    rows = rows.select(*columns, F.floor(second / seconds).alias("stretch"))
-    others = rows.select(*(F.col(name).alias(f"o_{name}") for name in columns), F.explode(F.sequence(F.col("stretch") - 1, F.col("stretch") + 1)).alias("o_stretch"))
+    rows = rows.select(*columns, second.alias("second"))
+    length = 4 * seconds
+    others = rows.select(
+        *(F.col(name).alias(f"o_{name}") for name in columns),
+        F.explode(stretches_within(F.col("second"), seconds, length)).alias("o_stretch"),
+    )
+    rows = rows.select(*columns, F.floor(F.col("second") / length).alias("stretch"))
     apart = F.expr(f"INTERVAL '{seconds}' SECOND")
     near = (F.col("o_usage_at") >= F.col("usage_at") - apart) & (F.col("o_usage_at") <= F.col("usage_at") + apart) & (F.abs(F.col("credit_amount") - F.col("o_credit_amount")) <= credits)
     # Of rows with all of these equal, one is kept, so a row meets itself where nothing differs.

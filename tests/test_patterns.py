@@ -104,3 +104,13 @@ def test_competing_churn_by_hand(spark):
     assert rows[1, "voluntary_churn"] == (4, 1, 0.25) and rows[2, "delinquent_churn"] == (3, 1, 0.25) and rows[5, "voluntary_churn"] == (2, 0, 0.25)
     for month, left in survival.items():
         assert abs(left + sum(rows[month, kind][2] for kind in ("voluntary_churn", "delinquent_churn")) - 1) < 1e-12
+
+
+def test_few_times_lie_near_two_stretches(spark):
+    from pyspark.sql import functions as F
+
+    from seatwise.plans.patterns import stretches_within
+
+    near = spark.range(-1200, 1200).select("id", F.explode(stretches_within(F.col("id"), 300, 1200)).alias("stretch"))
+    assert near.where("stretch = floor(id / 1200)").count() == 2400
+    assert near.count() <= 1.6 * 2400
