@@ -8,7 +8,7 @@ expressions, and beyond the first aggregation they handle cells, not documents.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.llm.storage import stored
@@ -60,22 +60,25 @@ def _reachable(cells: DataFrame, name: str, wanted: DataFrame, keep: float) -> D
 
 
 def raked_cells(weighted: DataFrame, wanted: dict[str, DataFrame], tolerance: float, most_rounds: int, most: Column | None = None) -> DataFrame:
-    """Scale `weight` of cells of DIMENSIONS so that its sums meet the targets, with no weight above `most`."""
-    scaled = F.col("weight") * F.col("factor")
-    if most is not None:
-        scaled = F.least(scaled, most)
+    """Scale `weight` of cells of DIMENSIONS so that its sums meet the targets, with no weight above `most`.
+
+    Each cell carries its targets along, so a round needs no joins: its plan stays short, and a run of
+    many rounds doesn't fill the memory of Spark's driver."""
+    columns = weighted.columns
+    for name in DIMENSIONS:
+        weighted = weighted.join(wanted[name].select(name, F.col("target").alias(f"{name}_target")), name)
     for _ in range(most_rounds):
         weighted = weighted.withColumn("before", F.col("weight"))
         for name in DIMENSIONS:
-            sums = weighted.groupBy(name).agg(F.sum("weight").alias("sum"))
-            factors = sums.join(wanted[name], name).select(name, (F.col("target") / F.greatest("sum", F.lit(1e-300))).alias("factor"))
-            weighted = weighted.join(factors, name).withColumn("weight", scaled).drop("factor")
+            total = F.sum("weight").over(Window.partitionBy(name))
+            scaled = F.col("weight") * (F.col(f"{name}_target") / F.greatest(total, F.lit(1e-300)))
+            weighted = weighted.withColumn("weight", scaled if most is None else F.least(scaled, most))
         weighted = stored(weighted.coalesce(CELL_PARTITIONS), "mix-cells")
         moved = weighted.agg(F.max(F.abs(F.col("weight") - F.col("before")) / F.greatest("weight", F.lit(1e-12)))).first()[0]
         weighted = weighted.drop("before")
         if moved is None or moved <= tolerance:
             break
-    return weighted
+    return weighted.select(*columns)
 
 
 def _scale(factors: DataFrame, keep: float) -> float:
